@@ -1,0 +1,120 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Each receives one key's rows of a micro-batch in unordered chunks, sorts them
+by arrival order and continues from the key's stored state.  Work per key is
+vectorised with pandas/numpy; state is a few numbers per key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+# Doubles cross the pandas boundary as exact text: Arrow would turn NaN into
+# null, and NaN must survive (a NaN price gives NaN results, not missing ones).
+REWARD_OUTPUT_SCHEMA = ("partition INT, offset BIGINT, customerId STRING, purchaseTotal STRING, "
+                        "totalRewardPoints BIGINT, currentRewardPoints INT, "
+                        "daysFromLastPurchase INT")
+REWARD_STATE_SCHEMA = "total BIGINT"
+
+PERFORMANCE_OUTPUT_SCHEMA = ("seq BIGINT, symbol STRING, currentPrice STRING, "
+                             "currentShareVolume INT, currentAveragePrice STRING, "
+                             "currentAverageVolume STRING, priceDifferential STRING, "
+                             "shareDifferential STRING")
+PERFORMANCE_STATE_SCHEMA = "prices ARRAY<DOUBLE>, volumes ARRAY<DOUBLE>, seen BIGINT"
+LOOKBACK = 20
+
+
+def _text(values: np.ndarray, missing: np.ndarray | None = None) -> list:
+    """Shortest round-trip text of each double ('nan' kept), None where missing."""
+    out = [repr(float(v)) for v in values]
+    if missing is not None:
+        out = [None if m else t for t, m in zip(out, missing)]
+    return out
+
+
+def accumulate_rewards(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Running reward balance of one name key, continuing the stored total."""
+    rows = pd.concat(list(chunks), ignore_index=True)
+    rows = rows.sort_values(["timestamp", "partition", "offset"], kind="stable")
+    # purchaseTotal arrives as text (see the schema note) and leaves unchanged.
+    before = int(state.get[0]) if state.exists else 0
+    running = before + rows["currentRewardPoints"].astype("int64").cumsum()
+    state.update((int(running.iloc[-1]),))
+    yield pd.DataFrame({
+        "partition": rows["partition"].to_numpy(),
+        "offset": rows["offset"].to_numpy(),
+        "customerId": key[0],
+        "purchaseTotal": rows["purchaseTotal"].to_numpy(),
+        "totalRewardPoints": running.to_numpy(),
+        "currentRewardPoints": rows["currentRewardPoints"].to_numpy(),
+        "daysFromLastPurchase": 0,
+    })
+
+
+def _sequential_window_sums(values: np.ndarray, width: int) -> np.ndarray:
+    """Sum of each run of ``width`` consecutive values, added left to right
+    (the order a row frame aggregate uses)."""
+    windows = np.lib.stride_tricks.sliding_window_view(values, width)
+    total = windows[:, 0].copy()
+    for j in range(1, width):
+        total = total + windows[:, j]
+    return total
+
+
+def _rolling(values: np.ndarray, seen_before: int, history: np.ndarray):
+    """Means over the last 20 values and differentials against the previous 20."""
+    n = len(values)
+    full = np.concatenate([history, values])
+    offset = len(history)
+    k = seen_before + np.arange(1, n + 1)
+    mean_now = np.full(n, np.nan)
+    mean_prev = np.full(n, np.nan)
+    if len(full) >= LOOKBACK:
+        sums = _sequential_window_sums(full, LOOKBACK) / LOOKBACK
+        # sums[i] covers full[i .. i+19]; row r (position offset+r in full) ends at i = offset+r-19
+        end_index = offset + np.arange(n) - (LOOKBACK - 1)
+        ok = end_index >= 0
+        mean_now[ok] = sums[end_index[ok]]
+        prev_index = end_index - 1
+        okp = prev_index >= 0
+        mean_prev[okp] = sums[prev_index[okp]]
+    avg = np.where(k >= LOOKBACK, mean_now, np.nan)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        diff = (values / mean_prev - 1.0) * 100.0
+    diff = np.where(k <= LOOKBACK, 0.0, np.where(mean_prev == 0, np.nan, diff))
+    null_avg = k < LOOKBACK
+    null_diff = (k > LOOKBACK) & (mean_prev == 0)
+    return avg, null_avg, diff, null_diff
+
+
+def track_performance(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Rolling 20-trade statistics of one symbol, continuing the stored buffers."""
+    rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
+    if state.exists:
+        prices_hist = np.asarray(state.get[0], dtype="float64")
+        volumes_hist = np.asarray(state.get[1], dtype="float64")
+        seen = int(state.get[2])
+    else:
+        prices_hist = volumes_hist = np.empty(0)
+        seen = 0
+    # sharePrice arrives as text; null reads as 0.0, 'NaN' stays NaN.
+    prices = rows["sharePrice"].fillna("0.0").astype("float64").to_numpy()
+    volumes = rows["shares"].astype("float64").fillna(0.0).to_numpy()
+    avg_p, null_avg, diff_p, null_dp = _rolling(prices, seen, prices_hist)
+    avg_v, _, diff_v, null_dv = _rolling(volumes, seen, volumes_hist)
+    state.update((np.concatenate([prices_hist, prices])[-LOOKBACK:].tolist(),
+                  np.concatenate([volumes_hist, volumes])[-LOOKBACK:].tolist(),
+                  seen + len(rows)))
+    yield pd.DataFrame({
+        "seq": rows["seq"].to_numpy(),
+        "symbol": key[0],
+        "currentPrice": _text(prices),
+        "currentShareVolume": volumes.astype("int32"),
+        "currentAveragePrice": _text(avg_p, null_avg),
+        "currentAverageVolume": _text(avg_v, null_avg),
+        "priceDifferential": _text(diff_p, null_dp),
+        "shareDifferential": _text(diff_v, null_dv),
+    })
