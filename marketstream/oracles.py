@@ -1,7 +1,6 @@
-"""Reference statements in DuckDB SQL for the queries whose result SQL states.
+"""All reference SQL statements by query name (see plans/*_sql.py)."""
 
-Each runs over views named after the input tables.  They are tests of the
-Spark jobs by an independent engine: same inputs, same expected rows.
-"""
+from marketstream.plans.retail_sql import REFERENCE_SQL as _RETAIL
+from marketstream.plans.trades_sql import REFERENCE_SQL as _TRADES
 
-ORACLES: dict[str, str] = {}
+ORACLES: dict[str, str] = {**_RETAIL, **_TRADES}
