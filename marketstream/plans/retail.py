@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketstream.operators import correlation, retail, rewards
 from marketstream.sources import codec
-from marketstream.sources.tables import read_table
+from marketstream.sources.tables import read_table, spread_if_narrow
 
 
 def _feed(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "purchase_feed")
+    return spread_if_narrow(read_table(spark, base, "purchase_feed"))
 
 
 def _masked(spark: SparkSession, base: str) -> DataFrame:

@@ -15,7 +15,7 @@ from marketstream.schemas import TABLE_SCHEMAS
 from marketstream.session import run_dir
 from marketstream.sources import codec, sinks
 from marketstream.sources.console import labelled_lines
-from marketstream.sources.tables import read_table, table_path
+from marketstream.sources.tables import read_table, spread_if_narrow, table_path
 from marketstream.streaming import jobs
 
 
@@ -31,6 +31,10 @@ def stream_table(spark: SparkSession, base: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
+def _feed(spark: SparkSession, base: str) -> DataFrame:
+    return spread_if_narrow(read_table(spark, base, "purchase_feed"))
+
+
 def _finish(*queries) -> None:
     for q in queries:
         q.awaitTermination()
@@ -158,7 +162,7 @@ def customer_totals_upsert(spark: SparkSession, base: str, cutoff: int | None =
 def employee_audit_log(spark: SparkSession, base: str) -> DataFrame:
     """Append the watched employee's sales to the audit table."""
     table = f"{run_dir(spark, 'employee_audit_log')}/audit"
-    masked = codec.masked_purchases(read_table(spark, base, "purchase_feed"))
+    masked = codec.masked_purchases(_feed(spark, base))
     sinks.append_rows(retail.employee_audit(masked), table)
     return spark.read.parquet(table)
 
@@ -166,7 +170,7 @@ def employee_audit_log(spark: SparkSession, base: str) -> DataFrame:
 def colocate_by_customer(spark: SparkSession, base: str, n: int = 8) -> DataFrame:
     """Write masked purchases into ``n`` customer partitions (``target=<i>``)."""
     folder = f"{run_dir(spark, 'colocate_by_customer')}/customer_transactions"
-    masked = codec.masked_purchases(read_table(spark, base, "purchase_feed"))
+    masked = codec.masked_purchases(_feed(spark, base))
     placed = masked.withColumn("target", retail.colocation_target(n)).drop("topic")
     placed.repartition(n, "customerId").write.partitionBy("target").parquet(folder)
     return spark.read.parquet(folder).select(
@@ -177,7 +181,7 @@ def purchase_branch_outputs(spark: SparkSession, base: str) -> DataFrame:
     """Write each department branch, keyed by customer id, to its own folder."""
     out = run_dir(spark, "purchase_branch_outputs")
     rows = None
-    masked = codec.masked_purchases(read_table(spark, base, "purchase_feed"))
+    masked = codec.masked_purchases(_feed(spark, base))
     branched = retail.branch_departments(masked)
     for branch in ("coffee", "electronics"):
         part = branched.where(F.col("branch") == branch)
@@ -190,12 +194,12 @@ def purchase_branch_outputs(spark: SparkSession, base: str) -> DataFrame:
 
 def labelled_print(spark: SparkSession, base: str) -> DataFrame:
     """The purchases output as printed lines ``[purchases]: key, value``."""
-    masked = codec.masked_purchases(read_table(spark, base, "purchase_feed"))
+    masked = codec.masked_purchases(_feed(spark, base))
     filtered = retail.price_filter(masked)
     return labelled_lines(filtered, "purchases", F.col("key"), codec.purchase_json(filtered))
 
 
 def processing_time_stamp(spark: SparkSession, base: str) -> DataFrame:
     """Masked purchases stamped with the time the job processed them."""
-    masked = codec.masked_purchases(read_table(spark, base, "purchase_feed"))
+    masked = codec.masked_purchases(_feed(spark, base))
     return masked.drop("topic").withColumn("processedAt", F.current_timestamp())

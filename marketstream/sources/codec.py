@@ -29,9 +29,8 @@ _JSON_WS = "[ \\t\\r\\n]*"
 _INT_LIMITS = (-2147483648.0, 2147483647.0)
 
 
-def _int_field(text: Column) -> tuple[Column, Column]:
+def _int_value(text: Column, as_double: Column) -> tuple[Column, Column]:
     """(value, is_bad) of an int field read from JSON text; absent gives 0."""
-    as_double = text.try_cast("double")
     integral = (~F.isnan(as_double)) & (as_double == F.floor(as_double)) \
         & (as_double >= F.lit(_INT_LIMITS[0])) & (as_double <= F.lit(_INT_LIMITS[1]))
     bad = text.isNotNull() & ~F.coalesce(integral, F.lit(False))
@@ -39,43 +38,49 @@ def _int_field(text: Column) -> tuple[Column, Column]:
     return value, bad
 
 
-def _double_field(text: Column) -> tuple[Column, Column]:
-    as_double = text.try_cast("double")
-    bad = text.isNotNull() & as_double.isNull()
-    return F.coalesce(as_double, F.lit(0.0)), bad
-
-
 def parse_purchases(envelopes: DataFrame) -> DataFrame:
     """Decode every envelope; adds the twelve typed fields and ``status``.
 
     Keeps topic, partition, offset and timestamp of the envelope.  Fields of a
     row whose status is not null or ``no_card`` are meaningless.
+
+    The payload is parsed once per record: the parsed struct is produced by a
+    one-element ``explode``, which the optimizer does not inline into each
+    field reference (inlining would re-parse the JSON for every field).
     """
     text = F.col("value").cast("string")
     wire = F.from_json(text, PURCHASE_WIRE_SCHEMA,
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    df = envelopes.select(
+    parsed = envelopes.select(
         *ENVELOPE_KEEP,
         F.col("value").isNull().alias("_null"),
         F.coalesce(F.is_valid_utf8("value"), F.lit(False)).alias("_utf8"),
         (text.rlike("\\A" + _JSON_WS + "\\{") & text.rlike("\\}" + _JSON_WS + "\\z")).alias("_object"),
-        wire.alias("_w"),
+        F.explode(F.array(wire)).alias("_w"),
+    )
+    fields = parsed.select(
+        *ENVELOPE_KEEP, "_null", "_utf8", "_object",
+        (F.col("_w").isNull() | F.col(f"_w.{CORRUPT_COLUMN}").isNotNull()).alias("_corrupt"),
+        *[F.col(f"_w.{name}").alias(name) for name in STRING_FIELDS],
+        F.col("_w.quantity").alias("_q"), F.col("_w.quantity").try_cast("double").alias("_qd"),
+        F.col("_w.price").alias("_p"), F.col("_w.price").try_cast("double").alias("_pd"),
+        F.col("_w.purchaseDate").alias("_d"),
+        parse_purchase_date(F.col("_w.purchaseDate")).alias("purchaseDate"),
     )
-    quantity, quantity_bad = _int_field(F.col("_w.quantity"))
-    price, price_bad = _double_field(F.col("_w.price"))
-    date_text = F.col("_w.purchaseDate")
-    purchase_date = parse_purchase_date(date_text)
-    date_bad = date_text.isNotNull() & purchase_date.isNull()
+    quantity, quantity_bad = _int_value(F.col("_q"), F.col("_qd"))
+    price_bad = F.col("_p").isNotNull() & F.col("_pd").isNull()
+    date_bad = F.col("_d").isNotNull() & F.col("purchaseDate").isNull()
     status = (F.when(F.col("_null"), F.lit("null_value"))
               .when(~F.col("_utf8"), F.lit("not_utf8"))
-              .when(F.col("_w").isNull() | F.col(f"_w.{CORRUPT_COLUMN}").isNotNull()
-                    | ~F.coalesce(F.col("_object"), F.lit(False)), F.lit("not_json"))
+              .when(F.col("_corrupt") | ~F.coalesce(F.col("_object"), F.lit(False)),
+                    F.lit("not_json"))
               .when(quantity_bad | price_bad | date_bad, F.lit("bad_field"))
-              .when(F.col("_w.creditCardNumber").isNull(), F.lit("no_card")))
-    fields = {name: F.col(f"_w.{name}") for name in STRING_FIELDS}
-    fields.update(quantity=quantity, price=price, purchaseDate=purchase_date)
-    return df.select(*ENVELOPE_KEEP, *[fields[c].alias(c) for c in PURCHASE_COLUMNS],
-                     status.alias("status"))
+              .when(F.col("creditCardNumber").isNull(), F.lit("no_card")))
+    typed = {name: F.col(name) for name in STRING_FIELDS}
+    typed.update(quantity=quantity, price=F.coalesce(F.col("_pd"), F.lit(0.0)),
+                 purchaseDate=F.col("purchaseDate"))
+    return fields.select(*ENVELOPE_KEEP, *[typed[c].alias(c) for c in PURCHASE_COLUMNS],
+                         status.alias("status"))
 
 
 def dedup_records(df: DataFrame, mode: str | None = "batch",

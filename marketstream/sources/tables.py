@@ -24,3 +24,19 @@ def read_table_stream(spark: SparkSession, path: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer splits than cores.
+
+    A file written as one row group can only be read by one task; the JSON
+    decoding after it is CPU-bound, so such an input is dealt out round-robin
+    first.  A large input already has at least as many splits as cores and is
+    returned unchanged (no shuffle).
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

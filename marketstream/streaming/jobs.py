@@ -77,8 +77,7 @@ def retail_fanout(envelopes: DataFrame, out_dir: str, checkpoint: str,
     output to its own folder (``batch=<id>`` inside, so replays overwrite),
     append audit rows to the audit table and quarantine bad records."""
     names = {**DEFAULT_OUTPUTS, **(outputs or {})}
-    parsed = codec.parse_purchases(envelopes)
-    distinct = codec.dedup_records(parsed, "stream", dedup_delay)
+    distinct = codec.parse_purchases(distinct_envelopes(envelopes, dedup_delay))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -118,10 +117,20 @@ def loyalty_rewards(envelopes: DataFrame, out_dir: str, checkpoint: str,
                   available_now)
 
 
+def distinct_envelopes(envelopes: DataFrame, dedup_delay: str) -> DataFrame:
+    """Drop envelope copies, keeping record ids in state for ``dedup_delay`` of
+    envelope time (copies carry the same timestamp).
+
+    Done before decoding: the exchange on the record id then spreads the
+    JSON work over all cores, whatever the number of topic partitions.
+    """
+    return codec.dedup_records(envelopes, "stream", dedup_delay)
+
+
 def _masked_stream(envelopes: DataFrame, dedup_delay: str) -> DataFrame:
-    parsed = codec.parse_purchases(envelopes).where(F.col("status").isNull())
-    distinct = codec.dedup_records(parsed, "stream", dedup_delay)
-    return distinct.withColumn("creditCardNumber", mask_card(F.col("creditCardNumber")))
+    parsed = codec.parse_purchases(distinct_envelopes(envelopes, dedup_delay))
+    good = parsed.where(F.col("status").isNull())
+    return good.withColumn("creditCardNumber", mask_card(F.col("creditCardNumber")))
 
 
 def purchase_correlation(envelopes: DataFrame, pairs_dir: str, branches_dir: str,
