@@ -58,7 +58,10 @@ def card_format_check(spark: SparkSession, base: str) -> DataFrame:
 
 
 def running_rewards(spark: SparkSession, base: str) -> DataFrame:
-    return rewards.running_rewards(_masked(spark, base))
+    """Balances after every purchase; envelope copies are dropped inside the
+    window's own exchange rather than by a separate shuffle."""
+    masked = codec.masked_purchases(_feed(spark, base), dedup=None)
+    return rewards.running_rewards(masked, copies=rewards.RECORD_ID)
 
 
 def rewards_balances(spark: SparkSession, base: str) -> DataFrame:
