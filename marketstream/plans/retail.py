@@ -78,7 +78,9 @@ def namesake_reward_keys(spark: SparkSession, base: str) -> DataFrame:
 
 
 def correlated_purchases(spark: SparkSession, base: str) -> DataFrame:
-    return correlation.correlated_purchases(_masked(spark, base))
+    """Pairs; envelope copies are dropped inside the join's exchange."""
+    masked = codec.masked_purchases(_feed(spark, base), dedup=None)
+    return correlation.correlated_purchases(masked, drop_copies=True)
 
 
 def correlated_purchases_outer(spark: SparkSession, base: str) -> DataFrame:
@@ -86,8 +88,9 @@ def correlated_purchases_outer(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hourly_correlated_pairs(spark: SparkSession, base: str) -> DataFrame:
+    masked = codec.masked_purchases(_feed(spark, base), dedup=None)
     return correlation.hourly_correlated_pairs(
-        correlation.correlated_purchases(_masked(spark, base)))
+        correlation.correlated_purchases(masked, drop_copies=True))
 
 
 def zip_item_sales(spark: SparkSession, base: str) -> DataFrame:
