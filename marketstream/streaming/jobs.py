@@ -48,25 +48,29 @@ DEFAULT_OUTPUTS = {"purchases": "purchases", "patterns": "patterns", "rewards":
 
 
 def fanout_rows(masked: DataFrame) -> dict[str, DataFrame]:
-    """Each output of the retail job as (partition, offset, key, record) rows."""
-    def rows(df: DataFrame, key=None) -> DataFrame:
-        fields = [c for c in df.columns if c not in ("partition", "offset", "key")]
+    """Each output of the retail job as (partition, offset, key, record) rows.
+
+    ``record`` is the JSON of the output's own row (price-filtered purchase,
+    pattern, reward, branch routing, audit entry) without partition and
+    offset; ``key`` is the purchase time in epoch ms for ``purchases`` only.
+    """
+    def rows(df: DataFrame, keyed: bool = False) -> DataFrame:
+        fields = [c for c in df.columns if c not in ("partition", "offset")]
         record = F.to_json(F.struct(*fields),
-                           {"timestampFormat": PURCHASE_DATE_OUTPUT_PATTERN,
-                            "timeZone": "UTC"})
-        key_col = F.col("key") if key else F.lit(None).cast("long")
+                           {"timestampFormat": PURCHASE_DATE_OUTPUT_PATTERN, "timeZone": "UTC"})
+        key_col = F.col("key") if keyed else F.lit(None).cast("long")
         return df.select("partition", "offset", key_col.alias("key"), record.alias("record"))
 
-    branched = retail.branch_departments(masked)
+    branched = retail.branch_departments(masked).select("partition", "offset", "branch",
+                                                        "customerId")
     out = {
-        "purchases": rows(retail.price_filter(masked), key=True),
+        "purchases": rows(retail.price_filter(masked), keyed=True),
         "patterns": rows(retail.purchase_patterns(masked)),
         "rewards": rows(retail.purchase_rewards(masked)),
         "audit": rows(retail.employee_audit(masked)),
     }
     for branch in ("coffee", "electronics"):
-        part = branched.where(F.col("branch") == branch).drop("branch", "topic", "timestamp")
-        out[branch] = rows(part)
+        out[branch] = rows(branched.where(F.col("branch") == branch))
     return out
 
 

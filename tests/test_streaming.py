@@ -135,3 +135,42 @@ def test_upsert_rerun_changes_nothing(spark, base, scratch):
     again = sinks.upsert(spark, table, rewards.reward_balances(second), 1, rewards.merge_balances)
     whole = rewards.reward_balances(masked)
     assert spark_rows(again, whole.columns) == spark_rows(whole, whole.columns)
+
+
+def test_fanout_records_equal_batch_rows(spark, base, scratch):
+    import json
+
+    from marketstream.operators import retail
+    from marketstream.plans.streams import stream_table
+
+    out = os.path.join(scratch, "outputs")
+    run(jobs.retail_fanout(stream_table(spark, base, "purchase_feed"), out,
+                           os.path.join(scratch, "ck"), available_now=True))
+    masked = codec.masked_purchases(read_table(spark, base, "purchase_feed"))
+    branched = retail.branch_departments(masked).select("partition", "offset", "branch", "customerId")
+    expected = {
+        "purchases": retail.price_filter(masked),
+        "patterns": retail.purchase_patterns(masked),
+        "rewards": retail.purchase_rewards(masked),
+        "coffee": branched.where("branch = 'coffee'"),
+        "electronics": branched.where("branch = 'electronics'"),
+        "audit": retail.employee_audit(masked),
+    }
+    fmt = "MMM d, yyyy h:mm:ss a"
+    for name, df in expected.items():
+        texts = df.select("partition", "offset", *[
+            F.date_format(c, fmt).alias(c) if t == "timestamp" else F.col(c)
+            for c, t in df.dtypes if c not in ("partition", "offset")])
+        want = {(r["partition"], r["offset"]): {k: v for k, v in r.asDict().items()
+                                                if k not in ("partition", "offset") and v is not None}
+                for r in texts.collect()}
+        got = {(r["partition"], r["offset"]): json.loads(r["record"])
+               for r in spark.read.parquet(os.path.join(out, name)).collect()}
+        assert set(got) == set(want), name
+        for k, record in got.items():
+            for field, value in want[k].items():
+                if isinstance(value, float):
+                    assert record[field] == pytest.approx(value, nan_ok=True), (name, field)
+                else:
+                    assert record[field] == value, (name, field)
+            assert set(record) == set(want[k]), name
