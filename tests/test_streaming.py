@@ -174,3 +174,25 @@ def test_fanout_records_equal_batch_rows(spark, base, scratch):
                 else:
                     assert record[field] == value, (name, field)
             assert set(record) == set(want[k]), name
+
+
+def test_session_stream_equals_batch(spark, base, scratch):
+    import datetime as dt
+
+    from marketstream.operators import sessions
+
+    trades_df = read_table(spark, base, "stock_trades")
+    last = trades_df.agg(F.max("transactionTimestamp")).first()[0]
+    # A made-up trade ten days after the last one moves event time past every session.
+    sentinel = spark.createDataFrame(
+        [(0, "ZZZZ", "x", "y", 1, 1.0, "sentinel", last + dt.timedelta(days=10), True)],
+        TRADE_SCHEMA)
+    folder = os.path.join(scratch, "trades")
+    trades_df.unionByName(sentinel).coalesce(1).write.parquet(folder)
+    source = spark.readStream.schema(TRADE_SCHEMA).parquet(folder)
+    out = os.path.join(scratch, "sessions")
+    run(jobs.session_trade_totals(source, out, os.path.join(scratch, "ck"), 30 * 60,
+                                  available_now=True))
+    got = spark.read.parquet(out).where("customerId <> 'sentinel'")
+    want = sessions.session_trade_totals(trades_df, 30 * 60)
+    assert spark_rows(got, want.columns) == spark_rows(want, want.columns)
