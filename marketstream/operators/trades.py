@@ -85,13 +85,18 @@ def customer_trade_totals(trades: DataFrame) -> DataFrame:
     return with_average_price(totals)
 
 
+def fold_trade_totals(rows: DataFrame) -> DataFrame:
+    """Merge rule of per-customer totals: partial totals add up; the average
+    price is recomputed from the sums."""
+    merged = rows.groupBy("customerId").agg(F.sum("totalShares").alias("totalShares"),
+                                            F.sum("totalPrice").alias("totalPrice"))
+    return with_average_price(merged)
+
+
 def merge_trade_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Add partial per-customer totals and recompute the average price."""
     cols = ["customerId", "totalShares", "totalPrice"]
-    both = stored.select(*cols).unionByName(new.select(*cols))
-    merged = both.groupBy("customerId").agg(F.sum("totalShares").alias("totalShares"),
-                                            F.sum("totalPrice").alias("totalPrice"))
-    return with_average_price(merged)
+    return fold_trade_totals(stored.select(*cols).unionByName(new.select(*cols)))
 
 
 def distinct_industries(companies: DataFrame) -> DataFrame:
@@ -131,14 +136,20 @@ def company_names(companies: DataFrame) -> DataFrame:
     return companies.select(F.upper("symbol").alias("symbol"), F.col("name").alias("companyName"))
 
 
-def member_names(members: DataFrame) -> DataFrame:
-    """Current ``last, first`` display name per customer id.
+def member_versions(members: DataFrame) -> DataFrame:
+    """Display name of every member version: customerId, updatedAt, customerName."""
+    return members.select("customerId", "updatedAt",
+                          display_name(F.col("lastName"), F.col("firstName")).alias("customerName"))
 
-    The current version has the greatest updatedAt; a tie goes to the
-    greatest display name.
-    """
-    named = members.select("customerId", "updatedAt",
-                           display_name(F.col("lastName"), F.col("firstName")).alias("customerName"))
-    return (named.groupBy("customerId")
+
+def fold_member_names(versions: DataFrame) -> DataFrame:
+    """Current name per customer id: the version with the greatest updatedAt,
+    a tie going to the greatest display name (also the lookup's merge rule)."""
+    return (versions.groupBy("customerId")
             .agg(F.max(F.struct("updatedAt", "customerName")).alias("_v"))
-            .select("customerId", "_v.customerName"))
+            .select("customerId", "_v.updatedAt", "_v.customerName"))
+
+
+def member_names(members: DataFrame) -> DataFrame:
+    """Current ``last, first`` display name per customer id."""
+    return fold_member_names(member_versions(members)).drop("updatedAt")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketstream.operators import retail, trades as trade_ops
+from marketstream.operators import retail, rewards as reward_ops, trades as trade_ops
 from marketstream.plans import trades as trade_plans
 from marketstream.schemas import TABLE_SCHEMAS
 from marketstream.session import run_dir
@@ -35,6 +35,11 @@ def _feed(spark: SparkSession, base: str) -> DataFrame:
     return spread_if_narrow(read_table(spark, base, "purchase_feed"))
 
 
+def latest_version(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest complete ``v=<batch>`` publication in ``folder``."""
+    return spark.read.parquet(f"{folder}/v={sinks.latest_id(spark, folder, 'v=')}")
+
+
 def _finish(*queries) -> None:
     for q in queries:
         q.awaitTermination()
@@ -88,7 +93,7 @@ def rewards_balance_table(spark: SparkSession, base: str) -> DataFrame:
     _finish(jobs.rewards_balance_table(stream_table(spark, base, "purchase_feed"),
                                        f"{out}/balances", f"{out}/checkpoint",
                                        available_now=True))
-    return sinks.read_version(spark, f"{out}/balances")
+    return sinks.read_keyed(spark, f"{out}/balances", reward_ops.fold_balances)
 
 
 def share_volume_totals_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -96,7 +101,8 @@ def share_volume_totals_stream(spark: SparkSession, base: str) -> DataFrame:
     _finish(jobs.share_volume_rankings(stream_table(spark, base, "stock_trades"),
                                        f"{out}/totals", f"{out}/ranking", f"{out}/checkpoint",
                                        available_now=True))
-    return sinks.read_version(spark, f"{out}/totals").select("symbol", "shares", "industry")
+    return sinks.read_keyed(spark, f"{out}/totals", sinks.latest_by_batch(["symbol"])).select(
+        "symbol", "shares", "industry")
 
 
 def top_share_volumes_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -104,7 +110,7 @@ def top_share_volumes_stream(spark: SparkSession, base: str) -> DataFrame:
     _finish(jobs.share_volume_rankings(stream_table(spark, base, "stock_trades"),
                                        f"{out}/totals", f"{out}/ranking", f"{out}/checkpoint",
                                        available_now=True))
-    return sinks.read_version(spark, f"{out}/ranking")
+    return latest_version(spark, f"{out}/ranking")
 
 
 def symbol_trade_summary_stream(spark: SparkSession, base: str,
@@ -113,7 +119,7 @@ def symbol_trade_summary_stream(spark: SparkSession, base: str,
     _finish(jobs.symbol_trade_summaries(stream_table(spark, base, "stock_trades"),
                                         f"{out}/summary", f"{out}/checkpoint", buy_sector,
                                         available_now=True))
-    return sinks.read_version(spark, f"{out}/summary")
+    return sinks.read_keyed(spark, f"{out}/summary", sinks.latest_by_batch(["tickerSymbol"]))
 
 
 def rolling_performance_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -127,14 +133,15 @@ def latest_quotes_table(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "latest_quotes")
     _finish(jobs.latest_quotes(stream_table(spark, base, "quote_feed"), f"{out}/quotes",
                                f"{out}/checkpoint", available_now=True))
-    return sinks.read_version(spark, f"{out}/quotes")
+    return sinks.read_keyed(spark, f"{out}/quotes", sinks.latest_by_batch(["symbol"]))
 
 
 def member_names_table(spark: SparkSession, base: str) -> DataFrame:
     """Upsert the current display names into the keyed customer-name lookup."""
     table = f"{run_dir(spark, 'member_names_table')}/names"
-    names = trade_ops.member_names(read_table(spark, base, "members"))
-    return sinks.upsert(spark, table, names, 0, sinks.replace_keys(["customerId"]))
+    versions = trade_ops.fold_member_names(trade_ops.member_versions(read_table(spark, base, "members")))
+    sinks.merge_batch(table, versions, 0)
+    return sinks.read_keyed(spark, table, trade_ops.fold_member_names).drop("updatedAt")
 
 
 def company_names_table(spark: SparkSession, base: str) -> DataFrame:
@@ -154,9 +161,10 @@ def customer_totals_upsert(spark: SparkSession, base: str, cutoff: int | None =
     table = f"{run_dir(spark, 'customer_totals_upsert')}/totals"
     stored = trade_ops.customer_trade_totals(trades.where(F.col("seq") <= cutoff))
     new = trade_ops.customer_trade_totals(trades.where(F.col("seq") > cutoff))
-    sinks.upsert(spark, table, stored, 0, trade_ops.merge_trade_totals)
-    sinks.upsert(spark, table, new, 1, trade_ops.merge_trade_totals)
-    return sinks.upsert(spark, table, new, 1, trade_ops.merge_trade_totals)
+    sinks.merge_batch(table, stored.drop("averagePrice"), 0)
+    sinks.merge_batch(table, new.drop("averagePrice"), 1)
+    sinks.merge_batch(table, new.drop("averagePrice"), 1)
+    return sinks.read_keyed(spark, table, trade_ops.fold_trade_totals)
 
 
 def employee_audit_log(spark: SparkSession, base: str) -> DataFrame:

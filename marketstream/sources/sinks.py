@@ -1,22 +1,27 @@
-"""Durable outputs: appended tables, keyed tables upserted batch by batch, and
+"""Durable outputs: appended tables, keyed tables merged batch by batch, and
 day-partitioned landing of topic records.
 
-Keyed tables are plain parquet kept as numbered versions
-(``<table>/v=<n>``).  Merging batch ``n`` reads the newest version below
-``n`` and writes version ``n`` in full, so re-running a batch rewrites the
-same version from the same inputs: merges are idempotent and a reader never
-sees a half-written table (it takes the newest complete version).
+A keyed table is a log of per-batch deltas (``<table>/batch=<id>``) plus
+optional snapshots (``<table>/_snapshots/upto=<id>``).  A batch writes only
+the keys it touched, into its own folder, so the cost of a merge follows the
+batch, not the table, and a replayed batch overwrites its own folder (merges
+are idempotent).  Reading folds the newest snapshot and the later deltas with
+the table's merge rule, which must be associative (sums, latest-by-batch,
+maxima); :func:`compact` folds the log into a new snapshot.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from marketstream.functions.time import utc_day
 from marketstream.sources.topics import ENVELOPE_COLUMNS, RECORD_ID
 
+BATCH = "batch"
+Fold = Callable[[DataFrame], DataFrame]
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -29,53 +34,69 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def versions(spark: SparkSession, table: str) -> list[int]:
-    """Complete versions of a keyed table, ascending."""
-    fs, hpath = _fs(spark, table)
+def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Ids of complete ``<prefix><id>`` sub-folders (with a _SUCCESS marker)."""
+    fs, hpath = _fs(spark, folder)
     if not fs.exists(hpath):
         return []
     found = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            found.append(int(name[2:]))
+        if name.startswith(prefix) and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            found.append(int(name[len(prefix):]))
     return sorted(found)
 
 
-def read_version(spark: SparkSession, table: str, below: int | None = None) -> DataFrame | None:
-    """Newest complete version of ``table`` (below ``below`` when given)."""
-    candidates = [v for v in versions(spark, table) if below is None or v < below]
-    if not candidates:
-        return None
-    return spark.read.parquet(f"{table}/v={candidates[-1]}")
-
-
-def upsert(spark: SparkSession, table: str, batch: DataFrame, version: int,
-           merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-    """Write version ``version`` = ``merge(previous version, batch)``.
-
-    ``merge(stored, batch)`` returns the whole new table; with no stored
-    version, ``batch`` is merged into an empty table of its own schema.
-    """
-    stored = read_version(spark, table, below=version)
-    if stored is None:
-        stored = spark.createDataFrame([], batch.schema)
-    merged = merge(stored, batch)
-    merged.write.mode("overwrite").parquet(f"{table}/v={version}")
-    return spark.read.parquet(f"{table}/v={version}")
-
-
-def replace_keys(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge rule: rows of the batch replace stored rows with equal keys
-    (null-safe), other stored rows stay."""
-    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        cond = None
-        for k in keys:
-            c = stored[k].eqNullSafe(batch[k])
-            cond = c if cond is None else cond & c
-        kept = stored.join(batch.select(*keys), cond, "left_anti")
-        return kept.unionByName(batch.select(*stored.columns))
-    return merge
+def latest_id(spark: SparkSession, folder: str, prefix: str) -> int:
+    """Largest id of the complete ``<prefix><id>`` sub-folders of ``folder``."""
+    ids = _numbered(spark, folder, prefix)
+    if not ids:
+        raise FileNotFoundError(f"no complete {prefix}<id> folder in {folder}")
+    return ids[-1]
+
+
+def merge_batch(table: str, rows: DataFrame, batch_id: int) -> None:
+    """Record a batch's rows (already reduced to one row per touched key)."""
+    rows.write.mode("overwrite").parquet(f"{table}/{BATCH}={batch_id}")
+
+
+def read_keyed(spark: SparkSession, table: str, fold: Fold,
+               upto: int | None = None) -> DataFrame:
+    """Current content of a keyed table: ``fold`` over the newest snapshot and
+    the deltas after it (up to batch ``upto`` when given).  ``fold`` receives
+    rows with a ``batch`` column and returns one row per key."""
+    batches = [b for b in _numbered(spark, table, f"{BATCH}=") if upto is None or b <= upto]
+    snaps = [s for s in _numbered(spark, f"{table}/_snapshots", "upto=")
+             if upto is None or s <= upto]
+    parts = []
+    if snaps:
+        parts.append(spark.read.parquet(f"{table}/_snapshots/upto={snaps[-1]}")
+                     .withColumn(BATCH, F.lit(snaps[-1])))
+    later = [b for b in batches if not snaps or b > snaps[-1]]
+    if later:
+        paths = [f"{table}/{BATCH}={b}" for b in later]
+        parts.append(spark.read.option("basePath", table).parquet(*paths))
+    if not parts:
+        raise FileNotFoundError(f"keyed table {table} holds no batch")
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return fold(rows)
+
+
+def compact(spark: SparkSession, table: str, fold: Fold, upto: int) -> None:
+    """Fold the log up to batch ``upto`` into a snapshot read in its place."""
+    read_keyed(spark, table, fold, upto).write.mode("overwrite") \
+        .parquet(f"{table}/_snapshots/upto={upto}")
+
+
+def latest_by_batch(keys: Sequence[str]) -> Fold:
+    """Merge rule: the row of the newest batch wins per key."""
+    def fold(rows: DataFrame) -> DataFrame:
+        newest = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
+        return rows.withColumn("_r", F.row_number().over(newest)) \
+            .where(F.col("_r") == 1).drop("_r", BATCH)
+    return fold
 
 
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -175,8 +175,7 @@ def rewards_balance_table(envelopes: DataFrame, table: str, checkpoint: str,
     masked = _masked_stream(envelopes, dedup_delay)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert(batch.sparkSession, table, reward_ops.reward_balances(batch), batch_id,
-                     reward_ops.merge_balances)
+        sinks.merge_batch(table, reward_ops.reward_balances(batch), batch_id)
     return _start(masked.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
@@ -187,14 +186,16 @@ def share_volume_rankings(trades: DataFrame, totals_table: str, ranking_table: s
                           available_now: bool = False) -> StreamingQuery:
     """Running share totals per symbol in checkpointed aggregation state.
 
-    After each batch the changed symbols are upserted into ``totals_table``
-    and the whole per-industry top-n ranking is republished from it.
+    After each batch the changed symbols are merged into the keyed
+    ``totals_table`` (newest batch wins per symbol) and the whole per-industry
+    top-n ranking is republished from it as ``<ranking_table>/v=<batch>``.
     """
     totals = trade_ops.share_volume_totals(trades)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        table = sinks.upsert(spark, totals_table, batch, batch_id, sinks.replace_keys(["symbol"]))
+        sinks.merge_batch(totals_table, batch, batch_id)
+        table = sinks.read_keyed(spark, totals_table, sinks.latest_by_batch(["symbol"]), batch_id)
         ranked = ranking.top_share_volumes(table, n)
         ranked.write.mode("overwrite").parquet(f"{ranking_table}/v={batch_id}")
     return _start(totals.writeStream.outputMode("update").foreachBatch(publish), checkpoint,
@@ -207,8 +208,7 @@ def symbol_trade_summaries(trades: DataFrame, table: str, checkpoint: str, buy_s
     summary = trade_ops.symbol_trade_summary(trades, buy_sector)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert(batch.sparkSession, table, batch, batch_id,
-                     sinks.replace_keys(["tickerSymbol"]))
+        sinks.merge_batch(table, batch, batch_id)
     return _start(summary.writeStream.outputMode("update").foreachBatch(merge), checkpoint,
                   available_now)
 
@@ -220,7 +220,7 @@ def latest_quotes(quotes: DataFrame, table: str, checkpoint: str,
     latest = trade_ops.latest_quotes(quotes, topic)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert(batch.sparkSession, table, batch, batch_id, sinks.replace_keys(["symbol"]))
+        sinks.merge_batch(table, batch, batch_id)
     return _start(latest.writeStream.outputMode("update").foreachBatch(merge), checkpoint,
                   available_now)
 

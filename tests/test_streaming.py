@@ -87,7 +87,7 @@ def test_rolling_and_rankings_streams_survive_restart(spark, base, scratch):
     batch = rolling.rolling_performance(trades)
     assert spark_rows(spark.read.parquet(stats), batch.columns) == spark_rows(batch, batch.columns)
     want = ranking.top_share_volumes(ops.share_volume_totals(trades))
-    got = sinks.read_version(spark, ranks)
+    got = spark.read.parquet(f"{ranks}/v={sinks.latest_id(spark, ranks, 'v=')}")
     assert spark_rows(got, want.columns) == spark_rows(want, want.columns)
 
 
@@ -126,15 +126,18 @@ def test_landing_is_idempotent(spark, base, scratch):
     assert landed.groupBy("topic", "partition", "offset").count().where("count > 1").count() == 0
 
 
-def test_upsert_rerun_changes_nothing(spark, base, scratch):
+def test_merge_rerun_and_compaction_change_nothing(spark, base, scratch):
     masked = codec.masked_purchases(read_table(spark, base, "purchase_feed"))
-    first, second = masked.where("partition % 2 = 0"), masked.where("partition % 2 = 1")
+    parts = [masked.where(f"partition % 3 = {i}") for i in range(3)]
     table = os.path.join(scratch, "balances")
-    sinks.upsert(spark, table, rewards.reward_balances(first), 0, rewards.merge_balances)
-    sinks.upsert(spark, table, rewards.reward_balances(second), 1, rewards.merge_balances)
-    again = sinks.upsert(spark, table, rewards.reward_balances(second), 1, rewards.merge_balances)
+    sinks.merge_batch(table, rewards.reward_balances(parts[0]), 0)
+    sinks.merge_batch(table, rewards.reward_balances(parts[1]), 1)
+    sinks.compact(spark, table, rewards.fold_balances, 1)
+    sinks.merge_batch(table, rewards.reward_balances(parts[2]), 2)
+    sinks.merge_batch(table, rewards.reward_balances(parts[2]), 2)
+    got = sinks.read_keyed(spark, table, rewards.fold_balances)
     whole = rewards.reward_balances(masked)
-    assert spark_rows(again, whole.columns) == spark_rows(whole, whole.columns)
+    assert spark_rows(got, whole.columns) == spark_rows(whole, whole.columns)
 
 
 def test_fanout_records_equal_batch_rows(spark, base, scratch):
