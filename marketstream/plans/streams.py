@@ -57,18 +57,12 @@ def land_purchase_feed(spark: SparkSession, base: str) -> DataFrame:
 
 def retail_fanout(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "retail_fanout")
-    _finish(jobs.retail_fanout(stream_table(spark, base, "purchase_feed"), f"{out}/outputs",
+    _finish(jobs.retail_fanout(stream_table(spark, base, "purchase_feed"), f"{out}/fanout",
                                f"{out}/checkpoint", available_now=True))
-    parts = []
-    for name in ("purchases", "patterns", "rewards", "coffee", "electronics", "audit"):
-        path = f"{out}/outputs/{name}"
-        if sinks.exists(spark, path):
-            parts.append(spark.read.parquet(path).select(
-                F.lit(name).alias("output"), "partition", "offset", "key", "record"))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    outputs = ["purchases", "patterns", "rewards", "coffee", "electronics", "audit"]
+    return (spark.read.parquet(f"{out}/fanout/outputs")
+            .where(F.col("output").isin(outputs))
+            .select("output", "partition", "offset", "key", "record"))
 
 
 def loyalty_rewards(spark: SparkSession, base: str) -> DataFrame:

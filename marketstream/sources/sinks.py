@@ -113,6 +113,16 @@ def write_batch_output(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
+def replace_batch_partitions(df: DataFrame, path: str, batch_id: int,
+                             partition_by: Sequence[str]) -> None:
+    """Write a batch under ``<path>/<col>=<value>/batch=<id>``, replacing only
+    those folders (dynamic partition overwrite): appends that a replay of the
+    same batch cannot duplicate."""
+    (df.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by, BATCH).parquet(path))
+
+
 def land_records(spark: SparkSession, envelopes: DataFrame, table: str) -> None:
     """Append envelope rows not yet in the day-partitioned ``table``.
 

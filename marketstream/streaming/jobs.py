@@ -23,6 +23,12 @@ from marketstream.sources import codec, sinks
 from marketstream.streaming import state_functions as sf
 
 
+def _skip(batch: DataFrame) -> bool:
+    """True for a micro-batch without rows (Spark runs such batches to move
+    the watermark); per-batch sinks then have nothing to write."""
+    return batch.isEmpty()
+
+
 def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = df_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -36,6 +42,8 @@ def land_purchase_feed(envelopes: DataFrame, table: str, checkpoint: str,
     """Land raw topic records, unchanged, in a table partitioned by UTC day,
     each (topic, partition, offset) once."""
     def land(batch: DataFrame, batch_id: int) -> None:
+        if _skip(batch):
+            return
         batch = batch.persist()
         sinks.land_records(batch.sparkSession, batch, table)
         batch.unpersist()
@@ -77,23 +85,29 @@ def fanout_rows(masked: DataFrame) -> dict[str, DataFrame]:
 def retail_fanout(envelopes: DataFrame, out_dir: str, checkpoint: str,
                   outputs: dict[str, str] | None = None, dedup_delay: str = "1 day",
                   available_now: bool = False) -> StreamingQuery:
-    """Decode and mask each purchase once per micro-batch, then write every
-    output to its own folder (``batch=<id>`` inside, so replays overwrite),
-    append audit rows to the audit table and quarantine bad records."""
+    """Decode and mask each purchase once per micro-batch, then write all
+    outputs in one pass to ``<out_dir>/outputs/output=<name>/batch=<id>`` (the
+    audit table is the ``audit`` output, appended batch by batch) and
+    quarantine bad records to ``<out_dir>/<quarantine name>/batch=<id>``.
+
+    Only the folders of the current batch are replaced, so a replayed batch
+    overwrites its own rows instead of adding them again.
+    """
     names = {**DEFAULT_OUTPUTS, **(outputs or {})}
     distinct = codec.parse_purchases(distinct_envelopes(envelopes, dedup_delay))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if _skip(batch):
+            return
         batch = batch.persist()
         good = batch.where(F.col("status").isNull()).withColumn(
             "creditCardNumber", mask_card(F.col("creditCardNumber"))) \
             .select("topic", *codec.DECODED_COLUMNS)
+        rows = None
         for name, df in fanout_rows(good).items():
-            if name == "audit":
-                sinks.append_rows(df.withColumn("batch", F.lit(batch_id)),
-                                  f"{out_dir}/{names['audit']}")
-            else:
-                sinks.write_batch_output(df, f"{out_dir}/{names[name]}", batch_id)
+            tagged = df.withColumn("output", F.lit(names[name]))
+            rows = tagged if rows is None else rows.unionByName(tagged)
+        sinks.replace_batch_partitions(rows, f"{out_dir}/outputs", batch_id, ["output"])
         bad = batch.where(F.col("status").isNotNull()).select(
             "partition", "offset", "timestamp", F.col("status").alias("reason"))
         sinks.write_batch_output(bad, f"{out_dir}/{names['quarantine']}", batch_id)
@@ -157,6 +171,8 @@ def purchase_correlation(envelopes: DataFrame, pairs_dir: str, branches_dir: str
                         f"{checkpoint}/pairs", available_now)
 
     def write_branches(batch: DataFrame, batch_id: int) -> None:
+        if _skip(batch):
+            return
         branched = retail.branch_departments(batch)
         for branch in ("coffee", "electronics"):
             part = branched.where(F.col("branch") == branch)
@@ -175,6 +191,8 @@ def rewards_balance_table(envelopes: DataFrame, table: str, checkpoint: str,
     masked = _masked_stream(envelopes, dedup_delay)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        if _skip(batch):
+            return
         sinks.merge_batch(table, reward_ops.reward_balances(batch), batch_id)
     return _start(masked.writeStream.foreachBatch(merge), checkpoint, available_now)
 
@@ -193,6 +211,8 @@ def share_volume_rankings(trades: DataFrame, totals_table: str, ranking_table: s
     totals = trade_ops.share_volume_totals(trades)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        if _skip(batch):
+            return
         spark = batch.sparkSession
         sinks.merge_batch(totals_table, batch, batch_id)
         table = sinks.read_keyed(spark, totals_table, sinks.latest_by_batch(["symbol"]), batch_id)
@@ -208,6 +228,8 @@ def symbol_trade_summaries(trades: DataFrame, table: str, checkpoint: str, buy_s
     summary = trade_ops.symbol_trade_summary(trades, buy_sector)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        if _skip(batch):
+            return
         sinks.merge_batch(table, batch, batch_id)
     return _start(summary.writeStream.outputMode("update").foreachBatch(merge), checkpoint,
                   available_now)
@@ -220,6 +242,8 @@ def latest_quotes(quotes: DataFrame, table: str, checkpoint: str,
     latest = trade_ops.latest_quotes(quotes, topic)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        if _skip(batch):
+            return
         sinks.merge_batch(table, batch, batch_id)
     return _start(latest.writeStream.outputMode("update").foreachBatch(merge), checkpoint,
                   available_now)

@@ -167,8 +167,8 @@ def test_fanout_records_equal_batch_rows(spark, base, scratch):
         want = {(r["partition"], r["offset"]): {k: v for k, v in r.asDict().items()
                                                 if k not in ("partition", "offset") and v is not None}
                 for r in texts.collect()}
-        got = {(r["partition"], r["offset"]): json.loads(r["record"])
-               for r in spark.read.parquet(os.path.join(out, name)).collect()}
+        written = spark.read.parquet(os.path.join(out, "outputs")).where(F.col("output") == name)
+        got = {(r["partition"], r["offset"]): json.loads(r["record"]) for r in written.collect()}
         assert set(got) == set(want), name
         for k, record in got.items():
             for field, value in want[k].items():
