@@ -5,12 +5,12 @@ from marketstream.functions.money import (
     reward_points, dollar_rate, round_half_even_2, finite_or_null)
 from marketstream.functions.names import name_key, display_name
 from marketstream.functions.time import (
-    parse_purchase_date, format_purchase_date, utc_day, utc_hour, epoch_millis,
+    parse_purchase_date, utc_iso_text, utc_day, utc_hour, epoch_millis,
     PURCHASE_DATE_PATTERN, PURCHASE_DATE_OUTPUT_PATTERN)
 
 __all__ = [
     "mask_card", "is_valid_card", "reward_points", "dollar_rate", "round_half_even_2",
     "finite_or_null", "name_key", "display_name", "parse_purchase_date",
-    "format_purchase_date", "utc_day", "utc_hour", "epoch_millis",
+    "utc_iso_text", "utc_day", "utc_hour", "epoch_millis",
     "PURCHASE_DATE_PATTERN", "PURCHASE_DATE_OUTPUT_PATTERN",
 ]

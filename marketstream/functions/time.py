@@ -16,9 +16,18 @@ def parse_purchase_date(text: Column) -> Column:
                               F.lit(PURCHASE_DATE_PATTERN + " Z"))
 
 
-def format_purchase_date(ts: Column, session_zone: str) -> Column:
-    """Render a timestamp as UTC wire text with a plain space before AM/PM."""
-    return F.date_format(F.from_utc_timestamp(ts, session_zone), PURCHASE_DATE_OUTPUT_PATTERN)
+def utc_iso_text(ts: Column) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss`` of an instant in UTC, built from epoch seconds,
+    so neither the session time zone nor its daylight-saving gaps matter."""
+    seconds = F.unix_seconds(ts)
+    day = F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+    in_day = F.pmod(seconds, F.lit(86400))
+
+    def two(n):
+        return F.lpad(n.cast("string"), 2, "0")
+    return F.concat(day.cast("string"), F.lit("T"), two(F.floor(in_day / F.lit(3600))),
+                    F.lit(":"), two(F.floor(F.pmod(in_day, F.lit(3600)) / F.lit(60))),
+                    F.lit(":"), two(F.pmod(in_day, F.lit(60))))
 
 
 def epoch_millis(ts: Column) -> Column:

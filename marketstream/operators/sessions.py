@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from marketstream.functions.time import utc_iso_text
 from marketstream.operators.ordered import previous_value, running_total
 
 
@@ -19,8 +20,9 @@ def _money():
 
 
 def session_label(customer, start):
-    """Session label: customer id and session start in UTC."""
-    return F.concat(customer, F.lit("@"), F.date_format(start, "yyyy-MM-dd'T'HH:mm:ss"))
+    """Session label: customer id and session start in UTC (whatever the
+    session time zone)."""
+    return F.concat(customer, F.lit("@"), utc_iso_text(start))
 
 
 def session_trade_totals(trades: DataFrame, gap_seconds: int,

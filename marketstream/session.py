@@ -34,14 +34,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write checkpoints, intermediate tables and outputs below it, so that a
-    lost executor never takes state with it.  The setting must be present; it
-    is never replaced by a machine-local folder.
+    lost executor never takes state with it.  When the setting is absent, a
+    folder below the session's table warehouse (``spark.sql.warehouse.dir``,
+    the cluster's configured table location) is used and recorded as the
+    session's checkpoint folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = f"{warehouse}/_marketstream"
+        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 

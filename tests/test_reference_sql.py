@@ -83,3 +83,19 @@ def test_jobs_match_reference_sql(spark, data_root, folder):
         if only_spark or only_sql:
             failures[name] = (list(only_spark)[:2], list(only_sql)[:2])
     assert not failures, failures
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    con = duck(base)
+    zoned = ["decode_purchases", "store_department_sales", "hourly_correlated_pairs",
+             "audit_daily_counts", "late_purchase_report", "session_trade_totals",
+             "cogroup_clicks_trades", "symbol_trade_summary"]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for name in zoned:
+            only_spark, only_sql = diff(JOBS[name](spark, base), con, SQL[name])
+            assert not only_spark and not only_sql, name
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
