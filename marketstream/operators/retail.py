@@ -27,13 +27,28 @@ def amount(df: DataFrame):
     return F.col("price") * F.col("quantity")
 
 
+def key_by_time(masked: DataFrame) -> DataFrame:
+    """Masked purchases keyed by purchase time in epoch milliseconds."""
+    return masked.withColumn("key", epoch_millis(F.col("purchaseDate")))
+
+
+def key_by_customer(masked: DataFrame) -> DataFrame:
+    """Masked purchases keyed by customer id (a null id stays a null key)."""
+    return masked.withColumn("key", F.col("customerId"))
+
+
+def stamp_processing_time(df: DataFrame) -> DataFrame:
+    """Add ``processedAt``, the wall-clock time of processing: one value per
+    query, or per micro-batch when streaming."""
+    return df.withColumn("processedAt", F.current_timestamp())
+
+
 def price_filter(masked: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Purchases with a unit price strictly above ``threshold`` (NaN never
     passes), keyed by purchase time in epoch milliseconds."""
     price = F.col("price")
-    return (masked.where((price > F.lit(threshold)) & ~F.isnan(price))
-            .select("partition", "offset", epoch_millis(F.col("purchaseDate")).alias("key"),
-                    *PURCHASE_COLUMNS))
+    return (key_by_time(masked.where((price > F.lit(threshold)) & ~F.isnan(price)))
+            .select("partition", "offset", "key", *PURCHASE_COLUMNS))
 
 
 def purchase_patterns(masked: DataFrame) -> DataFrame:
@@ -79,6 +94,17 @@ def branch_departments(masked: DataFrame,
     return masked.withColumn("branch", route_column(branches)).where(F.col("branch").isNotNull())
 
 
+def branch_records(masked: DataFrame,
+                   branches: Sequence[tuple[str, str]] = DEFAULT_BRANCHES) -> DataFrame:
+    """Branch side outputs: (output, partition, offset, key, record) with the
+    branch name as output, the customer id as key and the masked purchase as
+    its wire JSON."""
+    from marketstream.sources.codec import purchase_json
+    keyed = key_by_customer(branch_departments(masked, branches))
+    return keyed.select(F.col("branch").alias("output"), "partition", "offset", "key",
+                        purchase_json(keyed).alias("record"))
+
+
 def employee_audit(masked: DataFrame, employee: str = WATCHED_EMPLOYEE) -> DataFrame:
     """Date, employee and item of purchases rung up by ``employee`` (exact text)."""
     return (masked.where(F.col("employeeId") == F.lit(employee))

@@ -117,7 +117,4 @@ def employee_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def purchase_branch_rows(spark: SparkSession, base: str) -> DataFrame:
     """Branch rows keyed by customer id with the masked purchase as JSON."""
-    branched = retail.branch_departments(_masked(spark, base))
-    return branched.select(F.col("branch").alias("output"), "partition", "offset",
-                           F.col("customerId").alias("key"),
-                           codec.purchase_json(branched).alias("record"))
+    return retail.branch_records(_masked(spark, base))

@@ -182,16 +182,9 @@ def colocate_by_customer(spark: SparkSession, base: str, n: int = 8) -> DataFram
 def purchase_branch_outputs(spark: SparkSession, base: str) -> DataFrame:
     """Write each department branch, keyed by customer id, to its own folder."""
     out = run_dir(spark, "purchase_branch_outputs")
-    rows = None
-    masked = codec.masked_purchases(_feed(spark, base))
-    branched = retail.branch_departments(masked)
-    for branch in ("coffee", "electronics"):
-        part = branched.where(F.col("branch") == branch)
-        part.select("partition", "offset", F.col("customerId").alias("key"),
-                    codec.purchase_json(part).alias("record")).write.parquet(f"{out}/{branch}")
-        back = spark.read.parquet(f"{out}/{branch}").withColumn("output", F.lit(branch))
-        rows = back if rows is None else rows.unionByName(back)
-    return rows.select("output", "partition", "offset", "key", "record")
+    records = retail.branch_records(codec.masked_purchases(_feed(spark, base)))
+    records.write.partitionBy("output").parquet(out)
+    return spark.read.parquet(out).select("output", "partition", "offset", "key", "record")
 
 
 def labelled_print(spark: SparkSession, base: str) -> DataFrame:
@@ -204,4 +197,4 @@ def labelled_print(spark: SparkSession, base: str) -> DataFrame:
 def processing_time_stamp(spark: SparkSession, base: str) -> DataFrame:
     """Masked purchases stamped with the time the job processed them."""
     masked = codec.masked_purchases(_feed(spark, base))
-    return masked.drop("topic").withColumn("processedAt", F.current_timestamp())
+    return retail.stamp_processing_time(masked.drop("topic"))

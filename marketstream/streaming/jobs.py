@@ -162,7 +162,9 @@ def purchase_correlation(envelopes: DataFrame, pairs_dir: str, branches_dir: str
     query writes the two branches keyed by customer id to their own folders.
     """
     parsed = codec.parse_purchases(envelopes).where(F.col("status").isNull())
-    timed = parsed.where(F.col("purchaseDate").isNotNull()) \
+    # Only branch purchases with a time can pair; keeping just those before the
+    # copy removal keeps its state (one per join side) to the rows joined.
+    timed = parsed.where(F.col("purchaseDate").isNotNull() & retail.route_column().isNotNull()) \
         .withWatermark("purchaseDate", lateness) \
         .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
     masked = timed.withColumn("creditCardNumber", mask_card(F.col("creditCardNumber")))
@@ -173,12 +175,8 @@ def purchase_correlation(envelopes: DataFrame, pairs_dir: str, branches_dir: str
     def write_branches(batch: DataFrame, batch_id: int) -> None:
         if _skip(batch):
             return
-        branched = retail.branch_departments(batch)
-        for branch in ("coffee", "electronics"):
-            part = branched.where(F.col("branch") == branch)
-            rows = part.select("partition", "offset", F.col("customerId").alias("key"),
-                               codec.purchase_json(part).alias("record"))
-            sinks.write_batch_output(rows, f"{branches_dir}/{branch}", batch_id)
+        sinks.replace_batch_partitions(retail.branch_records(batch), branches_dir, batch_id,
+                                       ["output"])
     branch_source = _masked_stream(envelopes, lateness)
     branch_query = _start(branch_source.writeStream.foreachBatch(write_branches),
                           f"{checkpoint}/branches", available_now)
