@@ -153,3 +153,13 @@ def audit_daily_counts(masked: DataFrame, employee: str = WATCHED_EMPLOYEE) -> D
     return (audited.groupBy(utc_day(F.col("purchaseDate")).alias("day"), "storeId")
             .agg(F.count(F.lit(1)).alias("sales"),
                  F.count_distinct("itemPurchased").alias("items")))
+
+
+def customer_lateness_profile(decoded: DataFrame, delay_seconds: int = 35 * 60) -> DataFrame:
+    """Per customer id (null its own group): purchases, how many arrived more
+    than the delay after they happened, and the worst lateness in seconds."""
+    lateness = F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("purchaseDate"))
+    return decoded.groupBy("customerId").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.count_if(lateness > F.lit(delay_seconds * 1_000_000)).alias("latePurchases"),
+        F.floor(F.max(lateness) / F.lit(1_000_000)).cast("long").alias("maxLatenessSeconds"))

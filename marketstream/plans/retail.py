@@ -106,6 +106,17 @@ def late_purchase_report(spark: SparkSession, base: str,
     return retail.late_purchases(codec.decode_purchases(_feed(spark, base)), delay_seconds)
 
 
+def electronics_attach_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Share of electronics purchases with a coffee purchase by the same
+    customer within 20 minutes, per UTC day and store."""
+    return correlation.electronics_attach_rate(_masked(spark, base))
+
+
+def customer_lateness_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per customer: purchases, late arrivals (over 35 minutes) and worst lateness."""
+    return retail.customer_lateness_profile(codec.decode_purchases(_feed(spark, base)))
+
+
 def audit_daily_counts(spark: SparkSession, base: str) -> DataFrame:
     return retail.audit_daily_counts(_masked(spark, base))
 

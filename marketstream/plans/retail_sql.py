@@ -211,7 +211,27 @@ COLOCATION_GROUPS_SQL = _with("""
 SELECT "partition", "offset", customerId FROM masked
 """)
 
+ELECTRONICS_ATTACH_RATE_SQL = _with("""
+SELECT CAST(b.purchaseDate AS DATE) AS day, b.storeId, count(*) AS electronicsPurchases,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM pairs p
+                                      WHERE p.electronics_partition = b."partition"
+                                        AND p.electronics_offset = b."offset")) AS withCoffee,
+       withCoffee / count(*) AS attachRate
+FROM branched b WHERE b.branch = 'electronics' GROUP BY 1, 2
+""")
+
+CUSTOMER_LATENESS_SQL = _with("""
+SELECT customerId, count(*) AS purchases,
+       count(*) FILTER (WHERE epoch_us("timestamp") - epoch_us(purchaseDate) > 35 * 60 * 1000000)
+         AS latePurchases,
+       CAST(floor(max(epoch_us("timestamp") - epoch_us(purchaseDate)) / 1000000) AS BIGINT)
+         AS maxLatenessSeconds
+FROM decoded GROUP BY customerId
+""")
+
 REFERENCE_SQL = {
+    "electronics_attach_rate": ELECTRONICS_ATTACH_RATE_SQL,
+    "customer_lateness_profile": CUSTOMER_LATENESS_SQL,
     "decode_purchases": DECODE_PURCHASES_SQL,
     "quarantine_bad_purchases": QUARANTINE_SQL,
     "mask_cards": MASK_CARDS_SQL,

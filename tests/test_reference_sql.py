@@ -33,6 +33,8 @@ JOBS = {
     "late_purchase_report": retail.late_purchase_report,
     "employee_audit_log": streams.employee_audit_log,
     "audit_daily_counts": retail.audit_daily_counts,
+    "electronics_attach_rate": retail.electronics_attach_rate,
+    "customer_lateness_profile": retail.customer_lateness_profile,
     "share_volumes": trades.share_volumes,
     "share_volume_totals": trades.share_volume_totals,
     "share_volume_totals_stream": streams.share_volume_totals_stream,
