@@ -125,7 +125,8 @@ def loyalty_rewards(envelopes: DataFrame, out_dir: str, checkpoint: str,
     """
     masked = _masked_stream(envelopes, dedup_delay)
     rewards = retail.with_reward_columns(masked).select(
-        F.col("_nameKey").alias("nameKey"), "timestamp", "partition", "offset",
+        F.col("_nameKey").alias("nameKey"), F.unix_micros("timestamp").alias("arrivalMicros"),
+        "partition", "offset",
         F.col("purchaseTotal").cast("string").alias("purchaseTotal"), "currentRewardPoints")
     balances = rewards.groupBy("nameKey").applyInPandasWithState(
         sf.accumulate_rewards, sf.REWARD_OUTPUT_SCHEMA, sf.REWARD_STATE_SCHEMA,

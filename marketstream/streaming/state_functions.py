@@ -35,21 +35,32 @@ def _text(values: np.ndarray, missing: np.ndarray | None = None) -> list:
     return out
 
 
+def _rows(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    parts = list(chunks)
+    return parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+
+
 def accumulate_rewards(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Running reward balance of one name key, continuing the stored total."""
-    rows = pd.concat(list(chunks), ignore_index=True)
-    rows = rows.sort_values(["timestamp", "partition", "offset"], kind="stable")
-    # purchaseTotal arrives as text (see the schema note) and leaves unchanged.
+    """Running reward balance of one name key, continuing the stored total.
+
+    Rows carry arrivalMicros (envelope time), partition and offset; they are
+    put in arrival order before the points are accumulated.  purchaseTotal
+    arrives as text (see the schema note) and leaves unchanged.
+    """
+    rows = _rows(chunks)
+    order = np.lexsort((rows["offset"].to_numpy(), rows["partition"].to_numpy(),
+                        rows["arrivalMicros"].to_numpy()))
+    points = rows["currentRewardPoints"].to_numpy()[order]
     before = int(state.get[0]) if state.exists else 0
-    running = before + rows["currentRewardPoints"].astype("int64").cumsum()
-    state.update((int(running.iloc[-1]),))
+    running = before + np.cumsum(points, dtype="int64")
+    state.update((int(running[-1]),))
     yield pd.DataFrame({
-        "partition": rows["partition"].to_numpy(),
-        "offset": rows["offset"].to_numpy(),
+        "partition": rows["partition"].to_numpy()[order],
+        "offset": rows["offset"].to_numpy()[order],
         "customerId": key[0],
-        "purchaseTotal": rows["purchaseTotal"].to_numpy(),
-        "totalRewardPoints": running.to_numpy(),
-        "currentRewardPoints": rows["currentRewardPoints"].to_numpy(),
+        "purchaseTotal": rows["purchaseTotal"].to_numpy()[order],
+        "totalRewardPoints": running,
+        "currentRewardPoints": points,
         "daysFromLastPurchase": 0,
     })
 
@@ -92,7 +103,7 @@ def _rolling(values: np.ndarray, seen_before: int, history: np.ndarray):
 
 def track_performance(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Rolling 20-trade statistics of one symbol, continuing the stored buffers."""
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
+    rows = _rows(chunks).sort_values("seq", kind="stable")
     if state.exists:
         prices_hist = np.asarray(state.get[0], dtype="float64")
         volumes_hist = np.asarray(state.get[1], dtype="float64")
