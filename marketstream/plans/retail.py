@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketstream.operators import correlation, retail, rewards
 from marketstream.sources import codec
+from marketstream.session import reliable_checkpoint
 from marketstream.sources.tables import read_table, spread_if_narrow
 
 
@@ -83,8 +84,17 @@ def correlated_purchases(spark: SparkSession, base: str) -> DataFrame:
     return correlation.correlated_purchases(masked, drop_copies=True)
 
 
+def _branch_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Branch purchases (narrow), decoded once and kept in the shared
+    checkpoint folder for the several consumers of the jobs below."""
+    return reliable_checkpoint(correlation.branch_purchases(_masked(spark, base)))
+
+
 def correlated_purchases_outer(spark: SparkSession, base: str) -> DataFrame:
-    return correlation.correlated_purchases_outer(_masked(spark, base))
+    """Pairs plus lone branch purchases.  Both join sides and both lone-row
+    checks read the checkpointed branch rows instead of decoding the feed
+    four times."""
+    return correlation.correlated_purchases_outer(_branch_rows(spark, base))
 
 
 def hourly_correlated_pairs(spark: SparkSession, base: str) -> DataFrame:
@@ -109,7 +119,7 @@ def late_purchase_report(spark: SparkSession, base: str,
 def electronics_attach_rate(spark: SparkSession, base: str) -> DataFrame:
     """Share of electronics purchases with a coffee purchase by the same
     customer within 20 minutes, per UTC day and store."""
-    return correlation.electronics_attach_rate(_masked(spark, base))
+    return correlation.electronics_attach_rate(_branch_rows(spark, base))
 
 
 def customer_lateness_profile(spark: SparkSession, base: str) -> DataFrame:

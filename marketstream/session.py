@@ -48,6 +48,19 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def reliable_checkpoint(df):
+    """Write ``df`` to the shared checkpoint folder and read it from there.
+
+    Cuts the lineage (a lost executor recomputes nothing upstream) and lets
+    several consumers of an expensive intermediate read it instead of
+    recomputing it.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
