@@ -199,3 +199,47 @@ def test_session_stream_equals_batch(spark, base, scratch):
     got = spark.read.parquet(out).where("customerId <> 'sentinel'")
     want = sessions.session_trade_totals(trades_df, 30 * 60)
     assert spark_rows(got, want.columns) == spark_rows(want, want.columns)
+
+
+def test_keyed_table_streams_ignore_batch_boundaries(spark, base, scratch):
+    from marketstream.schemas import QUOTE_SCHEMA
+
+    feed = read_table(spark, base, "purchase_feed")
+    trades_df = read_table(spark, base, "stock_trades")
+    quotes = read_table(spark, base, "quote_feed")
+    tables = {}
+    for name, df, order, schema in [("feed", feed, "timestamp", ENVELOPE_SCHEMA),
+                                    ("trades", trades_df, "seq", TRADE_SCHEMA),
+                                    ("quotes", quotes, "seq", QUOTE_SCHEMA)]:
+        folder = os.path.join(scratch, name)
+        os.makedirs(folder)
+        split_files(df, order, folder)
+        live, _ = staged_source(spark, folder, schema)
+        tables[name] = (folder, live, schema)
+
+    def source(name):
+        _, live, schema = tables[name]
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(live)
+
+    out = {n: os.path.join(scratch, f"out-{n}") for n in ("balances", "summary", "quotes")}
+    for i in (1, 2, 3):
+        for name in tables:
+            stage(tables[name][0], tables[name][1], i)
+        if i == 1:
+            continue
+        run(jobs.rewards_balance_table(source("feed"), out["balances"],
+                                       os.path.join(scratch, "ck1"), available_now=True))
+        run(jobs.symbol_trade_summaries(source("trades"), out["summary"],
+                                        os.path.join(scratch, "ck2"), "Energy", available_now=True))
+        run(jobs.latest_quotes(source("quotes"), out["quotes"], os.path.join(scratch, "ck3"),
+                               available_now=True))
+    checks = [
+        (sinks.read_keyed(spark, out["balances"], rewards.fold_balances),
+         rewards.reward_balances(codec.masked_purchases(feed))),
+        (sinks.read_keyed(spark, out["summary"], sinks.latest_by_batch(["tickerSymbol"])),
+         ops.symbol_trade_summary(trades_df, "Energy")),
+        (sinks.read_keyed(spark, out["quotes"], sinks.latest_by_batch(["symbol"])),
+         ops.latest_quotes(quotes)),
+    ]
+    for got, want in checks:
+        assert spark_rows(got, want.columns) == spark_rows(want, want.columns)
