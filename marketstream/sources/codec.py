@@ -9,7 +9,7 @@ a good purchase, otherwise the first reason that applies, in this order:
 * ``bad_field``  - quantity or price of the wrong kind, or unreadable purchaseDate
 * ``no_card``    - decodes, but has no creditCardNumber (masking needs one)
 
-Numbers follow the wire library's lenient reading: bare or quoted, an absent
+Numbers are read leniently, as the wire format's writers expect: bare or quoted, an absent
 number reads as 0, and an integral double such as ``1.0`` is a valid int.
 """
 
