@@ -59,10 +59,17 @@ def card_format_check(spark: SparkSession, base: str) -> DataFrame:
 
 
 def running_rewards(spark: SparkSession, base: str) -> DataFrame:
-    """Balances after every purchase; envelope copies are dropped inside the
-    window's own exchange rather than by a separate shuffle."""
+    """Balances after every purchase.
+
+    The few columns the balances need are decoded once and kept in the
+    shared checkpoint folder, which both the sliced scan and its per-slice
+    totals read; envelope copies are dropped inside the scan's own exchange
+    rather than by a separate shuffle.
+    """
     masked = codec.masked_purchases(_feed(spark, base), dedup=None)
-    return rewards.running_rewards(masked, copies=rewards.RECORD_ID)
+    narrow = reliable_checkpoint(masked.select(
+        *rewards.RECORD_ID, "timestamp", "firstName", "lastName", "price", "quantity"))
+    return rewards.running_rewards(narrow, copies=rewards.RECORD_ID)
 
 
 def rewards_balances(spark: SparkSession, base: str) -> DataFrame:
