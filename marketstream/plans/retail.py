@@ -85,29 +85,29 @@ def namesake_reward_keys(spark: SparkSession, base: str) -> DataFrame:
     return rewards.namesake_reward_keys(_masked(spark, base))
 
 
-def correlated_purchases(spark: SparkSession, base: str) -> DataFrame:
-    """Pairs; envelope copies are dropped inside the join's exchange."""
+def _branch_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Coffee and electronics purchases (narrow columns, envelope copies still
+    in), decoded once and kept in the shared checkpoint folder for the
+    several readers in the correlation jobs below."""
     masked = codec.masked_purchases(_feed(spark, base), dedup=None)
-    return correlation.correlated_purchases(masked, drop_copies=True)
+    return reliable_checkpoint(correlation.branch_purchases(masked))
 
 
-def _branch_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Branch purchases (narrow), decoded once and kept in the shared
-    checkpoint folder for the several consumers of the jobs below."""
-    return reliable_checkpoint(correlation.branch_purchases(_masked(spark, base)))
+def correlated_purchases(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs; envelope copies are dropped inside the join's exchange."""
+    return correlation.correlated_purchases(_branch_rows(spark, base), drop_copies=True)
 
 
 def correlated_purchases_outer(spark: SparkSession, base: str) -> DataFrame:
     """Pairs plus lone branch purchases.  Both join sides and both lone-row
     checks read the checkpointed branch rows instead of decoding the feed
     four times."""
-    return correlation.correlated_purchases_outer(_branch_rows(spark, base))
+    return correlation.correlated_purchases_outer(codec.dedup_records(_branch_rows(spark, base)))
 
 
 def hourly_correlated_pairs(spark: SparkSession, base: str) -> DataFrame:
-    masked = codec.masked_purchases(_feed(spark, base), dedup=None)
     return correlation.hourly_correlated_pairs(
-        correlation.correlated_purchases(masked, drop_copies=True))
+        correlation.correlated_purchases(_branch_rows(spark, base), drop_copies=True))
 
 
 def zip_item_sales(spark: SparkSession, base: str) -> DataFrame:
@@ -126,7 +126,7 @@ def late_purchase_report(spark: SparkSession, base: str,
 def electronics_attach_rate(spark: SparkSession, base: str) -> DataFrame:
     """Share of electronics purchases with a coffee purchase by the same
     customer within 20 minutes, per UTC day and store."""
-    return correlation.electronics_attach_rate(_branch_rows(spark, base))
+    return correlation.electronics_attach_rate(codec.dedup_records(_branch_rows(spark, base)))
 
 
 def customer_lateness_profile(spark: SparkSession, base: str) -> DataFrame:
