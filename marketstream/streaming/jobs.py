@@ -184,15 +184,25 @@ def purchase_correlation(envelopes: DataFrame, pairs_dir: str, branches_dir: str
     return pair_query, branch_query
 
 
+def _merge_and_compact(table: str, rows: DataFrame, batch_id: int, fold,
+                       compact_every: int | None) -> None:
+    sinks.merge_batch(table, rows, batch_id)
+    if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+        sinks.compact(rows.sparkSession, table, fold, batch_id)
+
+
 def rewards_balance_table(envelopes: DataFrame, table: str, checkpoint: str,
-                          dedup_delay: str = "1 day", available_now: bool = False) -> StreamingQuery:
-    """Upsert each micro-batch's balances into the keyed balance table."""
+                          dedup_delay: str = "1 day", compact_every: int | None = 100,
+                          available_now: bool = False) -> StreamingQuery:
+    """Upsert each micro-batch's balances into the keyed balance table,
+    folding the delta log into a snapshot every ``compact_every`` batches."""
     masked = _masked_stream(envelopes, dedup_delay)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if _skip(batch):
             return
-        sinks.merge_batch(table, reward_ops.reward_balances(batch), batch_id)
+        _merge_and_compact(table, reward_ops.reward_balances(batch), batch_id,
+                           reward_ops.fold_balances, compact_every)
     return _start(masked.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
@@ -222,6 +232,7 @@ def share_volume_rankings(trades: DataFrame, totals_table: str, ranking_table: s
 
 
 def symbol_trade_summaries(trades: DataFrame, table: str, checkpoint: str, buy_sector: str,
+                           compact_every: int | None = 100,
                            available_now: bool = False) -> StreamingQuery:
     """Per-ticker summary kept current in a keyed table, changed tickers upserted."""
     summary = trade_ops.symbol_trade_summary(trades, buy_sector)
@@ -229,7 +240,8 @@ def symbol_trade_summaries(trades: DataFrame, table: str, checkpoint: str, buy_s
     def merge(batch: DataFrame, batch_id: int) -> None:
         if _skip(batch):
             return
-        sinks.merge_batch(table, batch, batch_id)
+        _merge_and_compact(table, batch, batch_id, sinks.latest_by_batch(["tickerSymbol"]),
+                           compact_every)
     return _start(summary.writeStream.outputMode("update").foreachBatch(merge), checkpoint,
                   available_now)
 

@@ -228,9 +228,11 @@ def test_keyed_table_streams_ignore_batch_boundaries(spark, base, scratch):
         if i == 1:
             continue
         run(jobs.rewards_balance_table(source("feed"), out["balances"],
-                                       os.path.join(scratch, "ck1"), available_now=True))
+                                       os.path.join(scratch, "ck1"), compact_every=1,
+                                       available_now=True))
         run(jobs.symbol_trade_summaries(source("trades"), out["summary"],
-                                        os.path.join(scratch, "ck2"), "Energy", available_now=True))
+                                        os.path.join(scratch, "ck2"), "Energy", compact_every=1,
+                                        available_now=True))
         run(jobs.latest_quotes(source("quotes"), out["quotes"], os.path.join(scratch, "ck3"),
                                available_now=True))
     checks = [
