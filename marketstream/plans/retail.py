@@ -19,8 +19,14 @@ def _masked(spark: SparkSession, base: str) -> DataFrame:
 
 
 def decode_purchases(spark: SparkSession, base: str) -> DataFrame:
-    """Typed purchase per distinct feed record that decodes."""
-    return codec.decode_purchases(_feed(spark, base)).drop("topic")
+    """Typed purchase per distinct feed record that decodes.
+
+    Envelope copies are identical rows, so with every column kept a
+    whole-row ``distinct`` (a hash aggregate) removes them; it is cheaper here
+    than keeping the first row per record id, which needs a sort aggregate.
+    """
+    decoded = codec.decode_purchases(_feed(spark, base), dedup=None)
+    return decoded.distinct().drop("topic")
 
 
 def quarantine_bad_purchases(spark: SparkSession, base: str) -> DataFrame:
