@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField
 
-from marketstream.llm import byte_bpe, line_dedup, near_dup, token_counts
+from marketstream.llm import byte_bpe, decontaminate, line_dedup, near_dup, token_counts, toxicity, vector_dedup
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -48,3 +48,27 @@ def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
         _table(spark, base, "documents"), vocabulary("byte_bpe_multi_50k.tiktoken"), ["doc_id"], "text",
         [StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()),
          StructField("decoded_sha256", StringType())], digests)
+
+
+def held_out(doc_id: str = "doc_id"):
+    """Whether a document is kept from training, to measure the classifier on it."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: chance of being toxic, learned from two thirds of the labels."""
+    docs = _table(spark, base, "documents")
+    model = toxicity.train(docs, _table(spark, base, "labels").where(~held_out()))
+    return toxicity.score(docs, model, ["doc_id"]).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Each benchmark item found in a document, with how much of it was found."""
+    return decontaminate.find_items(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Per embedding: its number of links, its group and whether it is the one to keep."""
+    return vector_dedup.near_duplicate_vectors(_table(spark, base, "embeddings")).withColumns(
+        {c: F.col(c).cast("long") for c in ("n_links", "component_id")})
