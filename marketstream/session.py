@@ -33,17 +33,23 @@ def build_session(master: str | None = None, app_name: str = "marketstream",
     return builder.getOrCreate()
 
 
+def is_local_master(master: str) -> bool:
+    """Whether driver and executors are one process."""
+    return master.split("[")[0] == "local"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write checkpoints, intermediate tables and outputs below it, so that a
-    lost executor never takes state with it.  When the setting is absent, a
-    folder below the session's table warehouse (``spark.sql.warehouse.dir``,
-    the cluster's configured table location) is used and recorded as the
-    session's checkpoint folder.
+    lost executor never takes state with it.  A local session without the setting
+    uses a folder below its table warehouse (``spark.sql.warehouse.dir``); a
+    cluster must name the folder, as its machines may not share the warehouse.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not is_local_master(spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         path = f"{warehouse}/_marketstream"
         spark.conf.set("spark.checkpoint.dir", path)
