@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField
 
-from marketstream.llm import byte_bpe, decontaminate, line_dedup, near_dup, token_counts, toxicity, vector_dedup
+from marketstream.llm import byte_bpe, decontaminate, line_dedup, near_dup, repeats, token_counts, toxicity, vector_dedup
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -72,3 +72,9 @@ def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """Per embedding: its number of links, its group and whether it is the one to keep."""
     return vector_dedup.near_duplicate_vectors(_table(spark, base, "embeddings")).withColumns(
         {c: F.col(c).cast("long") for c in ("n_links", "component_id")})
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: bytes, bytes and stretches removed as repeated, and the digest of the rest."""
+    kept = repeats.cut_repeats(_table(spark, base, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
