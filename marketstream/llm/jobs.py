@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField
 
-from marketstream.llm import byte_bpe, decontaminate, line_dedup, near_dup, repeats, token_counts, toxicity, vector_dedup
+from marketstream.llm import byte_bpe, decontaminate, html_text, line_dedup, near_dup, repeats, token_counts, toxicity, vector_dedup
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -78,3 +78,9 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """Per document: bytes, bytes and stretches removed as repeated, and the digest of the rest."""
     kept = repeats.cut_repeats(_table(spark, base, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Per web page: its main text and the text's length."""
+    return html_text.extract_texts(_table(spark, base, "pages"), ["page_id", "url"]) \
+        .withColumn("n_chars", F.char_length("text").cast("long"))

@@ -51,13 +51,13 @@ class Model:
     offset: float
 
 
-def fit(rows: list[tuple[np.ndarray, np.ndarray | None, int]], toxic_share: float, fairness: float = 5.0,
-        most_slots: int = 3000, least_z: float = 4.0, steps: int = 300) -> Model:
+def fit(rows: list[tuple[np.ndarray, np.ndarray | None, int]], fairness: float = 5.0,
+        most_slots: int = 3000, least_z: float = 4.0, steps: int = 600) -> Model:
     """Logistic regression on (features, counterfactual features or None, label).
 
     Only slots whose frequency differs clearly between the labels take part.
     ``fairness`` weighs the mean squared change of the score when identity
-    terms are swapped.  ``toxic_share`` is the share of label 1 outside the sample.
+    terms are swapped.  Both labels weigh the same, however many rows they have.
     """
     labels = np.array([y for _, _, y in rows], np.float32)
     n1, n0 = max(1.0, labels.sum()), max(1.0, (1 - labels).sum())
@@ -89,15 +89,14 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray | None, int]], toxic_share: floa
     mean, square = np.zeros(len(slots) + 1, np.float32), np.zeros(len(slots) + 1, np.float32)
     for step in range(1, steps + 1):
         error = (1 / (1 + np.exp(-(x @ weights + offset))) - labels) * balance
-        slope = x.T @ error + 1e-4 * weights
+        slope = x.T @ error + 1e-5 * weights
         if len(pairs):
             slope += 2 * fairness / len(pairs) * (change.T @ (change @ weights))
         slope = np.append(slope, error.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
-        move = 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
+        move = 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
         weights, offset = weights - move[:-1], offset - move[-1]
-    share1 = min(max(toxic_share, 1e-4), 1 - 1e-4)
-    return Model(slots, weights, float(offset + np.log(share1 / (1 - share1))))
+    return Model(slots, weights, float(offset))
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -112,7 +111,6 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("y")) \
         .where("id is not null and y in (0, 1)").dropDuplicates(["id"])
     known = known.join(docs.select(F.col(id_col).alias("id")).distinct(), "id")
-    totals = {r.y: r.n for r in known.groupBy("y").agg(F.count("*").alias("n")).collect()}
     chosen = [r.id for y in (0, 1) for r in
               known.where(F.col("y") == y).orderBy(F.xxhash64("id"), "id").limit(rows_per_label).collect()]
     sample = known.sparkSession.createDataFrame([(i,) for i in chosen], known.select("id").schema)
@@ -129,7 +127,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
                      lambda: of_text)
     rows = [(np.frombuffer(r.x, np.uint32), None if r.other is None else np.frombuffer(r.other, np.uint32), int(r.y))
             for r in found.join(F.broadcast(known.join(F.broadcast(sample), "id", "left_semi")), "id").collect()]
-    return fit(rows, totals.get(1, 0) / max(1, sum(totals.values())), fairness)
+    return fit(rows, fairness)
 
 
 def score(docs: DataFrame, model: Model, keep: list[str], text_col: str = "text") -> DataFrame:
