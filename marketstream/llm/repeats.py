@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marketstream.llm.texts import short_batches
+from marketstream.llm.texts import short_batches, written
 from marketstream.llm.words import mix
 from marketstream.session import reliable_checkpoint
 
@@ -124,7 +124,8 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     usable = texts.where(F.col("id").isNotNull() & (F.length("data") >= length))
     ranges = _emit(usable, "first int, last int, anchor long, whole long", of_text)
     place = F.struct("id", "row", "first", "last")
-    twice = ranges.groupBy("anchor").agg(F.min(place).alias("x"), F.max(place).alias("y")).where("x < y").select("anchor")
+    spot = F.xxhash64("id", "row", "first")
+    twice = ranges.groupBy("anchor").agg(F.min(spot).alias("x"), F.max(spot).alias("y")).where("x < y").select("anchor")
     ranges = reliable_checkpoint(ranges.join(twice.hint("rebalance"), "anchor", "left_semi"))
 
     groups = reliable_checkpoint(ranges.groupBy("anchor", "whole").agg(F.min(place).alias("x"), F.max(place).alias("y")))
@@ -147,9 +148,8 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return [np.concatenate(c) for c in zip(*out)]
 
     single = _emit(texts.dropDuplicates(["id", "row"]).join(border, ["id", "row"]), "start int, window long, open boolean", of_ranges)
-    single = reliable_checkpoint(single)
-    place = F.struct("id", "row", "start")
-    again = single.groupBy("window").agg(F.min(place).alias("x"), F.max(place).alias("y")).where("x < y").select("window")
+    single = written(single)
+    again = single.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
     found = single.where("open").join(again.hint("rebalance"), "window", "left_semi") \
         .select("id", "row", "start", (F.col("start") + length).alias("end"))
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from marketstream.session import run_dir
+
 #: Rows sent to a Python worker at a time.  Texts may be long, so batches are short.
 BATCH_ROWS = 500
 
@@ -42,3 +44,14 @@ def annotate(df: DataFrame, keep: Sequence[str], text: str, fields: Sequence[Str
             yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
     return df.select(*keep, df[text].alias("_text")).mapInArrow(run, schema)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a table in a new folder below the shared one.
+
+    Like a checkpoint it cuts the lineage; being columnar and compressed, it
+    suits large tables.  The folder may go once the results that read it are saved.
+    """
+    path = run_dir(df.sparkSession, "corpus_tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
