@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from marketstream.llm.components import connected_components
-from marketstream.llm.texts import annotate, short_batches
+from marketstream.llm.texts import annotate, short_batches, written
 from marketstream.llm.words import mix, shingle_set
-from marketstream.session import reliable_checkpoint
 
 #: 32 bands of 5 hashes miss a pair at similarity 0.75 once in 5,000 times, at 0.8 once in 300,000.
 BANDS, ROWS = 32, 5
 HASHES = BANDS * ROWS
 #: Signatures are compared so many hashes at a time.
 STEP = 32
+#: How often each bucket compares its members with another one before it compares the rest in pairs.
+STAR_ROUNDS = 1
 _random = np.random.default_rng(77)
 _MUL = _random.integers(0, 1 << 63, (HASHES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ADD = _random.integers(0, 1 << 63, (HASHES, 1), dtype=np.uint64)
@@ -78,8 +79,8 @@ def _attach(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
         .join(table.select(F.col("id").alias("b"), F.col(value).alias("right")), "b")
 
 
-def _linked(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent: int, miss: float) -> DataFrame:
-    """The candidate pairs whose whole shingle sets are similar enough, checkpointed."""
+def _linked(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int, miss: float) -> DataFrame:
+    """The candidate pairs whose whole shingle sets are similar enough."""
     least = least_matches(percent / 100, miss)
 
     def promising(x: bytes, y: bytes) -> bool:
@@ -98,11 +99,16 @@ def _linked(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent: in
         shared = len(np.intersect1d(one, two, assume_unique=True))
         return 100 * shared >= percent * (len(one) + len(two) - shared)
 
-    pairs = reliable_checkpoint(_filter_pairs(_attach(pairs, sketches, "low"), "left", "right", promising))
-    ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = annotate(texts.join(ends, "id", "left_semi"), ["id"], "text", [StructField("shingles", BinaryType())],
-                    lambda: lambda text: (shingle_set(text).tobytes(),))
-    return reliable_checkpoint(_filter_pairs(_attach(pairs, reliable_checkpoint(sets), "shingles"), "left", "right", similar))
+    pairs = written(_filter_pairs(_attach(pairs, sketches, "low"), "left", "right", promising))
+    return written(_filter_pairs(_attach(pairs, sets, "shingles"), "left", "right", similar))
+
+
+def _still_apart(buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """(band, id, place) of the buckets whose members the links leave in several components."""
+    placed = buckets.join(connected_components(links).withColumnRenamed("node", "id"), "id", "left") \
+        .select("band", "id", "n", F.coalesce("component", "id").alias("place"))
+    split = placed.groupBy("band").agg(F.min("place").alias("p"), F.max("place").alias("q")).where("p < q").select("band")
+    return written(placed.join(split.hint("rebalance"), "band", "left_semi"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -118,40 +124,47 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Documents with equal shingle sets share one representative.  Among those,
     candidates agree in a band of MinHash values.  Each bucket first compares
-    all members with its smallest one; only members that this leaves in
-    different components are compared with each other, so a large group of
-    copies costs as many comparisons as it has members.  Comparisons stop as
+    all members with its smallest one, then those in other components with
+    another member, a few times over.  Only members that are still in different
+    components are compared with each other, so a large group of copies costs a
+    few comparisons per member.  Comparisons stop as
     soon as the equal hashes make a link less likely than ``miss``; what
     remains is checked on the whole shingle sets.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sketches = reliable_checkpoint(annotate(texts, ["id"], "text", [
+    sketches = written(annotate(texts, ["id"], "text", [
         StructField("n_shingles", LongType()), StructField("s1", LongType()), StructField("s2", LongType()),
         StructField("bands", ArrayType(LongType())), StructField("low", BinaryType())], lambda: _sketch))
     filled = sketches.where("n_shingles > 0 and id is not null")
     classes = filled.groupBy("s1", "s2").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     copies = filled.select("id", "s1", "s2").join(
         classes.where("first < last").hint("rebalance"), ["s1", "s2"]).select(F.col("first").alias("a"), F.col("id").alias("b"))
-    heads = reliable_checkpoint(filled.select("id", "s1", "s2", "bands", "low").join(
+    heads = written(filled.select("id", "s1", "s2", "n_shingles", "bands", "low").join(
         classes.select("s1", "s2", F.col("first").alias("id")), ["s1", "s2", "id"], "left_semi")
-        .select("id", "bands", "low").dropDuplicates(["id", "low"]))
+        .select("id", F.col("n_shingles").alias("n"), "bands", "low").dropDuplicates(["id", "low"]))
     one_each = heads.dropDuplicates(["id"])
 
-    banded = heads.select("id", F.explode("bands").alias("band"))
+    banded = heads.select("id", "n", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    buckets = reliable_checkpoint(banded.join(hubs.select("band", "hub").hint("rebalance"), "band"))
-    stars = buckets.where("id > hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    links = _linked(stars, one_each, texts, percent, miss)
+    buckets = written(banded.join(hubs.select("band", "hub").hint("rebalance"), "band"))
+    members = buckets.select("id").distinct()
+    sets = written(annotate(texts.join(members, "id", "left_semi"), ["id"], "text", [StructField("shingles", BinaryType())],
+                            lambda: lambda text: (shingle_set(text).tobytes(),)).dropDuplicates(["id"]))
 
-    found = connected_components(links)
-    placed = buckets.where("id > hub").join(found.withColumnRenamed("node", "id"), "id", "left") \
-        .select("band", "id", F.coalesce("component", "id").alias("place"))
-    split = placed.groupBy("band").agg(F.min("place").alias("p"), F.max("place").alias("q")).where("p < q").select("band")
-    placed = reliable_checkpoint(placed.join(split, "band", "left_semi"))
-    others = placed.select("band", F.col("id").alias("a"), F.col("place").alias("place_a")).join(
-        placed.select("band", F.col("id").alias("b"), F.col("place").alias("place_b")), "band") \
-        .where("place_a < place_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = links.union(_linked(others, one_each, texts, percent, miss)).union(copies)
+    stars = buckets.where("id > hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    links = _linked(stars, one_each, sets, percent, miss)
+    for turn in range(STAR_ROUNDS):
+        placed = _still_apart(buckets, links)
+        hubs = placed.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", "band", F.lit(turn)), "id", "place")).alias("hub"))
+        stars = placed.join(hubs.select("band", "hub.id", "hub.place").toDF("band", "hub", "home").hint("rebalance"), "band") \
+            .where("place <> home").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+        links = written(links.union(_linked(stars, one_each, sets, percent, miss)))
+    placed = _still_apart(buckets, links)
+    # Sets whose sizes differ more can't be similar enough.
+    others = placed.select("band", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("place").alias("place_a")).join(
+        placed.select("band", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("place").alias("place_b")), "band") \
+        .where("place_a < place_b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links = links.union(_linked(others, one_each, sets, percent, miss)).union(copies)
 
     components = connected_components(links)
     return sketches.select("id", "n_shingles").join(components.withColumnRenamed("node", "id"), "id", "left").select(

@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from marketstream.llm.texts import short_batches, written
 from marketstream.llm.words import mix
-from marketstream.session import reliable_checkpoint
 
 #: Texts are read in overlapping slices of so many bytes, which bounds memory.
 SLICE = 1 << 19
@@ -126,9 +125,9 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     place = F.struct("id", "row", "first", "last")
     spot = F.xxhash64("id", "row", "first")
     twice = ranges.groupBy("anchor").agg(F.min(spot).alias("x"), F.max(spot).alias("y")).where("x < y").select("anchor")
-    ranges = reliable_checkpoint(ranges.join(twice.hint("rebalance"), "anchor", "left_semi"))
+    ranges = written(ranges.join(twice.hint("rebalance"), "anchor", "left_semi"))
 
-    groups = reliable_checkpoint(ranges.groupBy("anchor", "whole").agg(F.min(place).alias("x"), F.max(place).alias("y")))
+    groups = written(ranges.groupBy("anchor", "whole").agg(F.min(place).alias("x"), F.max(place).alias("y")))
     copied = ranges.join(groups.where("x < y").select("anchor", "whole").hint("rebalance"), ["anchor", "whole"], "left_semi") \
         .select("id", "row", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     # One range of each group stands for its copies where others of the anchor are open.

@@ -49,8 +49,9 @@ def annotate(df: DataFrame, keep: Sequence[str], text: str, fields: Sequence[Str
 def written(df: DataFrame) -> DataFrame:
     """``df`` as a table in a new folder below the shared one.
 
-    Like a checkpoint it cuts the lineage; being columnar and compressed, it
-    suits large tables.  The folder may go once the results that read it are saved.
+    Like a checkpoint it cuts the lineage.  It is also compressed, and it doesn't
+    hand the optimizer the constraints of all earlier steps, which make the
+    planning of loops take ever longer.  The folder may go once the results that read it are saved.
     """
     path = run_dir(df.sparkSession, "corpus_tables")
     df.write.parquet(path)

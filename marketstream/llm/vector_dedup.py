@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from marketstream.llm.components import connected_components
-from marketstream.session import reliable_checkpoint
+from marketstream.llm.texts import written
 
 #: Dimensions of a subspace, and vectors compared at a time.
 SUBSPACE, CHUNK = 16, 512
@@ -77,7 +77,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     fine = F.coalesce(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False)) \
         & F.coalesce(F.exists("v", lambda x: x != 0), F.lit(False))
     usable = rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & fine)
-    classes = reliable_checkpoint(usable.groupBy("label", "v").agg(F.min("id").alias("head"), F.count("*").alias("copies")))
+    classes = written(usable.groupBy("label", "v").agg(F.min("id").alias("head"), F.count("*").alias("copies")))
     tiles = classes.groupBy("label", F.size("v").alias("dims")).agg(F.ceil(F.count("*") / tile).cast("int").alias("tiles"))
     dealt = classes.withColumn("dims", F.size("v")).join(tiles, ["label", "dims"]) \
         .withColumn("own", F.pmod(F.xxhash64("v"), F.col("tiles")).cast("int")) \
@@ -103,7 +103,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         return pd.DataFrame({"head": heads, "links": links, "root": heads[_roots(len(group), pairs)]}).query("links > 0")
 
     kind = rows.schema["id"].dataType.simpleString()
-    found = reliable_checkpoint(dealt.groupBy("label", "dims", "one", "two").applyInPandas(
+    found = written(dealt.groupBy("label", "dims", "one", "two").applyInPandas(
         of_group, f"head {kind}, links long, root {kind}"))
     counts = found.groupBy("head").agg(F.sum("links").alias("links"))
     # The class of each row; a class is known by its vector, as its head may bear several.
