@@ -55,9 +55,16 @@ def land_purchase_feed(spark: SparkSession, base: str) -> DataFrame:
         "topic", "partition", "offset", "key", "value", "timestamp", "timestampType", "day")
 
 
+def _landed_feed(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Land the purchase feed, each record once, and stream the landed table."""
+    _finish(jobs.land_purchase_feed(stream_table(spark, base, "purchase_feed"),
+                                    f"{out}/landed", f"{out}/landing", available_now=True))
+    return spark.readStream.schema(TABLE_SCHEMAS["purchase_feed"]).parquet(f"{out}/landed")
+
+
 def retail_fanout(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "retail_fanout")
-    _finish(jobs.retail_fanout(stream_table(spark, base, "purchase_feed"), f"{out}/fanout",
+    _finish(jobs.retail_fanout(_landed_feed(spark, base, out), f"{out}/fanout",
                                f"{out}/checkpoint", available_now=True))
     outputs = ["purchases", "patterns", "rewards", "coffee", "electronics", "audit"]
     return (spark.read.parquet(f"{out}/fanout/outputs")
@@ -67,7 +74,7 @@ def retail_fanout(spark: SparkSession, base: str) -> DataFrame:
 
 def loyalty_rewards(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "loyalty_rewards")
-    _finish(jobs.loyalty_rewards(stream_table(spark, base, "purchase_feed"), f"{out}/rewards",
+    _finish(jobs.loyalty_rewards(_landed_feed(spark, base, out), f"{out}/rewards",
                                  f"{out}/checkpoint", available_now=True))
     schema = ("partition INT, offset BIGINT, customerId STRING, purchaseTotal DOUBLE, "
               "totalRewardPoints BIGINT, currentRewardPoints INT, daysFromLastPurchase INT")
@@ -76,7 +83,7 @@ def loyalty_rewards(spark: SparkSession, base: str) -> DataFrame:
 
 def purchase_correlation(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "purchase_correlation")
-    _finish(*jobs.purchase_correlation(stream_table(spark, base, "purchase_feed"),
+    _finish(*jobs.purchase_correlation(_landed_feed(spark, base, out),
                                        f"{out}/pairs", f"{out}/branches", f"{out}/checkpoint",
                                        available_now=True))
     return spark.read.parquet(f"{out}/pairs")
@@ -84,7 +91,7 @@ def purchase_correlation(spark: SparkSession, base: str) -> DataFrame:
 
 def rewards_balance_table(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "rewards_balance_table")
-    _finish(jobs.rewards_balance_table(stream_table(spark, base, "purchase_feed"),
+    _finish(jobs.rewards_balance_table(_landed_feed(spark, base, out),
                                        f"{out}/balances", f"{out}/checkpoint",
                                        available_now=True))
     return sinks.read_keyed(spark, f"{out}/balances", reward_ops.fold_balances)

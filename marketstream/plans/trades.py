@@ -10,7 +10,7 @@ from marketstream.sources.tables import read_table
 
 # Sector whose trades the standard ticker summary counts as bought.  The
 # summary's rule compares the sector, not the purchase flag; pass another
-# sector (the wire format's own code is "ksia") to count a different one.
+# sector to count a different one.
 DEFAULT_BUY_SECTOR = "Energy"
 # Look-back of the recent-summaries report: ten minutes.
 RECENT_LIMIT_MS = 10 * 60 * 1000

@@ -50,7 +50,7 @@ def parse_purchases(envelopes: DataFrame) -> DataFrame:
     """
     text = F.col("value").cast("string")
     wire = F.from_json(text, PURCHASE_WIRE_SCHEMA,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
     parsed = envelopes.select(
         *ENVELOPE_KEEP,
         F.col("value").isNull().alias("_null"),
@@ -83,20 +83,11 @@ def parse_purchases(envelopes: DataFrame) -> DataFrame:
                          status.alias("status"))
 
 
-def dedup_records(df: DataFrame, mode: str | None = "batch",
-                  delay: str = "1 day") -> DataFrame:
-    """Drop envelope copies (same topic, partition, offset).
-
-    ``batch`` uses an aggregate on the record id; ``stream`` keeps ids in
-    state for ``delay`` of envelope time (copies carry the same timestamp);
-    ``None`` keeps all rows (input already distinct, e.g. a landed table).
-    """
-    keys = ["topic", "partition", "offset"]
-    if mode is None:
-        return df
-    if mode == "stream":
-        return df.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(keys)
-    return df.dropDuplicates(keys)
+def dedup_records(df: DataFrame, mode: str | None = "batch") -> DataFrame:
+    """Drop envelope copies (same topic, partition, offset) with an aggregate on
+    the record id; ``None`` keeps all rows (input already distinct, e.g. a
+    landed table)."""
+    return df if mode is None else df.dropDuplicates(["topic", "partition", "offset"])
 
 
 def decode_purchases(envelopes: DataFrame, dedup: str | None = "batch") -> DataFrame:

@@ -133,8 +133,14 @@ def land_records(spark: SparkSession, envelopes: DataFrame, table: str) -> None:
     rows = envelopes.select(*ENVELOPE_COLUMNS).dropDuplicates(RECORD_ID) \
         .withColumn("day", utc_day(F.col("timestamp")))
     if exists(spark, table):
-        days = [r["day"] for r in rows.select("day").distinct().collect()]
-        landed = spark.read.parquet(table).where(F.col("day").isin(days)).select(*RECORD_ID)
+        days = rows.groupBy("day").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
+        # The schema is given, as a run that broke off may have left a folder without data;
+        # the range of offsets lets the reader skip files by their statistics.
+        landed = spark.read.schema(rows.schema).parquet(table) \
+            .where(F.col("day").isin([r["day"] for r in days])
+                   & F.col("offset").between(min((r["low"] for r in days), default=0),
+                                             max((r["high"] for r in days), default=0))) \
+            .select(*RECORD_ID)
         rows = rows.join(landed, RECORD_ID, "left_anti")
     rows.write.mode("append").partitionBy("day").parquet(table)
 

@@ -6,6 +6,10 @@ checkpoint folder, and returns the started query.
 Restarting a job with the same checkpoint resumes where it stopped: source
 offsets, operator state and the batch ids that keyed sinks use are all in
 the checkpoint.
+
+The purchase jobs expect each topic record once, however late it comes: let
+``land_purchase_feed`` drop the copies and stream the table that it lands.
+Running balances follow the order in which records reach that table.
 """
 
 from __future__ import annotations
@@ -83,7 +87,7 @@ def fanout_rows(masked: DataFrame) -> dict[str, DataFrame]:
 
 
 def retail_fanout(envelopes: DataFrame, out_dir: str, checkpoint: str,
-                  outputs: dict[str, str] | None = None, dedup_delay: str = "1 day",
+                  outputs: dict[str, str] | None = None,
                   available_now: bool = False) -> StreamingQuery:
     """Decode and mask each purchase once per micro-batch, then write all
     outputs in one pass to ``<out_dir>/outputs/output=<name>/batch=<id>`` (the
@@ -94,7 +98,7 @@ def retail_fanout(envelopes: DataFrame, out_dir: str, checkpoint: str,
     overwrites its own rows instead of adding them again.
     """
     names = {**DEFAULT_OUTPUTS, **(outputs or {})}
-    distinct = codec.parse_purchases(distinct_envelopes(envelopes, dedup_delay))
+    parsed = codec.parse_purchases(envelopes)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if _skip(batch):
@@ -112,18 +116,18 @@ def retail_fanout(envelopes: DataFrame, out_dir: str, checkpoint: str,
             "partition", "offset", "timestamp", F.col("status").alias("reason"))
         sinks.write_batch_output(bad, f"{out_dir}/{names['quarantine']}", batch_id)
         batch.unpersist()
-    return _start(distinct.writeStream.foreachBatch(write), checkpoint, available_now)
+    return _start(parsed.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def loyalty_rewards(envelopes: DataFrame, out_dir: str, checkpoint: str,
-                    dedup_delay: str = "1 day", available_now: bool = False) -> StreamingQuery:
+                    available_now: bool = False) -> StreamingQuery:
     """Running reward balance per name key, state kept in the checkpoint.
 
     The exchange on the name key puts all of a customer's purchases (and all
     namesakes) in one state partition; balances never expire.  Rows are
     written as JSON records to ``out_dir``.
     """
-    masked = _masked_stream(envelopes, dedup_delay)
+    masked = _masked_stream(envelopes)
     rewards = retail.with_reward_columns(masked).select(
         F.col("_nameKey").alias("nameKey"), F.unix_micros("timestamp").alias("arrivalMicros"),
         "partition", "offset",
@@ -136,19 +140,8 @@ def loyalty_rewards(envelopes: DataFrame, out_dir: str, checkpoint: str,
                   available_now)
 
 
-def distinct_envelopes(envelopes: DataFrame, dedup_delay: str) -> DataFrame:
-    """Drop envelope copies, keeping record ids in state for ``dedup_delay`` of
-    envelope time (copies carry the same timestamp).
-
-    Done before decoding: the exchange on the record id then spreads the
-    JSON work over all cores, whatever the number of topic partitions.
-    """
-    return codec.dedup_records(envelopes, "stream", dedup_delay)
-
-
-def _masked_stream(envelopes: DataFrame, dedup_delay: str) -> DataFrame:
-    parsed = codec.parse_purchases(distinct_envelopes(envelopes, dedup_delay))
-    good = parsed.where(F.col("status").isNull())
+def _masked_stream(envelopes: DataFrame) -> DataFrame:
+    good = codec.parse_purchases(envelopes).where(F.col("status").isNull())
     return good.withColumn("creditCardNumber", mask_card(F.col("creditCardNumber")))
 
 
@@ -163,11 +156,8 @@ def purchase_correlation(envelopes: DataFrame, pairs_dir: str, branches_dir: str
     query writes the two branches keyed by customer id to their own folders.
     """
     parsed = codec.parse_purchases(envelopes).where(F.col("status").isNull())
-    # Only branch purchases with a time can pair; keeping just those before the
-    # copy removal keeps its state (one per join side) to the rows joined.
     timed = parsed.where(F.col("purchaseDate").isNotNull() & retail.route_column().isNotNull()) \
-        .withWatermark("purchaseDate", lateness) \
-        .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+        .withWatermark("purchaseDate", lateness)
     masked = timed.withColumn("creditCardNumber", mask_card(F.col("creditCardNumber")))
     pairs = correlation.correlated_purchases(masked, window_seconds)
     pair_query = _start(pairs.writeStream.format("parquet").option("path", pairs_dir),
@@ -178,7 +168,7 @@ def purchase_correlation(envelopes: DataFrame, pairs_dir: str, branches_dir: str
             return
         sinks.replace_batch_partitions(retail.branch_records(batch), branches_dir, batch_id,
                                        ["output"])
-    branch_source = _masked_stream(envelopes, lateness)
+    branch_source = _masked_stream(envelopes)
     branch_query = _start(branch_source.writeStream.foreachBatch(write_branches),
                           f"{checkpoint}/branches", available_now)
     return pair_query, branch_query
@@ -192,11 +182,11 @@ def _merge_and_compact(table: str, rows: DataFrame, batch_id: int, fold,
 
 
 def rewards_balance_table(envelopes: DataFrame, table: str, checkpoint: str,
-                          dedup_delay: str = "1 day", compact_every: int | None = 100,
+                          compact_every: int | None = 100,
                           available_now: bool = False) -> StreamingQuery:
     """Upsert each micro-batch's balances into the keyed balance table,
     folding the delta log into a snapshot every ``compact_every`` batches."""
-    masked = _masked_stream(envelopes, dedup_delay)
+    masked = _masked_stream(envelopes)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if _skip(batch):

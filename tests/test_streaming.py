@@ -7,12 +7,12 @@ import time
 import pytest
 from pyspark.sql import functions as F, Window
 
-from marketstream.operators import ranking, rewards, rolling, trades as ops
+from marketstream.operators import correlation, ranking, rewards, rolling, trades as ops
 from marketstream.schemas import ENVELOPE_SCHEMA, TRADE_SCHEMA
 from marketstream.sources import codec, sinks
 from marketstream.sources.tables import read_table
 from marketstream.streaming import jobs
-from tests.builders import envelopes, purchase
+from tests.builders import at, envelopes, purchase
 from tests.compare import spark_rows
 from tests.test_retail_scenario import ROWS
 
@@ -50,6 +50,55 @@ def stage(src_folder, live, i):
     time.sleep(1.1)
 
 
+def landed(spark, source, folder):
+    """Land what ``source`` has now, and stream the landed table file by file."""
+    table = os.path.join(folder, "landed")
+    run(jobs.land_purchase_feed(source, table, os.path.join(folder, "landing"), available_now=True))
+    return spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", "20").parquet(table)
+
+
+def test_no_purchase_is_lost_when_partitions_lag(spark, base, scratch):
+    feed = read_table(spark, base, "purchase_feed")
+    live, source = staged_source(spark, scratch, ENVELOPE_SCHEMA)
+    for i, row in enumerate(feed.select("partition").distinct().orderBy(F.desc("partition")).collect()):
+        feed.where(F.col("partition") == row[0]).coalesce(1).write.parquet(os.path.join(scratch, f"part{i}"))
+        stage(scratch, live, i)
+    stream = landed(spark, source, scratch)
+    table, out = os.path.join(scratch, "balances"), os.path.join(scratch, "fanout")
+    run(jobs.rewards_balance_table(stream, table, os.path.join(scratch, "ck1"), available_now=True))
+    run(jobs.retail_fanout(stream, out, os.path.join(scratch, "ck2"), available_now=True))
+    masked = codec.masked_purchases(feed)
+    want = rewards.fold_balances(rewards.reward_balances(masked))
+    got = sinks.read_keyed(spark, table, rewards.fold_balances).select(*want.columns)
+    assert spark_rows(got, want.columns) == spark_rows(want, want.columns)
+    patterns = spark.read.parquet(f"{out}/outputs").where("output = 'patterns'")
+    assert patterns.count() == masked.count()
+
+
+def test_correlation_frees_its_state(spark, scratch, capsys):
+    live, source = staged_source(spark, scratch, ENVELOPE_SCHEMA)
+    masked = codec.parse_purchases(source).withWatermark("purchaseDate", "1 day")
+    query = correlation.correlated_purchases(masked).writeStream.format("noop") \
+        .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True)
+    envelopes(spark, [purchase("A", "B", "1", "coffee", "x", 1, 2.0, at(13, 2))]) \
+        .write.parquet(os.path.join(scratch, "part1"))
+    stage(scratch, live, 1)
+    query = query.start()
+    run(query)
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "state cleanup [ left" in plan and "= null" not in plan.split("state cleanup")[1].split("]")[0]
+
+
+def test_landing_starts_again_after_a_crash_before_the_first_commit(spark, scratch):
+    table = os.path.join(scratch, "table")
+    os.makedirs(os.path.join(table, "_temporary"))
+    rows = envelopes(spark, [b"{}", b"{}"])
+    sinks.land_records(spark, rows, table)
+    sinks.land_records(spark, rows, table)
+    assert spark.read.parquet(table).count() == 2
+
+
 def test_loyalty_stream_survives_restart(spark, base, scratch):
     feed = read_table(spark, base, "purchase_feed")
     split_files(feed, "timestamp", scratch)
@@ -58,10 +107,10 @@ def test_loyalty_stream_survives_restart(spark, base, scratch):
     for i in (1, 2):
         stage(scratch, live, i)
     source = spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(live)
-    run(jobs.loyalty_rewards(source, out, ck, available_now=True))
+    run(jobs.loyalty_rewards(landed(spark, source, scratch), out, ck, available_now=True))
     stage(scratch, live, 3)
     source = spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(live)
-    run(jobs.loyalty_rewards(source, out, ck, available_now=True))
+    run(jobs.loyalty_rewards(landed(spark, source, scratch), out, ck, available_now=True))
     schema = ("partition INT, offset BIGINT, customerId STRING, purchaseTotal DOUBLE, "
               "totalRewardPoints BIGINT, currentRewardPoints INT, daysFromLastPurchase INT")
     streamed = spark.read.schema(schema).json(out)
@@ -227,7 +276,7 @@ def test_keyed_table_streams_ignore_batch_boundaries(spark, base, scratch):
             stage(tables[name][0], tables[name][1], i)
         if i == 1:
             continue
-        run(jobs.rewards_balance_table(source("feed"), out["balances"],
+        run(jobs.rewards_balance_table(landed(spark, source("feed"), scratch), out["balances"],
                                        os.path.join(scratch, "ck1"), compact_every=1,
                                        available_now=True))
         run(jobs.symbol_trade_summaries(source("trades"), out["summary"],

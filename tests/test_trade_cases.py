@@ -19,7 +19,7 @@ def test_reduce_trades(spark):
 
 
 def test_summary_literal_rule(spark):
-    row = ops.symbol_trade_summary(base_trades(spark), "ksia").first()
+    row = ops.symbol_trade_summary(base_trades(spark), "mining").first()
     assert (row["amount"], row["sharesPurchased"], row["sharesSold"]) == (6.0, 0, 40)
     row = ops.symbol_trade_summary(base_trades(spark), "energy").first()
     assert (row["sharesPurchased"], row["sharesSold"]) == (40, 0)
