@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from marketstream.llm.texts import short_batches
+from marketstream.llm.texts import short_batches, written
 from marketstream.llm.words import word_hashes
 
 #: Passages start every BLOCK words and have these numbers of blocks.
@@ -60,7 +61,7 @@ class Vocabulary:
         return at[known], found[known]
 
 
-def lcs_places(item: tuple[int, ...], words: list[int]) -> int:
+def lcs_places(item: Sequence[int], words: Sequence[int]) -> int:
     """Bits of the places of ``item`` that a longest common subsequence with ``words`` uses."""
     where: dict[int, int] = {}
     for k, word in enumerate(item):
@@ -73,46 +74,74 @@ def lcs_places(item: tuple[int, ...], words: list[int]) -> int:
     return ~row & full
 
 
-def _passages(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _known_words(docs: DataFrame, id_col: str, text_col: str, vocabulary: Vocabulary) -> DataFrame:
+    """Per text: its number of words, and place and gap to the one before of each word in the vocabulary.
+
+    All later steps read this table, so each text is split and hashed once.
+    """
     short_batches(docs)
-    return docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).where("id is not null and text is not null")
+    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).where("id is not null and text is not null")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, gaps, words = [], [], []
+            for text in batch.column(1).to_pylist():
+                hashes = _hashes(text)
+                at, found = vocabulary.places(hashes)
+                sizes.append(len(hashes))
+                gaps.append(np.diff(at, prepend=0).astype(np.int32))
+                words.append(found.astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int32()), pa.array(gaps, pa.list_(pa.int32())),
+                 pa.array(words, pa.list_(pa.int32()))], ["id", "size", "gaps", "words"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return written(texts.mapInArrow(run, f"id {kind}, size int, gaps array<int>, words array<int>"))
 
 
-def _document_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """In how many texts each word of the vocabulary occurs."""
-    size = len(vocabulary.words)
+def _lists(column: pa.ListArray) -> list[np.ndarray]:
+    """The lists of a column without nulls, as views."""
+    ends = column.offsets.to_numpy()
+    values = column.values.to_numpy()
+    return [values[a:b] for a, b in zip(ends, ends[1:])]
 
+
+def _document_frequencies(texts: DataFrame, size: int) -> np.ndarray:
+    """In how many texts each word of the vocabulary occurs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts[np.unique(vocabulary.places(_hashes(text))[1])] += 1
+            for words in _lists(batch.column(0)):
+                counts[np.unique(words)] += 1
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["word", "n"])
 
     out = np.zeros(size, np.int64)
-    for word, n in texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n")).collect():
+    for word, n in texts.select("words").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n")).collect():
         out[word] = n
     return out
 
 
-def _block_sums(hashes: np.ndarray, vocabulary: Vocabulary, rows: np.ndarray) -> np.ndarray:
-    """Running sums of the words' ``rows`` at every block border of a text."""
-    at, found = vocabulary.places(hashes)
-    sums = np.zeros((-(-len(hashes) // BLOCK) + 1, rows.shape[1]), np.float32)
-    if len(at):
-        block = at // BLOCK
-        first = np.flatnonzero(np.diff(block, prepend=-1))
-        sums[block[first] + 1] = np.add.reduceat(rows[found], first, axis=0)
-    return np.cumsum(sums, axis=0)
+def telling_words(parts: list[np.ndarray], counts: np.ndarray, least_share: float) -> np.ndarray:
+    """Marks words of which every passage that holds ``least_share`` of a part has at least one.
+
+    Such a passage lacks at most the remaining share of the part's words, so it
+    can't lack one more than that.  The rarest ones are taken.
+    """
+    telling = np.zeros(len(counts), bool)
+    for words in parts:
+        lacking = len(words) - ceil(least_share * len(words))
+        telling[words[np.argsort(counts[words], kind="stable")[:lacking + 1]]] = True
+    return telling
 
 
-def _latent_basis(texts: DataFrame, vocabulary: Vocabulary, idf: np.ndarray, topics: int) -> np.ndarray:
-    """Orthonormal basis of the corpus's main directions in TF-IDF space, words by topics.
+def _latent_basis(texts: DataFrame, idf: np.ndarray, telling: np.ndarray, topics: int) -> np.ndarray:
+    """Orthonormal basis of the main directions in TF-IDF space, words by topics.
 
-    One step of randomised SVD: with A the TF-IDF matrix of all passages and R
-    random, A'AR spans A's leading right singular vectors.  Tasks add up their
-    own passages' share; only words by topics numbers leave each task.
+    One step of randomised SVD: with A the TF-IDF matrix of all passages that
+    have a telling word and R random, A'AR spans A's leading right singular
+    vectors.  Tasks add up their own passages' share; only words by topics
+    numbers leave each task.
     """
     random = np.random.default_rng(5).standard_normal((len(idf), topics)).astype(np.float32)
 
@@ -120,26 +149,26 @@ def _latent_basis(texts: DataFrame, vocabulary: Vocabulary, idf: np.ndarray, top
         total = np.zeros((len(idf), topics), np.float64)
         weighted = random * idf[:, None]
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                hashes = _hashes(text)
-                at, found = vocabulary.places(hashes)
-                if not len(at):
-                    continue
+            for gaps, found in zip(_lists(batch.column(0)), _lists(batch.column(1))):
                 # Passages of SPANS[-1] blocks side by side: each word adds its passage's projection.
-                passage = at // (BLOCK * SPANS[-1])
+                passage = np.cumsum(gaps) // (BLOCK * SPANS[-1])
+                mine = np.isin(passage, passage[telling[found]])
+                passage, found = passage[mine], found[mine]
+                if not len(found):
+                    continue
                 first = np.flatnonzero(np.diff(passage, prepend=-1))
                 projected = np.add.reduceat(weighted[found], first, axis=0)
-                projected /= np.sqrt(np.add.reduceat(idf[found] ** 2, first))[:, None] ** 2 + 1e-9
+                projected /= np.add.reduceat(idf[found] ** 2, first)[:, None] + 1e-9
                 order = np.argsort(found, kind="stable")
                 words = found[order]
                 starts = np.flatnonzero(np.diff(words, prepend=-1))
-                nth = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(at))))
+                nth = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(found))))
                 total[words[starts]] += np.add.reduceat(projected[nth[order]], starts, axis=0)
         total *= idf[:, None]
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(len(idf))), pa.array(list(total), pa.list_(pa.float64()))], ["word", "sums"])
 
-    parts = texts.select("text").mapInArrow(run, "word long, sums array<double>")
+    parts = texts.select("gaps", "words").mapInArrow(run, "word long, sums array<double>")
     sums = parts.groupBy("word").agg(*[F.sum(F.col("sums")[k]).alias(f"s{k}") for k in range(topics)])
     matrix = np.zeros((len(idf), topics))
     for row in sums.collect():
@@ -147,52 +176,65 @@ def _latent_basis(texts: DataFrame, vocabulary: Vocabulary, idf: np.ndarray, top
     return np.linalg.qr(matrix)[0].astype(np.float32)
 
 
-def _search(texts: DataFrame, parts: list[Part], vocabulary: Vocabulary, rows: np.ndarray,
-            least_cosine: float, least_share: float) -> DataFrame:
-    """(id, item_id, cosine, share) of each item part found in a text."""
-    def vector(words: tuple[int, ...]) -> np.ndarray:
-        return rows[vocabulary.places(np.array(words, np.uint64))[1]].sum(axis=0)
-
-    goals = np.array([vector(p.words) for p in parts])
+def _searcher(parts: list[Part], places: list[np.ndarray], telling: np.ndarray, rows: np.ndarray,
+              least_cosine: float, least_share: float) -> Callable[[int, np.ndarray, np.ndarray], dict]:
+    """The function that finds (share, cosine) per item in one text's known words."""
+    goals = np.array([rows[words].sum(axis=0) for words in places])
     goals /= np.linalg.norm(goals, axis=1, keepdims=True) + 1e-9
-    sizes = np.array([len(p.words) for p in parts])
     # An item is compared with passages of the shortest span that holds it wherever it starts.
-    fits = np.searchsorted(np.array(SPANS[:-1]) * BLOCK - BLOCK, sizes)
-
-    def of_text(text: str) -> dict[int, tuple[float, float]]:
-        hashes = _hashes(text)
-        sums = _block_sums(hashes, vocabulary, rows)
-        found: dict[int, tuple[float, float]] = {}
-        for k, span in enumerate(SPANS):
-            mine = np.flatnonzero(fits == k)
-            if not len(mine):
-                continue
-            starts = np.arange(max(1, len(sums) - span))
-            passages = sums[np.minimum(starts + span, len(sums) - 1)] - sums[starts]
+    fits = np.searchsorted(np.array(SPANS[:-1]) * BLOCK - BLOCK, [len(p.words) for p in parts])
+    spans = [(span, np.flatnonzero(fits == k)) for k, span in enumerate(SPANS) if (fits == k).any()]
+
+    def search(size: int, at: np.ndarray, found: np.ndarray) -> dict[int, tuple[float, float]]:
+        out: dict[int, tuple[float, float]] = {}
+        block = at // BLOCK
+        hints = np.unique(block[telling[found]])
+        if not len(hints):
+            return out
+        blocks = -(-size // BLOCK)
+        wide = SPANS[-1] + 1
+        near = np.zeros(blocks + 2 * wide, bool)
+        near[(hints[:, None] + np.arange(2 * wide)).ravel()] = True
+        mine = near[block + wide]
+        used = block[mine]
+        first = np.flatnonzero(np.diff(used, prepend=-1))
+        sums = np.zeros((blocks + 1, rows.shape[1]), np.float32)
+        sums[used[first] + 1] = np.add.reduceat(rows[found[mine]], first, axis=0)
+        sums = np.cumsum(sums, axis=0)
+        for span, members in spans:
+            # A passage is read with one more block on each side.
+            starts = np.unique((hints[:, None] + np.arange(-span, 2)).ravel())
+            starts = starts[(starts >= 0) & (starts < max(1, len(sums) - span))]
+            passages = sums[np.minimum(starts + span, blocks)] - sums[starts]
             passages /= np.linalg.norm(passages, axis=1, keepdims=True) + 1e-9
-            cosines = passages @ goals[mine].T
-            for start, n in np.argwhere(cosines >= least_cosine).tolist():
-                part = parts[mine[n]]
-                lo = max(0, (start - 1) * BLOCK)
-                used = lcs_places(part.words, hashes[lo:(start + span + 1) * BLOCK].tolist())
-                share = used.bit_count() / len(part.words)
-                answered = (used >> len(part.words) - len(part.answer)).bit_count()
+            cosines = passages @ goals[members].T
+            for k, n in np.argwhere(cosines >= least_cosine).tolist():
+                part, words = parts[members[n]], places[members[n]]
+                lo, hi = np.searchsorted(at, [(starts[k] - 1) * BLOCK, (starts[k] + span + 1) * BLOCK])
+                seen = lcs_places(words.tolist(), found[lo:hi].tolist())
+                share = seen.bit_count() / len(words)
+                answered = (seen >> len(words) - len(part.answer)).bit_count()
                 if share >= least_share and 2 * answered >= len(part.answer):
-                    best = found.get(part.item, (0.0, 0.0))
-                    found[part.item] = max(best, (share, float(cosines[start, n])))
-        return found
+                    out[part.item] = max(out.get(part.item, (0.0, 0.0)), (share, float(cosines[k, n])))
+        return out
+
+    return search
 
+
+def _search(texts: DataFrame, search: Callable[[int, np.ndarray, np.ndarray], dict]) -> DataFrame:
+    """(id, item_id, cosine, share) of each item part found in a text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [(k, item, cosine, share) for k, text in enumerate(batch.column(1).to_pylist())
-                   for item, (share, cosine) in of_text(text).items()]
+            texts = zip(batch.column(1).to_pylist(), _lists(batch.column(2)), _lists(batch.column(3)))
+            out = [(k, item, cosine, share) for k, (size, gaps, words) in enumerate(texts)
+                   for item, (share, cosine) in search(size, np.cumsum(gaps), words).items()]
             k, item, cosine, share = zip(*out) if out else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(k, pa.int64())), pa.array(item, pa.int64()),
                  pa.array(cosine, pa.float64()), pa.array(share, pa.float64())], ["id", "item_id", "cosine", "share"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.select("id", "text").mapInArrow(run, f"id {kind}, item_id long, cosine double, share double")
+    return texts.select("id", "size", "gaps", "words").mapInArrow(run, f"id {kind}, item_id long, cosine double, share double")
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -200,7 +242,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                topics: int = 128, block_items: int = 2000) -> DataFrame:
     """(id, item_id, cosine, share) for each benchmark item (item_id, text) that a document holds.
 
-    Documents are cut into overlapping passages.  A passage whose latent
+    Documents are cut into overlapping passages.  Those without any of an item's
+    rarer words can't hold it and are passed over.  A passage whose latent
     vector has a cosine of at least ``least_cosine`` with an item's is compared
     word by word: a longest common subsequence must cover ``least_share`` of
     the item's words, and half of its last sentence, the answer.  So small
@@ -212,10 +255,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     Word weights and the latent space cover all documents.  The benchmark is
     taken in blocks of ``block_items`` items, so each broadcast is bounded.
     """
-    texts = _passages(docs, id_col, text_col)
     found: list[DataFrame] = []
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null").toLocalIterator()
-    total = texts.count()
     rest = True
     while rest:
         parts: list[Part] = []
@@ -228,12 +269,16 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         if not parts:
             continue
         vocabulary = Vocabulary(np.unique(np.array([w for p in parts for w in p.words], np.uint64)))
-        counts = _document_frequencies(texts, vocabulary)
+        texts = _known_words(docs, id_col, text_col, vocabulary)
+        counts = _document_frequencies(texts, len(vocabulary.words))
+        places = [vocabulary.places(np.array(p.words, np.uint64))[1] for p in parts]
+        telling = telling_words(places, counts, least_share)
         # Cubed, so that words of every second text don't draw the latent space to themselves.
-        idf = (np.log((1 + total) / (1 + counts)) ** 3).astype(np.float32)
-        basis = _latent_basis(texts, vocabulary, idf, min(topics, len(idf)))
-        found.append(_search(texts, parts, vocabulary, basis * idf[:, None], least_cosine, least_share))
-    kind = texts.schema["id"].dataType.simpleString()
+        idf = (np.log((1 + texts.count()) / (1 + counts)) ** 3).astype(np.float32)
+        basis = _latent_basis(texts, idf, telling, min(topics, len(idf)))
+        search = _searcher(parts, places, telling, basis * idf[:, None], least_cosine, least_share)
+        found.append(_search(texts, search))
+    kind = docs.schema[id_col].dataType.simpleString()
     out = docs.sparkSession.createDataFrame([], f"id {kind}, item_id long, cosine double, share double")
     for one in found:
         out = out.union(one)
