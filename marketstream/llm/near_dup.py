@@ -19,6 +19,8 @@ BANDS, ROWS = 32, 5
 HASHES = BANDS * ROWS
 #: Signatures are compared so many hashes at a time.
 STEP = 32
+#: Members of a large bucket are compared so many at a time.
+TILE = 2048
 #: How often each bucket compares its members with another one before it compares the rest in pairs.
 STAR_ROUNDS = 1
 _random = np.random.default_rng(77)
@@ -43,7 +45,8 @@ def _sketch(text: str) -> tuple:
     low = signature(shingles)
     bands = mix((low.reshape(BANDS, ROWS) * _BAND_MUL).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
     one, two = mix(shingles).sum(dtype=np.uint64), mix(shingles ^ _MUL[0]).sum(dtype=np.uint64)
-    return (len(shingles), int(one.view(np.int64)), int(two.view(np.int64)), bands.view(np.int64), low.tobytes())
+    # One byte of each value is enough to compare: others are equal once in 256 times, which only lets a pair go on.
+    return (len(shingles), int(one.view(np.int64)), int(two.view(np.int64)), bands.view(np.int64), low.astype(np.uint8).tobytes())
 
 
 def least_matches(similarity: float, miss: float) -> list[int]:
@@ -79,19 +82,68 @@ def _attach(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
         .join(table.select(F.col("id").alias("b"), F.col(value).alias("right")), "b")
 
 
-def _linked(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int, miss: float) -> DataFrame:
-    """The candidate pairs whose whole shingle sets are similar enough."""
-    least = least_matches(percent / 100, miss)
+def promising(x: np.ndarray, others: np.ndarray, least: list[int]) -> np.ndarray:
+    """Rows of ``others`` whose similarity with ``x`` may still be high enough after each step."""
+    rows = np.arange(len(others))
+    matches = np.zeros(len(others), np.int64)
+    for k, fewest in enumerate(least):
+        step = slice(k * STEP, (k + 1) * STEP)
+        matches += np.count_nonzero(others[rows, step] == x[step], axis=1)
+        rows, matches = rows[matches >= fewest], matches[matches >= fewest]
+    return rows
+
+
+def _likely(pairs: DataFrame, sketches: DataFrame, least: list[int]) -> DataFrame:
+    """The pairs (a, b) whose signatures don't rule out a link."""
+    def keep(x: bytes, y: bytes) -> bool:
+        return len(promising(np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)[None], least)) > 0
+
+    return _filter_pairs(_attach(pairs, sketches, "low"), "left", "right", keep)
+
 
-    def promising(x: bytes, y: bytes) -> bool:
-        same = np.frombuffer(x, np.uint32) == np.frombuffer(y, np.uint32)
-        matches = 0
-        for k, fewest in enumerate(least):
-            matches += np.count_nonzero(same[k * STEP:(k + 1) * STEP])
-            if matches < fewest:
-                return False
-        return True
+def _likely_within(placed: DataFrame, sketches: DataFrame, least: list[int], percent: int) -> DataFrame:
+    """The pairs (a, b) of a bucket, in different places, whose signatures don't rule out a link.
 
+    Members of a bucket meet in tiles of bounded size, and only likely pairs leave
+    a tile, so many documents that are alike but not enough make few rows.
+    """
+    tiles = placed.groupBy("band").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
+    dealt = placed.join(tiles.hint("rebalance"), "band").join(sketches.select("id", "low"), "id") \
+        .withColumn("own", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))) \
+        .groupBy("band", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")) \
+        .agg(F.collect_list(F.struct("id", "n", F.xxhash64("place").alias("place"), "own", "low")).alias("members"))
+    short_batches(placed, 20)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                one, two = batch.column(0)[row].as_py(), batch.column(1)[row].as_py()
+                ids, *numbers, low = batch.column(2)[row].values.flatten()
+                n, place, own = (x.to_numpy() for x in numbers)
+                marks = np.frombuffer(b"".join(low.to_pylist()), np.uint8).reshape(-1, HASHES)
+                left, right = np.flatnonzero(own == one), np.flatnonzero(own == two)
+                a, b = [], []
+                for k, i in enumerate(left):
+                    others = right[k + 1:] if one == two else right
+                    fit = (place[others] != place[i]) \
+                        & (100 * np.minimum(n[others], n[i]) >= percent * np.maximum(n[others], n[i]))
+                    others = others[fit]
+                    if len(others):
+                        others = others[promising(marks[i], marks[others], least)]
+                        a.append(np.full(len(others), i))
+                        b.append(others)
+                if a:
+                    yield pa.RecordBatch.from_arrays(
+                        [ids.take(pa.array(np.concatenate(a))), ids.take(pa.array(np.concatenate(b)))], ["a", "b"])
+
+    kind = placed.schema["id"].dataType.simpleString()
+    return dealt.select("one", "two", "members").mapInArrow(run, f"a {kind}, b {kind}") \
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole shingle sets are similar enough."""
     def similar(x: bytes, y: bytes) -> bool:
         one, two = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
         if 100 * min(len(one), len(two)) < percent * max(len(one), len(two)):
@@ -99,8 +151,7 @@ def _linked(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int
         shared = len(np.intersect1d(one, two, assume_unique=True))
         return 100 * shared >= percent * (len(one) + len(two) - shared)
 
-    pairs = written(_filter_pairs(_attach(pairs, sketches, "low"), "left", "right", promising))
-    return written(_filter_pairs(_attach(pairs, sets, "shingles"), "left", "right", similar))
+    return written(_filter_pairs(_attach(written(pairs), sets, "shingles"), "left", "right", similar))
 
 
 def _still_apart(buckets: DataFrame, links: DataFrame) -> DataFrame:
@@ -131,6 +182,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     soon as the equal hashes make a link less likely than ``miss``; what
     remains is checked on the whole shingle sets.
     """
+    least = least_matches(percent / 100, miss)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sketches = written(annotate(texts, ["id"], "text", [
         StructField("n_shingles", LongType()), StructField("s1", LongType()), StructField("s2", LongType()),
@@ -152,19 +204,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                             lambda: lambda text: (shingle_set(text).tobytes(),)).dropDuplicates(["id"]))
 
     stars = buckets.where("id > hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    links = _linked(stars, one_each, sets, percent, miss)
+    links = _linked(_likely(stars, one_each, least), sets, percent)
     for turn in range(STAR_ROUNDS):
         placed = _still_apart(buckets, links)
         hubs = placed.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", "band", F.lit(turn)), "id", "place")).alias("hub"))
         stars = placed.join(hubs.select("band", "hub.id", "hub.place").toDF("band", "hub", "home").hint("rebalance"), "band") \
             .where("place <> home").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-        links = written(links.union(_linked(stars, one_each, sets, percent, miss)))
-    placed = _still_apart(buckets, links)
-    # Sets whose sizes differ more can't be similar enough.
-    others = placed.select("band", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("place").alias("place_a")).join(
-        placed.select("band", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("place").alias("place_b")), "band") \
-        .where("place_a < place_b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = links.union(_linked(others, one_each, sets, percent, miss)).union(copies)
+        links = written(links.union(_linked(_likely(stars, one_each, least), sets, percent)))
+    others = _likely_within(_still_apart(buckets, links), one_each, least, percent)
+    links = links.union(_linked(others, sets, percent)).union(copies)
 
     components = connected_components(links)
     return sketches.select("id", "n_shingles").join(components.withColumnRenamed("node", "id"), "id", "left").select(

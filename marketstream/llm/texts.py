@@ -15,9 +15,9 @@ from marketstream.session import run_dir
 BATCH_ROWS = 500
 
 
-def short_batches(df: DataFrame) -> None:
-    """Make the session send at most ``BATCH_ROWS`` rows to Python at a time."""
-    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+def short_batches(df: DataFrame, rows: int = BATCH_ROWS) -> None:
+    """Make the session send at most ``rows`` rows to Python at a time."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
 def annotate(df: DataFrame, keep: Sequence[str], text: str, fields: Sequence[StructField],
