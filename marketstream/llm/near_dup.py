@@ -19,8 +19,8 @@ BANDS, ROWS = 32, 5
 HASHES = BANDS * ROWS
 #: Signatures are compared so many hashes at a time.
 STEP = 32
-#: Members of a large bucket are compared so many at a time.
-TILE = 2048
+#: Members of a large bucket are compared in tiles of about so many shingles.
+TILE = 1 << 20
 #: How often each bucket compares its members with another one before it compares the rest in pairs.
 STAR_ROUNDS = 1
 _random = np.random.default_rng(77)
@@ -101,45 +101,75 @@ def _likely(pairs: DataFrame, sketches: DataFrame, least: list[int]) -> DataFram
     return _filter_pairs(_attach(pairs, sketches, "low"), "left", "right", keep)
 
 
-def _likely_within(placed: DataFrame, sketches: DataFrame, least: list[int], percent: int) -> DataFrame:
-    """The pairs (a, b) of a bucket, in different places, whose signatures don't rule out a link.
+def _short_sets(sets: DataFrame) -> DataFrame:
+    """The shingle sets with 32 bits of each hash: half the size, and no pair looks less alike."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            short = [np.frombuffer(x, np.uint64).astype(np.uint32).tobytes() for x in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(short, pa.binary())], ["id", "short"])
+
+    short_batches(sets)
+    return sets.mapInArrow(run, f"id {sets.schema['id'].dataType.simpleString()}, short binary")
 
-    Members of a bucket meet in tiles of bounded size, and only likely pairs leave
+
+def close_pairs(places: np.ndarray, marks: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,
+                least: list[int], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs of ``left`` and ``right`` in different places that look similar enough.
+
+    Signatures are compared first, then the sets.  If ``left`` and ``right`` are
+    the same, each pair is returned once.
+    """
+    sizes = np.array([len(x) for x in sets])
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    starts = np.cumsum(sizes) - sizes
+    same = np.array_equal(left, right)
+    inside = np.zeros(codes.max(initial=0) + 1, np.int32)
+    a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for k, i in enumerate(left):
+        others = right[k + 1:] if same else right
+        others = others[(places[others] != places[i]) & (
+            100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i]))]
+        if len(others):
+            others = others[promising(marks[i], marks[others], least)]
+        if len(others):
+            mine = codes[starts[i]:starts[i] + sizes[i]]
+            inside[mine] = 1
+            shared = np.array([np.count_nonzero(inside[codes[starts[j]:starts[j] + sizes[j]]]) for j in others])
+            inside[mine] = 0
+            others = others[100 * shared >= percent * (sizes[i] + sizes[others] - shared)]
+            a.append(np.full(len(others), i))
+            b.append(others)
+    return np.concatenate(a), np.concatenate(b)
+
+
+def _likely_within(placed: DataFrame, sketches: DataFrame, sets: DataFrame, least: list[int], percent: int) -> DataFrame:
+    """The pairs (a, b) of a bucket, in different places, that look similar enough.
+
+    Members of a bucket meet in tiles of bounded size, and only similar pairs leave
     a tile, so many documents that are alike but not enough make few rows.
     """
-    tiles = placed.groupBy("band").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    dealt = placed.join(tiles.hint("rebalance"), "band").join(sketches.select("id", "low"), "id") \
+    tiles = placed.groupBy("band").agg(F.ceil(F.sum("n") / TILE).cast("int").alias("tiles"))
+    marks = sketches.select("id", "low").join(placed.select("id").distinct(), "id", "left_semi").join(_short_sets(sets), "id")
+    dealt = placed.join(tiles.hint("rebalance"), "band").join(marks, "id") \
         .withColumn("own", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))) \
         .groupBy("band", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")) \
-        .agg(F.collect_list(F.struct("id", "n", F.xxhash64("place").alias("place"), "own", "low")).alias("members"))
-    short_batches(placed, 20)
+        .agg(F.collect_list(F.struct("id", F.xxhash64("place").alias("place"), "own", "low", "short")).alias("members"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                one, two = batch.column(0)[row].as_py(), batch.column(1)[row].as_py()
-                ids, *numbers, low = batch.column(2)[row].values.flatten()
-                n, place, own = (x.to_numpy() for x in numbers)
+            for one, two, members in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                ids, place, own, low, short = members.values.flatten()
+                own = own.to_numpy()
                 marks = np.frombuffer(b"".join(low.to_pylist()), np.uint8).reshape(-1, HASHES)
-                left, right = np.flatnonzero(own == one), np.flatnonzero(own == two)
-                a, b = [], []
-                for k, i in enumerate(left):
-                    others = right[k + 1:] if one == two else right
-                    fit = (place[others] != place[i]) \
-                        & (100 * np.minimum(n[others], n[i]) >= percent * np.maximum(n[others], n[i]))
-                    others = others[fit]
-                    if len(others):
-                        others = others[promising(marks[i], marks[others], least)]
-                        a.append(np.full(len(others), i))
-                        b.append(others)
-                if a:
-                    yield pa.RecordBatch.from_arrays(
-                        [ids.take(pa.array(np.concatenate(a))), ids.take(pa.array(np.concatenate(b)))], ["a", "b"])
+                a, b = close_pairs(place.to_numpy(), marks, [np.frombuffer(x, np.uint32) for x in short.to_pylist()],
+                                   np.flatnonzero(own == one), np.flatnonzero(own == two), least, percent)
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], ["a", "b"])
 
     kind = placed.schema["id"].dataType.simpleString()
-    return dealt.select("one", "two", "members").mapInArrow(run, f"a {kind}, b {kind}") \
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    short_batches(placed, 10)
+    found = written(dealt.select("one", "two", "members").mapInArrow(run, f"a {kind}, b {kind}"))
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -176,9 +206,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Documents with equal shingle sets share one representative.  Among those,
     candidates agree in a band of MinHash values.  Each bucket first compares
     all members with its smallest one, then those in other components with
-    another member, a few times over.  Only members that are still in different
-    components are compared with each other, so a large group of copies costs a
-    few comparisons per member.  Comparisons stop as
+    another member.  Only members that are still in different components are
+    compared with each other, inside tiles of bounded size, so a large group of
+    copies costs a few comparisons per member.  Comparisons stop as
     soon as the equal hashes make a link less likely than ``miss``; what
     remains is checked on the whole shingle sets.
     """
@@ -211,7 +241,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         stars = placed.join(hubs.select("band", "hub.id", "hub.place").toDF("band", "hub", "home").hint("rebalance"), "band") \
             .where("place <> home").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
         links = written(links.union(_linked(_likely(stars, one_each, least), sets, percent)))
-    others = _likely_within(_still_apart(buckets, links), one_each, least, percent)
+    others = _likely_within(_still_apart(buckets, links), one_each, sets, least, percent)
     links = links.union(_linked(others, sets, percent)).union(copies)
 
     components = connected_components(links)

@@ -173,3 +173,17 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for made in (line_dedup.dedup_lines(docs), near_dup.near_duplicates(docs), repeats.cut_repeats(docs)):
         assert made.count() == 0
+
+
+def test_close_pairs_equal_all_pairs():
+    random = np.random.default_rng(3)
+    base = random.integers(0, 1 << 32, 200, dtype=np.uint32)
+    sets = [np.unique(np.r_[base[random.random(200) < 0.9], random.integers(0, 1 << 32, k, dtype=np.uint32)]) for k in range(40)]
+    marks = np.array([near_dup.signature(x.astype(np.uint64)).astype(np.uint8) for x in sets])
+    places, everyone = np.arange(40) // 2, np.arange(40)
+    want = {(i, j) for i in everyone for j in everyone[i + 1:] if places[i] != places[j]
+            and 100 * len(np.intersect1d(sets[i], sets[j])) >= 75 * len(np.union1d(sets[i], sets[j]))}
+    least = near_dup.least_matches(0.75, 1e-6)
+    assert want and set(zip(*near_dup.close_pairs(places, marks, sets, everyone, everyone, least, 75))) == want
+    halves = near_dup.close_pairs(places, marks, sets, everyone[::2], everyone[1::2], least, 75)
+    assert {tuple(sorted(p)) for p in zip(*halves)} == {(i, j) for i, j in want if (i - j) % 2}
