@@ -17,6 +17,8 @@ from marketstream.llm.words import word_hashes
 #: Passages start every BLOCK words and have these numbers of blocks.
 BLOCK, SPANS = 8, (3, 5, 8)
 LONGEST_PART = BLOCK * SPANS[-1] - BLOCK
+#: A passage is searched if it has so many of the words by which items can be told.
+HINTS = 4
 _SENTENCE = re.compile(r"(?<=[.?!])\s+|\n+")
 
 
@@ -122,16 +124,16 @@ def _document_frequencies(texts: DataFrame, size: int) -> np.ndarray:
     return out
 
 
-def telling_words(parts: list[np.ndarray], counts: np.ndarray, least_share: float) -> np.ndarray:
-    """Marks words of which every passage that holds ``least_share`` of a part has at least one.
+def telling_words(parts: list[np.ndarray], counts: np.ndarray, least_share: float, hints: int = 1) -> np.ndarray:
+    """Marks words of which every passage that holds ``least_share`` of a part has at least ``hints``.
 
-    Such a passage lacks at most the remaining share of the part's words, so it
-    can't lack one more than that.  The rarest ones are taken.
+    Such a passage lacks at most the remaining share of the part's words, so of
+    any ``hints`` words more than that, it has ``hints``.  The rarest ones are taken.
     """
     telling = np.zeros(len(counts), bool)
     for words in parts:
         lacking = len(words) - ceil(least_share * len(words))
-        telling[words[np.argsort(counts[words], kind="stable")[:lacking + 1]]] = True
+        telling[words[np.argsort(counts[words], kind="stable")[:lacking + hints]]] = True
     return telling
 
 
@@ -176,36 +178,33 @@ def _latent_basis(texts: DataFrame, idf: np.ndarray, telling: np.ndarray, topics
     return np.linalg.qr(matrix)[0].astype(np.float32)
 
 
-def _searcher(parts: list[Part], places: list[np.ndarray], telling: np.ndarray, rows: np.ndarray,
+def _searcher(parts: list[Part], places: list[np.ndarray], counts: np.ndarray, rows: np.ndarray,
               least_cosine: float, least_share: float) -> Callable[[int, np.ndarray, np.ndarray], dict]:
     """The function that finds (share, cosine) per item in one text's known words."""
     goals = np.array([rows[words].sum(axis=0) for words in places])
     goals /= np.linalg.norm(goals, axis=1, keepdims=True) + 1e-9
+    hints = min(HINTS, *(ceil(least_share * len(words)) for words in places))
+    telling = telling_words(places, counts, least_share, hints)
     # An item is compared with passages of the shortest span that holds it wherever it starts.
     fits = np.searchsorted(np.array(SPANS[:-1]) * BLOCK - BLOCK, [len(p.words) for p in parts])
     spans = [(span, np.flatnonzero(fits == k)) for k, span in enumerate(SPANS) if (fits == k).any()]
 
     def search(size: int, at: np.ndarray, found: np.ndarray) -> dict[int, tuple[float, float]]:
         out: dict[int, tuple[float, float]] = {}
-        block = at // BLOCK
-        hints = np.unique(block[telling[found]])
-        if not len(hints):
+        hinted = at[telling[found]] // BLOCK
+        if len(hinted) < hints:
             return out
         blocks = -(-size // BLOCK)
-        wide = SPANS[-1] + 1
-        near = np.zeros(blocks + 2 * wide, bool)
-        near[(hints[:, None] + np.arange(2 * wide)).ravel()] = True
-        mine = near[block + wide]
-        used = block[mine]
-        first = np.flatnonzero(np.diff(used, prepend=-1))
-        sums = np.zeros((blocks + 1, rows.shape[1]), np.float32)
-        sums[used[first] + 1] = np.add.reduceat(rows[found[mine]], first, axis=0)
-        sums = np.cumsum(sums, axis=0)
+        # A passage is read with one more block on each side.
+        before = np.concatenate([[0, 0], np.cumsum(np.bincount(hinted, minlength=blocks))])
         for span, members in spans:
-            # A passage is read with one more block on each side.
-            starts = np.unique((hints[:, None] + np.arange(-span, 2)).ravel())
-            starts = starts[(starts >= 0) & (starts < max(1, len(sums) - span))]
-            passages = sums[np.minimum(starts + span, blocks)] - sums[starts]
+            starts = np.arange(max(1, blocks - span + 1))
+            ends = np.minimum(starts + span, blocks)
+            starts = starts[before[np.minimum(ends + 2, blocks + 1)] - before[starts] >= hints]
+            if not len(starts):
+                continue
+            first, last = np.searchsorted(at, [starts * BLOCK, (starts + span) * BLOCK])
+            passages = np.array([rows[found[a:b]].sum(axis=0) for a, b in zip(first, last)])
             passages /= np.linalg.norm(passages, axis=1, keepdims=True) + 1e-9
             cosines = passages @ goals[members].T
             for k, n in np.argwhere(cosines >= least_cosine).tolist():
@@ -276,7 +275,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         # Cubed, so that words of every second text don't draw the latent space to themselves.
         idf = (np.log((1 + texts.count()) / (1 + counts)) ** 3).astype(np.float32)
         basis = _latent_basis(texts, idf, telling, min(topics, len(idf)))
-        search = _searcher(parts, places, telling, basis * idf[:, None], least_cosine, least_share)
+        search = _searcher(parts, places, counts, basis * idf[:, None], least_cosine, least_share)
         found.append(_search(texts, search))
     kind = docs.schema[id_col].dataType.simpleString()
     out = docs.sparkSession.createDataFrame([], f"id {kind}, item_id long, cosine double, share double")
