@@ -154,18 +154,23 @@ def _latent_basis(texts: DataFrame, idf: np.ndarray, telling: np.ndarray, topics
             for gaps, found in zip(_lists(batch.column(0)), _lists(batch.column(1))):
                 # Passages of SPANS[-1] blocks side by side: each word adds its passage's projection.
                 passage = np.cumsum(gaps) // (BLOCK * SPANS[-1])
-                mine = np.isin(passage, passage[telling[found]])
-                passage, found = passage[mine], found[mine]
-                if not len(found):
+                told = passage[telling[found]]
+                if not len(told):
                     continue
-                first = np.flatnonzero(np.diff(passage, prepend=-1))
-                projected = np.add.reduceat(weighted[found], first, axis=0)
-                projected /= np.add.reduceat(idf[found] ** 2, first)[:, None] + 1e-9
-                order = np.argsort(found, kind="stable")
-                words = found[order]
-                starts = np.flatnonzero(np.diff(words, prepend=-1))
-                nth = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(found))))
-                total[words[starts]] += np.add.reduceat(projected[nth[order]], starts, axis=0)
+                mine = np.zeros(passage[-1] + 1, bool)
+                mine[told] = True
+                mine = mine[passage]
+                passage, found = passage[mine], found[mine]
+                passage = np.cumsum(np.diff(passage, prepend=passage[0]) > 0)
+                cuts = np.searchsorted(passage, np.arange(0, passage[-1] + 1, 256))
+                for start, end in zip(cuts, [*cuts[1:], len(found)]):
+                    words, row = np.unique(found[start:end], return_inverse=True)
+                    column = passage[start:end] - passage[start]
+                    size = len(words), column[-1] + 1
+                    times = np.bincount(row * size[1] + column, minlength=size[0] * size[1]).reshape(size).astype(np.float32)
+                    projected = times.T @ weighted[words]
+                    projected /= (times.T @ idf[words] ** 2)[:, None] + 1e-9
+                    total[words] += times @ projected
         total *= idf[:, None]
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(len(idf))), pa.array(list(total), pa.list_(pa.float64()))], ["word", "sums"])

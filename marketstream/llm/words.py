@@ -13,6 +13,7 @@ import numpy as np
 
 _PLACES = 1 << 16
 _WEIGHT = np.random.default_rng(20_011).integers(0, 1 << 63, _PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BYTES = np.arange(1, 257, dtype=np.uint64)
 _SLICE = 1 << 22
 
 _SPACES = np.zeros(256, bool)
@@ -55,13 +56,16 @@ def _hash_slice(codes: np.ndarray, inside: np.ndarray, prefix: int | None) -> np
     flags = inside[codes]
     if not flags.any():
         return np.empty(0, np.uint64)
-    edges = np.flatnonzero(np.diff(flags.view(np.int8), prepend=0, append=0))
-    lengths = edges[1::2] - edges[::2]
-    letters = codes[flags]
-    first = np.cumsum(lengths) - lengths
-    place = np.arange(len(letters)) - np.repeat(first, lengths)
-    terms = _WEIGHT[place & (_PLACES - 1)] * (letters + np.uint64(1))
-    if len(letters) > _PLACES:
+    # Each word is read up to the next one; what lies between them weighs nothing.
+    weights = inside * _BYTES
+    start = flags.argmax()
+    codes, flags = codes[start:], flags[start:]
+    first = np.append(0, np.flatnonzero(flags[1:] != flags[:-1])[1::2] + 1)
+    lengths = np.diff(first, append=len(codes))
+    place = np.arange(len(codes), dtype=np.int32) - np.repeat(first.astype(np.int32), lengths)
+    terms = _WEIGHT.take(place, mode="wrap")
+    terms *= weights[codes]
+    if len(codes) > _PLACES:
         terms *= ((place >> 16) * 2 + 1).astype(np.uint64)
     if prefix:
         terms[place >= prefix] = 0
