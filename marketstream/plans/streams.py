@@ -149,7 +149,7 @@ def company_names_table(spark: SparkSession, base: str) -> DataFrame:
     """Write the symbol-to-company lookup, clustered and sorted by symbol."""
     table = f"{run_dir(spark, 'company_names_table')}/companies"
     names = trade_ops.company_names(read_table(spark, base, "listed_companies"))
-    names.repartition(1).sortWithinPartitions("symbol").write.parquet(table)
+    names.sort("symbol").write.parquet(table)
     return spark.read.parquet(table)
 
 

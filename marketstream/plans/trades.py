@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketstream.operators import (activity, beer, enrichment, ranking, rolling, sessions,
-                                    trades as ops)
+                                    slippage, trades as ops)
 from marketstream.sources.tables import read_table
 
 # Sector whose trades the standard ticker summary counts as bought.  The
@@ -77,6 +77,10 @@ def latest_quotes(spark, base, topic: str = ops.TICKER_TABLE_TOPIC):
     return ops.latest_quotes(_t(spark, base, "quote_feed"), topic)
 
 
+def quote_trade_slippage(spark, base, topic: str = ops.TICKER_TABLE_TOPIC):
+    return slippage.quote_trade_slippage(_t(spark, base), _t(spark, base, "quote_feed"), topic)
+
+
 def ticker_quotes(spark, base):
     return ops.ticker_quotes(_t(spark, base, "listed_companies"))
 

@@ -231,6 +231,18 @@ SELECT customerId, min(transactionTimestamp) AS sessionStart,
 FROM f GROUP BY customerId, session
 """
 
+QUOTE_TRADE_SLIPPAGE_SQL = """
+WITH quotes AS (
+  SELECT symbol, quoteTime, max(seq) AS quoteSeq, arg_max(price, seq) AS quotePrice
+  FROM quote_feed
+  WHERE topic = 'stock-ticker-table' AND price IS NOT NULL AND symbol IS NOT NULL AND quoteTime IS NOT NULL
+  GROUP BY symbol, quoteTime)
+SELECT t.seq, t.symbol, t.transactionTimestamp, t.sharePrice,
+       q.quoteSeq, q.quoteTime, q.quotePrice, t.sharePrice - q.quotePrice AS gap
+FROM stock_trades t
+ASOF LEFT JOIN quotes q ON t.symbol = q.symbol AND t.transactionTimestamp >= q.quoteTime
+"""
+
 REFERENCE_SQL = {
     "share_volumes": SHARE_VOLUMES_SQL,
     "share_volume_totals": SHARE_VOLUME_TOTALS_SQL,
@@ -246,6 +258,7 @@ REFERENCE_SQL = {
     "trade_summary_counts": TRADE_SUMMARY_COUNTS_SQL,
     "symbol_trade_counts": SYMBOL_TRADE_COUNTS_SQL,
     "latest_quotes": LATEST_QUOTES_SQL,
+    "quote_trade_slippage": QUOTE_TRADE_SLIPPAGE_SQL,
     "company_names_table": COMPANY_NAMES_SQL,
     "member_names_table": MEMBER_NAMES_SQL,
     "rolling_averages": ROLLING_AVERAGES_SQL,

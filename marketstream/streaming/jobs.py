@@ -200,6 +200,7 @@ def rewards_balance_table(envelopes: DataFrame, table: str, checkpoint: str,
 
 def share_volume_rankings(trades: DataFrame, totals_table: str, ranking_table: str,
                           checkpoint: str, n: int = 5,
+                          compact_every: int | None = 100,
                           available_now: bool = False) -> StreamingQuery:
     """Running share totals per symbol in checkpointed aggregation state.
 
@@ -213,8 +214,9 @@ def share_volume_rankings(trades: DataFrame, totals_table: str, ranking_table: s
         if _skip(batch):
             return
         spark = batch.sparkSession
-        sinks.merge_batch(totals_table, batch, batch_id)
-        table = sinks.read_keyed(spark, totals_table, sinks.latest_by_batch(["symbol"]), batch_id)
+        newest = sinks.latest_by_batch(["symbol"])
+        _merge_and_compact(totals_table, batch, batch_id, newest, compact_every)
+        table = sinks.read_keyed(spark, totals_table, newest, batch_id)
         ranked = ranking.top_share_volumes(table, n)
         ranked.write.mode("overwrite").parquet(f"{ranking_table}/v={batch_id}")
     return _start(totals.writeStream.outputMode("update").foreachBatch(publish), checkpoint,
@@ -238,6 +240,7 @@ def symbol_trade_summaries(trades: DataFrame, table: str, checkpoint: str, buy_s
 
 def latest_quotes(quotes: DataFrame, table: str, checkpoint: str,
                   topic: str = trade_ops.TICKER_TABLE_TOPIC,
+                  compact_every: int | None = 100,
                   available_now: bool = False) -> StreamingQuery:
     """Current quote per symbol, upserted into a keyed table by symbol."""
     latest = trade_ops.latest_quotes(quotes, topic)
@@ -245,7 +248,7 @@ def latest_quotes(quotes: DataFrame, table: str, checkpoint: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         if _skip(batch):
             return
-        sinks.merge_batch(table, batch, batch_id)
+        _merge_and_compact(table, batch, batch_id, sinks.latest_by_batch(["symbol"]), compact_every)
     return _start(latest.writeStream.outputMode("update").foreachBatch(merge), checkpoint,
                   available_now)
 

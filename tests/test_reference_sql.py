@@ -49,6 +49,7 @@ JOBS = {
     "trade_summary_counts": trades.trade_summary_counts,
     "symbol_trade_counts": trades.symbol_trade_counts,
     "latest_quotes": streams.latest_quotes_table,
+    "quote_trade_slippage": trades.quote_trade_slippage,
     "company_names_table": streams.company_names_table,
     "member_names_table": streams.member_names_table,
     "rolling_averages": trades.rolling_averages,

@@ -2,7 +2,8 @@ import datetime as dt
 
 import pytest
 
-from marketstream.operators import ranking, rolling, sessions, trades as ops
+from marketstream.operators import ranking, rolling, sessions, slippage, trades as ops
+from marketstream.schemas import QUOTE_SCHEMA
 from tests.builders import at, trades
 
 
@@ -83,3 +84,20 @@ def test_sessions_split_at_gap(spark):
     got = sessions.session_trade_totals(trades(spark, rows), 30 * 60, bucket_seconds=600)
     starts = sorted((r["sessionStart"], r["totalShares"]) for r in got.collect())
     assert [s for _, s in starts] == [2, 1, 1]
+
+
+def test_slippage_takes_the_latest_quote_at_the_time_of_the_trade(spark):
+    made = trades(spark, [
+        (1, "S", "x", "y", 1, 10.0, "c", at(9, 59), True),    # before any quote
+        (2, "S", "x", "y", 1, 10.0, "c", at(10, 0), True),    # at the time of two quotes
+        (3, "S", "x", "y", 1, None, "c", at(15, 30), True),   # hours later
+        (3, "S", "x", "y", 1, float("nan"), "c", at(15, 30), True),
+        (4, None, "x", "y", 1, 10.0, "c", at(11, 0), True),
+        (5, "S", "x", "y", 1, 10.0, "c", None, True)])
+    quotes = spark.createDataFrame([
+        (1, "t", "S", 7.0, at(10, 0)), (2, "t", "S", 8.0, at(10, 0)), (3, "t", "S", None, at(10, 5)),
+        (4, "u", "S", 1.0, at(9, 0)), (5, "t", "S", 9.0, at(16, 0)), (6, "t", None, 9.0, at(9, 0))], QUOTE_SCHEMA)
+    for seconds in (60, 3600, 10**6):
+        got = slippage.quote_trade_slippage(made, quotes, "t", seconds).select("seq", "quoteSeq", "gap").collect()
+        assert sorted(map(str, map(tuple, got))) == [
+            "(1, None, None)", "(2, 2, 2.0)", "(3, 2, None)", "(3, 2, nan)", "(4, None, None)", "(5, None, None)"]
