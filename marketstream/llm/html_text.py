@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, lru_cache
+from math import log1p
 from zlib import crc32
 
 import numpy as np
@@ -16,15 +17,21 @@ PATH_SLOTS, WORD_SLOTS, MEASURES, HIDDEN = 256, 32, 5, 24
 INPUTS = PATH_SLOTS + WORD_SLOTS + MEASURES
 
 
+@lru_cache(1 << 12)
+def _path_slots(path: tuple[str, ...]) -> list[int]:
+    return [crc32(name.encode()) % PATH_SLOTS for name in path]
+
+
 def block_vectors(blocks: list[Block]) -> np.ndarray:
     """One row per block: hashed tag path, hashed words, and a few measures of its text."""
     out = np.zeros((len(blocks), INPUTS), np.float32)
     for row, block in zip(out, blocks):
-        row[[crc32(name.encode()) % PATH_SLOTS for name in block.path]] = 1
-        words = block.text.lower().split()
-        np.add.at(row, [PATH_SLOTS + crc32(w.encode("utf-8", "replace")) % WORD_SLOTS for w in words], 1 / len(words))
-        ends = sum(block.text.count(c) for c in ".,!?")
-        row[-MEASURES:] = (np.log1p(len(words)) / 5, min(1, block.linked / len(block.text)), min(1, 5 * ends / len(words)),
+        row[_path_slots(block.path)] = 1
+        words = block.text.lower().encode("utf-8", "replace").split(b" ")
+        slots = np.fromiter(map(crc32, words), np.int64, len(words)) % WORD_SLOTS
+        row[PATH_SLOTS:PATH_SLOTS + WORD_SLOTS] = np.bincount(slots, minlength=WORD_SLOTS) / len(words)
+        ends = sum(map(block.text.count, ".,!?"))
+        row[-MEASURES:] = (log1p(len(words)) / 5, min(1, block.linked / len(block.text)), min(1, 5 * ends / len(words)),
                            block.text[-1] in ".!?", 1)
     return out
 
