@@ -21,9 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that an earlier document has."""
-    texts = line_dedup.dedup_lines(docs).select("doc_id", "text")
-    others = [c for c in docs.columns if c not in ("text", "n_chars")]
-    return docs.select(*others).join(texts, "doc_id") \
+    return line_dedup.dedup_lines(docs, keep=docs.columns) \
         .withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
@@ -33,9 +31,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = decontaminate.find_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti")
+    """Documents that hold no benchmark item.
+
+    They are told apart by their texts, as ids may be missing or repeated.
+    """
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    leaks = decontaminate.find_items(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "text_key")
+    return keyed.join(leaks.select("text_key"), "text_key", "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

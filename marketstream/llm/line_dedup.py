@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -14,9 +16,11 @@ def line_key(line: Column) -> Column:
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                min_key_chars: int = 10, max_documents: int = 1) -> DataFrame:
+                min_key_chars: int = 10, max_documents: int = 1, keep: Sequence[str] = ()) -> DataFrame:
     """(id, text, n_lines, n_dropped) of every row of ``docs``, without shared lines.
 
+    The columns ``keep`` follow unchanged; one named like a new one gives way to it.
+
     Lines are split at newlines and compared by ``line_key``.  A key of at least
     ``min_key_chars`` characters found in more than ``max_documents`` documents
     loses all its lines, except those in the document with the smallest id.
@@ -27,7 +31,9 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Only hashes of lines (128 bits) are shuffled; documents per key are counted
     with map-side combining, so a line in every document costs one row per task.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")) \
+    keep = [c for c in keep if c not in (id_col, text_col, "n_lines", "n_dropped")]
+    others = [F.col(c).alias(f"_kept_{k}") for k, c in enumerate(keep)]
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *others) \
         .withColumn("row", F.xxhash64("text"))
     lines = rows.where("id is not null") \
         .select("id", "row", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line")) \
@@ -48,4 +54,5 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .otherwise(F.array_join(F.transform(places, lambda k: F.get("lines", k)), "\n"))
     return kept.select(F.col("id").alias(id_col), text.alias(text_col),
                        F.size("lines").cast("long").alias("n_lines"),
-                       F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))
+                       F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+                       *[F.col(f"_kept_{k}").alias(c) for k, c in enumerate(keep)])
