@@ -9,11 +9,18 @@ from html.parser import HTMLParser
 import numpy as np
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+#: Parts of formulas, which run on inside a line of text.
+FORMULA = {"annotation", "annotation-xml", "maction", "math", "menclose", "merror", "mfenced", "mfrac", "mi", "mmultiscripts",
+           "mn", "mo", "mover", "mpadded", "mphantom", "mprescripts", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle",
+           "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder", "munderover", "none", "semantics"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
-          "tt", "u", "var", "wbr"}
+          "tt", "u", "var", "wbr"} | FORMULA
 #: Elements whose text is never shown as text of the page.
-HIDDEN = {"head", "script", "style", "noscript", "template", "svg", "math", "iframe", "object", "select", "textarea", "title"}
+HIDDEN = {"head", "script", "style", "noscript", "template", "svg", "iframe", "object", "select", "textarea", "title",
+          "annotation", "annotation-xml", "mphantom"}
+#: Start tags that may stand in a head; any other begins the body.
+_IN_HEAD = {"base", "basefont", "bgsound", "head", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 #: A start tag of the key ends an open element of these kinds.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
@@ -36,6 +43,7 @@ class _Reader(HTMLParser):
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = self.hidden = self.links = 0
+        self.displayed = False
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -50,7 +58,21 @@ class _Reader(HTMLParser):
             self.links -= tag == "a"
         del self.open[k:]
 
+    def end_head(self) -> None:
+        """Begin the body: its tag, and the end tag of the head before it, may be left out."""
+        while self.open and self.open[-1][0] == "head":
+            self.pop_to(len(self.open) - 1)
+
+    def in_annotation(self, tag: str) -> bool:
+        """Whether a tag belongs to the hidden second form of a formula, which has elements of its own."""
+        return bool(self.hidden and self.open and self.open[-1][0] == "annotation-xml"
+                    and tag not in ("annotation-xml", "semantics", "math"))
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.in_annotation(tag):
+            return
+        if self.hidden and tag not in _IN_HEAD:
+            self.end_head()
         if tag not in INLINE:
             self.end_block()
             closes = _CLOSES.get(tag, set()) | {"p"}
@@ -60,7 +82,9 @@ class _Reader(HTMLParser):
                     break
                 if self.open[k][0] in _HOLDERS:
                     break
-        if tag == "br":
+        if tag == "math":
+            self.displayed = ("display", "block") in attrs
+        if tag in ("br", "mtd") or tag == "math" and self.displayed:
             self.parts.append(" ")
         if tag in VOID:
             return
@@ -75,6 +99,10 @@ class _Reader(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
+        if self.in_annotation(tag):
+            return
+        if tag == "math" and self.displayed:
+            self.parts.append(" ")
         if tag not in INLINE:
             self.end_block()
         for k in range(len(self.open) - 1, -1, -1):
@@ -85,6 +113,8 @@ class _Reader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and not data.isspace():
+            self.end_head()
         if not self.hidden:
             self.parts.append(data)
             self.linked += len(data.strip()) if self.links else 0

@@ -8,8 +8,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from marketstream.llm import (byte_bpe, components, decontaminate, html_text, line_dedup, near_dup, repeats, revisits,
-                              token_counts, toxicity, vector_dedup)
+from marketstream.llm import (byte_bpe, components, decontaminate, html_blocks, html_text, line_dedup, near_dup, repeats,
+                              revisits, token_counts, toxicity, vector_dedup)
 
 SPACES = " \t\n\x0b\f\r"
 SCHEMA = "doc_id long, text string, id string, n_dropped string"
@@ -169,6 +169,21 @@ def test_main_text_leaves_the_rest_of_the_page_out(spark):
     assert found == {1: "Café news\nFirst words of it.\nMore words & more of them here.", 2: "", 3: "", 4: ""}
 
 
+def test_main_text_of_a_page_without_head_end_and_body_tag(spark):
+    article = "<article><h1>News of the day</h1><p>First words of it, and more of them.</article><footer>&copy; site</footer>"
+    heads = ["<head><title>T</title>", "<html><head><meta charset=utf-8><noscript><p>Turn scripts on</p></noscript><style>p {}</style>"]
+    table = spark.createDataFrame([(k, head + article) for k, head in enumerate(heads)], "page_id long, html string")
+    found = {r.page_id: r.text for r in html_text.extract_texts(table, ["page_id"]).collect()}
+    assert found == dict.fromkeys(range(2), "News of the day\nFirst words of it, and more of them.")
+
+
+def test_formulas_stay_in_their_line():
+    formula = ("<math{}><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow>"
+               "<annotation>E=mc^2</annotation><annotation-xml><apply><eq/><ci>E</ci></apply></annotation-xml></semantics></math>")
+    page = f"<body><p>The energy {formula.format('')}, or{formula.format(' display=block')}at rest.</p>"
+    assert [b.text for b in html_blocks.read_blocks(page)] == ["The energy E=mc2, or E=mc2 at rest."]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for made in (line_dedup.dedup_lines(docs), near_dup.near_duplicates(docs), repeats.cut_repeats(docs)):
