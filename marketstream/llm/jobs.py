@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField
 
-from marketstream.llm import byte_bpe, decontaminate, html_text, line_dedup, near_dup, repeats, token_counts, toxicity, vector_dedup
+from marketstream.llm import (byte_bpe, decontaminate, html_text, lexical_search, line_dedup, near_dup, repeats, secret_scan, token_counts,
+                              toxicity, vector_dedup, word_runs)
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -84,3 +85,35 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """Per web page: its main text and the text's length."""
     return html_text.extract_texts(_table(spark, base, "pages"), ["page_id", "url"]) \
         .withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def benchmark_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Each benchmark item's 50 best documents by the terms they share."""
+    return lexical_search.rank_documents(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: assigned secrets, access keys and long hexadecimal numbers, and where all secrets lie."""
+    found = secret_scan.find_secrets(_table(spark, base, "documents"))
+    known = [kind for kind, *_ in secret_scan.FORMS]
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in known]
+    return found.select("doc_id", *counts, F.sha2(listed(of(*known)), 256).alias("base_sha256"),
+                        listed("secrets").alias("spans"))
+
+
+def word_run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its runs of repeated words, the longest of them, and digests of all runs and of the text without repeats."""
+    # The longest run; of equally long ones the first, then the one with the shorter period.
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    rows = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return word_runs.collapse_runs(docs).withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.col2")).alias("start"), F.col("best.length").alias("length"),
+        (-F.col("best.col3")).alias("period"), F.floor(1000 * F.col("best.length") / -F.col("best.col3")).alias("exponent_milli"),
+        F.sha2(rows, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
