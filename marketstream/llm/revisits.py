@@ -51,9 +51,10 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = 86_400) -> DataFr
     """
     rows = captures.select("capture_id", "url", "captured_at", "kind", "headers", "body") \
         .where("capture_id is not null").dropDuplicates(["capture_id"]).withColumn("headers", _lower_names(F.col("headers")))
-    validators = F.struct(F.regexp_replace(F.col("headers")["etag"], "^W/", "").alias("etag"),
-                          F.col("headers")["last-modified"].alias("modified"))
-    events = rows.select("capture_id", canonical_url(F.col("url")).alias("page"), "captured_at",
+    # Addresses and validators are only compared, so short digests stand for them in the join by time.
+    tag, modified = F.regexp_replace(F.col("headers")["etag"], "^W/", ""), F.col("headers")["last-modified"]
+    validators = F.struct(F.when(tag.isNotNull(), F.xxhash64(tag)).alias("etag"), F.when(modified.isNotNull(), F.xxhash64(modified)).alias("modified"))
+    events = rows.select("capture_id", F.unhex(F.md5(canonical_url(F.col("url")))).alias("page"), "captured_at",
                          (F.col("kind") == "revisit").alias("revisit"), validators.alias("validators")) \
         .where("page is not null and captured_at is not null and revisit is not null") \
         .withColumn("slice", F.floor(F.unix_micros("captured_at") / (slice_seconds * 1_000_000)))
@@ -74,11 +75,12 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = 86_400) -> DataFr
     found = found.select("capture_id", outcome.alias("outcome"), F.col("source.capture_id").alias("response_id"))
 
     full = rows.where("kind = 'response'").select(
-        F.col("capture_id").alias("response_id"), F.col("headers").alias("stored"), "body")
+        F.col("capture_id").alias("source"), F.col("headers").alias("stored"), "body")
     renewed = F.map_filter("headers", lambda k, _: k.isin(*RENEWED))
     kept = F.map_filter("stored", lambda k, _: ~F.map_contains_key(renewed, k))
     done = F.col("outcome") == "resolved"
+    # A revisit that gets no body looks for its own id among the responses, so these revisits don't share a key.
     return rows.where("kind = 'revisit'").select("capture_id", "headers").join(found, "capture_id", "left") \
-        .join(full, "response_id", "left").select(
+        .withColumn("source", F.when(done, F.col("response_id")).otherwise(F.col("capture_id"))).join(full, "source", "left").select(
             "capture_id", F.coalesce("outcome", F.lit("orphan")).alias("outcome"), "response_id",
             F.when(done, F.map_concat(kept, renewed)).alias("headers"), F.when(done, F.col("body")).alias("body"))
