@@ -26,6 +26,7 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
            "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
 _HOLDERS = {"ul", "ol", "dl", "table", "article", "section", "main", "aside", "nav", "div", "body", "html", "form", "footer", "header"}
 _NAMES = re.compile(r"[a-z]+")
+_COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>)", re.S)
 
 
 @dataclass
@@ -68,6 +69,17 @@ class _Reader(HTMLParser):
         return bool(self.hidden and self.open and self.open[-1][0] == "annotation-xml"
                     and tag not in ("annotation-xml", "semantics", "math"))
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """The end of a comment; one without an end hides the rest of the page."""
+        comment = _COMMENT.match(self.rawdata, i)
+        return comment.end() if comment else len(self.rawdata)
+
+    def parse_bogus_comment(self, i: int, report: bool = True) -> int:
+        """The end of a declaration or end tag of no known kind, which counts as a comment."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
+    parse_marked_section = parse_bogus_comment
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self.in_annotation(tag):
             return

@@ -128,6 +128,16 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert (found[2].body, found[2].headers) == ("one", {"etag": 'W/"1"', "type": "t", "date": "d2"})
 
 
+def test_revisits_with_ties_and_repeated_rows(spark):
+    rows = [(1, "http://a.org", 10, "response", {}, "one", 0), (2, "http://a.org", 10, "response", {}, "two", 0),
+            (3, "http://a.org", 10, "revisit", {}, None, 0), (4, "http://a.org", 11, "revisit", {}, None, 0), (4, "http://a.org", 11, "revisit", {}, None, 0)]
+    table = spark.createDataFrame(rows, "capture_id long, url string, at long, kind string, headers map<string,string>, body string, source int") \
+        .selectExpr("*", "timestamp_seconds(at) captured_at")
+    assert sorted((r.capture_id, r.outcome, r.response_id, r.body) for r in revisits.resolve_revisits(table).collect()) == [
+        (3, "orphan", None, None), (4, "resolved", 2, "two")]
+    assert revisits.resolve_revisits(table.where("false")).count() == 0
+
+
 def test_identity_terms_weigh_less_with_the_fairness_term():
     def row(text, label):
         other = toxicity.swapped(text)
@@ -184,6 +194,27 @@ def test_formulas_stay_in_their_line():
     assert [b.text for b in html_blocks.read_blocks(page)] == ["The energy E=mc2, or E=mc2 at rest."]
 
 
+def test_broken_markup_never_stops_a_page():
+    def texts(body):
+        return [b.text for b in html_blocks.read_blocks(f"<body><p>Before</p>{body}")]
+    for section in ("<![foo[x]]>", "<![ x]>", "<![if !IE]>", "<![endif]-->", "<!weird>", "</ 3>", "<!-->", "<!--->", "<!-- a > b --!>", "<!doctype x>"):
+        assert texts(f"{section}<p>After</p>")[:1] + texts(f"{section}<p>After</p>")[-1:] == ["Before", "After"], section
+    assert texts("<!-- no end <p>After</p>") == texts("<![CDATA[ no end <p") == ["Before"]
+    rng = random.Random(4)
+    parts = ["<", ">", "<!", "[", "]", "--", "<![", "<!--", "&#", "&amp", ";", "x", " ", '"', "=", "'", "</", "/>", "<p", "<a href=", "<script", "<math", "</p>", "<?", "\0", "CDATA["]
+    for _ in range(3000):
+        html_blocks.read_blocks("".join(rng.choices(parts, k=rng.randint(1, 25))))
+
+
+def test_main_text_of_long_empty_and_repeated_pages(spark):
+    words = invented(8, 40_000)
+    page = f"<body><nav><a href=a>Home</a></nav><article><h1>A long report</h1><p>{words}</p></article></body>"
+    table = spark.createDataFrame([(1, page, 0), (1, page, 0), (None, "<!-- nothing", 0)], "page_id long, html string, text int")
+    found = html_text.extract_texts(table, ["page_id", "text"])
+    assert sorted((r.page_id or 0, r.text) for r in found.collect()) == [(0, "")] + [(1, f"A long report\n{words}")] * 2
+    assert html_text.extract_texts(table.where("false"), ["page_id"]).count() == 0
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for made in (line_dedup.dedup_lines(docs), near_dup.near_duplicates(docs), repeats.cut_repeats(docs)):

@@ -10,10 +10,10 @@ def made(spark, rows):
     return spark.createDataFrame([(k, text, "en", source, len(text or "")) for k, text, source in rows], SCHEMA)
 
 
-def test_line_dedup_keeps_every_document(spark, scratch):
+def test_line_dedup_keeps_every_document_with_lines_of_its_own(spark, scratch):
     shared = "a line that several have"
     docs = made(spark, [(1, shared, "a"), (2, f"{shared}\nown", "b"), (2, f"other\n{shared}", "c"), (2, "third", "d"),
-                        (None, f"{shared}\nno id", "e"), (None, None, "f"), (3, "twice", "g"), (3, "twice", "g")])
+                        (None, f"{shared}\nno id", "e"), (None, None, "f"), (3, "twice", "g"), (3, "twice", "g"), (9, f"{shared}\n ", "h")])
     found = corpus_pipeline.drop_shared_lines(spark, docs, scratch)
     assert found.columns == docs.columns
     assert sorted((r.source, r.doc_id, r.text, r.n_chars) for r in found.collect()) == [
