@@ -20,9 +20,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that an earlier document has."""
+    """Documents without the lines that an earlier one has; those that had no other lines go."""
     return line_dedup.dedup_lines(docs, keep=docs.columns) \
-        .withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+        .where(r"n_dropped = 0 or text rlike '[^\\x20\\x09-\\x0D]'").withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
