@@ -51,9 +51,10 @@ def price_filter(masked: DataFrame, threshold: float = 5.0) -> DataFrame:
             .select("partition", "offset", "key", *PURCHASE_COLUMNS))
 
 
-def purchase_patterns(masked: DataFrame) -> DataFrame:
-    """Zip code, item, date and amount (price times quantity) of each purchase."""
-    return masked.select("partition", "offset", "zipCode",
+def purchase_patterns(masked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Zip code, item, date and amount (price times quantity) of each purchase,
+    with the columns ``keep``."""
+    return masked.select("partition", "offset", *keep, "zipCode",
                          F.col("itemPurchased").alias("item"),
                          F.col("purchaseDate").alias("date"),
                          amount(masked).alias("amount"))
@@ -70,10 +71,11 @@ def with_reward_columns(masked: DataFrame) -> DataFrame:
             .withColumn("daysFromLastPurchase", F.lit(0)))
 
 
-def purchase_rewards(masked: DataFrame) -> DataFrame:
-    """Points earned by each purchase, keyed by the ``last,first`` name key."""
+def purchase_rewards(masked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Points earned by each purchase, keyed by the ``last,first`` name key,
+    with the columns ``keep``."""
     return with_reward_columns(masked).select(
-        "partition", "offset", F.col("_nameKey").alias("customerId"), "purchaseTotal",
+        "partition", "offset", *keep, F.col("_nameKey").alias("customerId"), "purchaseTotal",
         F.col("currentRewardPoints").cast("long").alias("totalRewardPoints"),
         "currentRewardPoints", "daysFromLastPurchase")
 

@@ -36,7 +36,10 @@ checked AS (
       WHEN (q_t IS NOT NULL AND (q_d IS NULL OR isnan(q_d) OR q_d <> floor(q_d)
                                  OR q_d < -2147483648 OR q_d > 2147483647))
         OR (p_t IS NOT NULL AND p_d IS NULL)
-        OR (d_t IS NOT NULL AND d_v IS NULL) THEN 'bad_field'
+        OR (d_t IS NOT NULL AND d_v IS NULL)
+        OR list_has_any(json_type(j, ['$.firstName', '$.lastName', '$.customerId', '$.creditCardNumber', '$.itemPurchased',
+                                      '$.department', '$.employeeId', '$.zipCode', '$.storeId']), ['OBJECT', 'ARRAY'])
+        THEN 'bad_field'
       WHEN j->>'$.creditCardNumber' IS NULL THEN 'no_card'
     END AS status
   FROM fields

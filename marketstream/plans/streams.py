@@ -16,7 +16,7 @@ from marketstream.session import run_dir
 from marketstream.sources import codec, sinks
 from marketstream.sources.console import labelled_lines
 from marketstream.sources.tables import read_table, spread_if_narrow, table_path
-from marketstream.streaming import jobs
+from marketstream.streaming import jobs, publishing
 
 
 def stream_table(spark: SparkSession, base: str, name: str,
@@ -78,7 +78,7 @@ def loyalty_rewards(spark: SparkSession, base: str) -> DataFrame:
                                  f"{out}/checkpoint", available_now=True))
     schema = ("partition INT, offset BIGINT, customerId STRING, purchaseTotal DOUBLE, "
               "totalRewardPoints BIGINT, currentRewardPoints INT, daysFromLastPurchase INT")
-    return spark.read.schema(schema).json(f"{out}/rewards")
+    return spark.read.schema(schema).json(f"{out}/rewards").drop("batch")
 
 
 def purchase_correlation(spark: SparkSession, base: str) -> DataFrame:
@@ -89,6 +89,20 @@ def purchase_correlation(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{out}/pairs")
 
 
+def publish_topics(spark: SparkSession, base: str) -> DataFrame:
+    """Send the outputs of the fan-out, loyalty and correlation jobs to topic
+    files, print them, and return what was sent."""
+    out = run_dir(spark, "publish_topics")
+    feed = _landed_feed(spark, base, out)
+
+    def outlet(job: str) -> publishing.Outlet:
+        return publishing.Outlet(job, f"{out}/topics")
+    _finish(publishing.publish_fanout(feed, outlet("fanout"), f"{out}/fanout", available_now=True),
+            publishing.publish_loyalty(feed, outlet("loyalty"), f"{out}/loyalty", available_now=True),
+            *publishing.publish_correlation(feed, outlet("correlation"), f"{out}/correlation", available_now=True))
+    return spark.read.parquet(f"{out}/topics").select("job", "topic", "partition", "offset", "key", "value")
+
+
 def rewards_balance_table(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "rewards_balance_table")
     _finish(jobs.rewards_balance_table(_landed_feed(spark, base, out),
@@ -127,7 +141,7 @@ def rolling_performance_stream(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "rolling_performance_stream")
     _finish(jobs.rolling_performance(stream_table(spark, base, "stock_trades"), f"{out}/stats",
                                      f"{out}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{out}/stats")
+    return spark.read.parquet(f"{out}/stats").drop("batch")
 
 
 def latest_quotes_table(spark: SparkSession, base: str) -> DataFrame:
@@ -198,7 +212,7 @@ def labelled_print(spark: SparkSession, base: str) -> DataFrame:
     """The purchases output as printed lines ``[purchases]: key, value``."""
     masked = codec.masked_purchases(_feed(spark, base))
     filtered = retail.price_filter(masked)
-    return labelled_lines(filtered, "purchases", F.col("key"), codec.purchase_json(filtered))
+    return labelled_lines(filtered, F.lit("purchases"), F.col("key"), codec.purchase_json(filtered))
 
 
 def processing_time_stamp(spark: SparkSession, base: str) -> DataFrame:

@@ -19,15 +19,9 @@ PURCHASE_FIELDS = [
 ]
 PURCHASE_COLUMNS = [name for name, _ in PURCHASE_FIELDS]
 
-# Column that receives the raw text of a payload the JSON reader cannot parse.
-CORRUPT_COLUMN = "_corrupt_record"
-
 # Wire schema: every field is read as text so that quoted numbers, bare numbers
 # and malformed values can be told apart and converted explicitly afterwards.
-PURCHASE_WIRE_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in PURCHASE_COLUMNS]
-    + [T.StructField(CORRUPT_COLUMN, T.StringType())]
-)
+PURCHASE_WIRE_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in PURCHASE_COLUMNS])
 
 # Envelope of a topic record, as Spark's Kafka source delivers it.
 ENVELOPE_SCHEMA = T.StructType([

@@ -6,7 +6,8 @@ a good purchase, otherwise the first reason that applies, in this order:
 * ``null_value`` - the payload is null
 * ``not_utf8``   - the bytes are not valid UTF-8
 * ``not_json``   - the text is not one JSON object (truncated, plain text, arrays ...)
-* ``bad_field``  - quantity or price of the wrong kind, or unreadable purchaseDate
+* ``bad_field``  - quantity or price of the wrong kind, an object or array in a text
+  field, or unreadable purchaseDate
 * ``no_card``    - decodes, but has no creditCardNumber (masking needs one)
 
 Numbers are read leniently, as the wire format's writers expect: bare or quoted, an absent
@@ -15,17 +16,20 @@ number reads as 0, and an integral double such as ``1.0`` is a valid int.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from marketstream.functions.cards import mask_card
 from marketstream.functions.time import PURCHASE_DATE_OUTPUT_PATTERN, parse_purchase_date
-from marketstream.schemas import CORRUPT_COLUMN, PURCHASE_COLUMNS, PURCHASE_WIRE_SCHEMA
+from marketstream.schemas import PURCHASE_COLUMNS, PURCHASE_WIRE_SCHEMA
 
 STRING_FIELDS = [c for c in PURCHASE_COLUMNS if c not in ("quantity", "price", "purchaseDate")]
 ENVELOPE_KEEP = ["topic", "partition", "offset", "timestamp"]
 DECODED_COLUMNS = ["partition", "offset", "timestamp"] + PURCHASE_COLUMNS
 
-_JSON_WS = "[ \\t\\r\\n]*"
+# A field that holds an object or array; a quote inside a string has a backslash before it.
+_NESTED_FIELD = '(?<!\\\\)"(' + "|".join(STRING_FIELDS) + ')"[ \\t\\r\\n]*:[ \\t\\r\\n]*[\\[{]'
 _INT_LIMITS = (-2147483648.0, 2147483647.0)
 
 
@@ -38,10 +42,22 @@ def _int_value(text: Column, as_double: Column) -> tuple[Column, Column]:
     return value, bad
 
 
-def parse_purchases(envelopes: DataFrame) -> DataFrame:
+def _parse(text: Column, mark: Column) -> Column:
+    """The wire fields of a text, followed by an item with ``mark`` if the text is one object.
+
+    The parser stops after the first value and ignores the rest.  The text is
+    therefore read as the first item of an array; the second one is only found
+    where the first one ends the text.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"storeId":"'), mark, F.lit('"}]')),
+                       T.ArrayType(PURCHASE_WIRE_SCHEMA), {"allowSingleQuotes": "false"})
+
+
+def parse_purchases(envelopes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Decode every envelope; adds the twelve typed fields and ``status``.
 
-    Keeps topic, partition, offset and timestamp of the envelope.  Fields of a
+    Keeps topic, partition, offset and timestamp of the envelope, and the
+    envelope columns named in ``keep``.  Fields of a
     row whose status is not null or ``no_card`` are meaningless.
 
     The payload is parsed once per record: the parsed struct is produced by a
@@ -49,18 +65,24 @@ def parse_purchases(envelopes: DataFrame) -> DataFrame:
     field reference (inlining would re-parse the JSON for every field).
     """
     text = F.col("value").cast("string")
-    wire = F.from_json(text, PURCHASE_WIRE_SCHEMA,
-                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    mark = F.crc32("value").cast("string")
+    keep = [*ENVELOPE_KEEP, *keep]
     parsed = envelopes.select(
-        *ENVELOPE_KEEP,
+        *keep,
         F.col("value").isNull().alias("_null"),
         F.coalesce(F.is_valid_utf8("value"), F.lit(False)).alias("_utf8"),
-        (text.rlike("\\A" + _JSON_WS + "\\{") & text.rlike("\\}" + _JSON_WS + "\\z")).alias("_object"),
-        F.explode(F.array(wire)).alias("_w"),
-    )
+        text.alias("_text"),
+        mark.alias("_mark"),
+        F.explode(F.array(_parse(text, mark))).alias("_items"),
+    ).withColumn("_w", F.col("_items")[0])
+    # Such a field is read as its JSON text; only texts that look like one are searched.
+    looks_nested = F.lit(False)
+    for name in STRING_FIELDS:
+        looks_nested = looks_nested | F.coalesce(F.substring(f"_w.{name}", 1, 1).isin("{", "["), F.lit(False))
     fields = parsed.select(
-        *ENVELOPE_KEEP, "_null", "_utf8", "_object",
-        (F.col("_w").isNull() | F.col(f"_w.{CORRUPT_COLUMN}").isNotNull()).alias("_corrupt"),
+        *keep, "_null", "_utf8",
+        ((F.size("_items") == 2) & F.col("_w").isNotNull() & (F.col("_items")[1]["storeId"] == F.col("_mark"))).alias("_object"),
+        (looks_nested & F.col("_text").rlike(_NESTED_FIELD)).alias("_nested"),
         *[F.col(f"_w.{name}").alias(name) for name in STRING_FIELDS],
         F.col("_w.quantity").alias("_q"), F.col("_w.quantity").try_cast("double").alias("_qd"),
         F.col("_w.price").alias("_p"), F.col("_w.price").try_cast("double").alias("_pd"),
@@ -72,14 +94,13 @@ def parse_purchases(envelopes: DataFrame) -> DataFrame:
     date_bad = F.col("_d").isNotNull() & F.col("purchaseDate").isNull()
     status = (F.when(F.col("_null"), F.lit("null_value"))
               .when(~F.col("_utf8"), F.lit("not_utf8"))
-              .when(F.col("_corrupt") | ~F.coalesce(F.col("_object"), F.lit(False)),
-                    F.lit("not_json"))
-              .when(quantity_bad | price_bad | date_bad, F.lit("bad_field"))
+              .when(~F.coalesce("_object", F.lit(False)), F.lit("not_json"))
+              .when(quantity_bad | price_bad | date_bad | F.col("_nested"), F.lit("bad_field"))
               .when(F.col("creditCardNumber").isNull(), F.lit("no_card")))
     typed = {name: F.col(name) for name in STRING_FIELDS}
     typed.update(quantity=quantity, price=F.coalesce(F.col("_pd"), F.lit(0.0)),
                  purchaseDate=F.col("purchaseDate"))
-    return fields.select(*ENVELOPE_KEEP, *[typed[c].alias(c) for c in PURCHASE_COLUMNS],
+    return fields.select(*keep, *[typed[c].alias(c) for c in PURCHASE_COLUMNS],
                          status.alias("status"))
 
 
@@ -116,15 +137,19 @@ def quarantine(envelopes: DataFrame, dedup: str | None = "batch") -> DataFrame:
         .select("partition", "offset", "timestamp", F.col("status").alias("reason"))
 
 
-def purchase_json(df: DataFrame) -> Column:
-    """The twelve purchase fields of ``df`` as one JSON object (text).
+def row_json(columns: Sequence[str]) -> Column:
+    """The named columns as one JSON object (text).
 
-    Null fields are omitted; purchaseDate is UTC wire text with a plain space
-    before AM/PM.
+    Null fields are omitted; times are UTC wire text with a plain space before
+    AM/PM.
     """
-    return F.to_json(F.struct(*[F.col(c) for c in PURCHASE_COLUMNS]),
-                     {"timestampFormat": PURCHASE_DATE_OUTPUT_PATTERN, "timeZone": "UTC",
-                      "ignoreNullFields": "true"})
+    return F.to_json(F.struct(*columns), {"timestampFormat": PURCHASE_DATE_OUTPUT_PATTERN, "timeZone": "UTC",
+                                          "ignoreNullFields": "true"})
+
+
+def purchase_json(df: DataFrame) -> Column:
+    """The twelve purchase fields of ``df`` as one JSON object (text)."""
+    return row_json(PURCHASE_COLUMNS)
 
 
 def encode_purchases(masked: DataFrame) -> DataFrame:

@@ -84,6 +84,16 @@ def read_keyed(spark: SparkSession, table: str, fold: Fold,
     return fold(rows)
 
 
+def keyed_before(spark: SparkSession, table: str, fold: Fold, batch_id: int) -> DataFrame | None:
+    """Content of a keyed table before batch ``batch_id``; None if it held nothing yet.
+
+    A batch that runs again thus starts from the same content as the first time.
+    """
+    if not any(b < batch_id for b in _numbered(spark, table, f"{BATCH}=")):
+        return None
+    return read_keyed(spark, table, fold, batch_id - 1)
+
+
 def compact(spark: SparkSession, table: str, fold: Fold, upto: int) -> None:
     """Fold the log up to batch ``upto`` into a snapshot read in its place."""
     read_keyed(spark, table, fold, upto).write.mode("overwrite") \
@@ -107,10 +117,10 @@ def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
-def write_batch_output(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch_output(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch of an output to its own folder ``batch=<id>``;
     a replayed batch overwrites its folder, so outputs hold each row once."""
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    df.write.mode("overwrite").format(fmt).save(f"{path}/batch={batch_id}")
 
 
 def replace_batch_partitions(df: DataFrame, path: str, batch_id: int,
@@ -123,6 +133,21 @@ def replace_batch_partitions(df: DataFrame, path: str, batch_id: int,
      .partitionBy(*partition_by, BATCH).parquet(path))
 
 
+def write_messages(messages: DataFrame, batch_id: int, *, fmt: str = "parquet", path: str | None = None,
+                   options: dict[str, str] | None = None) -> None:
+    """Send a batch of keyed messages, each to the topic that it names.
+
+    Kafka gets topic, key and value; a batch sent again after a crash comes
+    twice there.  Otherwise the messages of a ``job`` go to files in
+    ``<path>/topic=<name>/job=<job>/batch=<id>``, which such a batch replaces, so
+    each is there once; :func:`marketstream.sources.topics.read_topic` reads them.
+    """
+    if fmt == "kafka":
+        messages.select("topic", "key", "value").write.format("kafka").options(**(options or {})).save()
+    else:
+        replace_batch_partitions(messages, path, batch_id, ["topic", "job"])
+
+
 def land_records(spark: SparkSession, envelopes: DataFrame, table: str) -> None:
     """Append envelope rows not yet in the day-partitioned ``table``.
 

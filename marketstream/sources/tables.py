@@ -17,15 +17,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base, name))
 
 
-def read_table_stream(spark: SparkSession, path: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of the parquet files of table ``name`` under ``path``."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
-
-
 def spread_if_narrow(df: DataFrame) -> DataFrame:
     """Spread a scan over the cluster when it yields fewer splits than cores.
 

@@ -1,5 +1,4 @@
 """Streaming jobs.  Each takes a streaming DataFrame (see
-:func:`marketstream.sources.tables.read_table_stream` or
 :func:`marketstream.sources.topics.read_topic`), output folders and a
 checkpoint folder, and returns the started query.
 
@@ -16,15 +15,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from marketstream.operators import correlation, ranking, retail, rewards as reward_ops
+from marketstream.operators import correlation, ranking, retail, rewards as reward_ops, rolling
 from marketstream.operators import trades as trade_ops
+from marketstream.operators.ordered import HOT_ROWS
 from marketstream.operators.sessions import session_label
 from marketstream.functions.cards import mask_card
-from marketstream.functions.time import PURCHASE_DATE_OUTPUT_PATTERN
 from marketstream.sources import codec, sinks
-from marketstream.streaming import state_functions as sf
 
 
 def _skip(batch: DataFrame) -> bool:
@@ -68,10 +65,8 @@ def fanout_rows(masked: DataFrame) -> dict[str, DataFrame]:
     """
     def rows(df: DataFrame, keyed: bool = False) -> DataFrame:
         fields = [c for c in df.columns if c not in ("partition", "offset")]
-        record = F.to_json(F.struct(*fields),
-                           {"timestampFormat": PURCHASE_DATE_OUTPUT_PATTERN, "timeZone": "UTC"})
         key_col = F.col("key") if keyed else F.lit(None).cast("long")
-        return df.select("partition", "offset", key_col.alias("key"), record.alias("record"))
+        return df.select("partition", "offset", key_col.alias("key"), codec.row_json(fields).alias("record"))
 
     branched = retail.branch_departments(masked).select("partition", "offset", "branch",
                                                         "customerId")
@@ -120,24 +115,33 @@ def retail_fanout(envelopes: DataFrame, out_dir: str, checkpoint: str,
 
 
 def loyalty_rewards(envelopes: DataFrame, out_dir: str, checkpoint: str,
+                    compact_every: int | None = 100, hot_rows: int = HOT_ROWS,
                     available_now: bool = False) -> StreamingQuery:
-    """Running reward balance per name key, state kept in the checkpoint.
+    """Running reward balance per name key, written as JSON to ``<out_dir>/batch=<id>``.
 
-    The exchange on the name key puts all of a customer's purchases (and all
-    namesakes) in one state partition; balances never expire.  Rows are
-    written as JSON records to ``out_dir``.
+    Each micro-batch is scanned like a table (see
+    :mod:`marketstream.operators.ordered`) and goes on from the balances before
+    it, a keyed table in the checkpoint folder.  Balances never expire.
     """
-    masked = _masked_stream(envelopes)
-    rewards = retail.with_reward_columns(masked).select(
-        F.col("_nameKey").alias("nameKey"), F.unix_micros("timestamp").alias("arrivalMicros"),
-        "partition", "offset",
-        F.col("purchaseTotal").cast("string").alias("purchaseTotal"), "currentRewardPoints")
-    balances = rewards.groupBy("nameKey").applyInPandasWithState(
-        sf.accumulate_rewards, sf.REWARD_OUTPUT_SCHEMA, sf.REWARD_STATE_SCHEMA,
-        "append", GroupStateTimeout.NoTimeout)
-    typed = balances.withColumn("purchaseTotal", F.col("purchaseTotal").cast("double"))
-    return _start(typed.writeStream.format("json").option("path", out_dir), checkpoint,
-                  available_now)
+    masked = _masked_stream(envelopes).select(
+        "partition", "offset", "timestamp", "firstName", "lastName", "price", "quantity", "purchaseDate")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if _skip(batch):
+            return
+        batch = batch.persist()
+        rows = continue_balances(batch, f"{checkpoint}/balances", batch_id, compact_every, hot_rows=hot_rows)
+        sinks.write_batch_output(rows, out_dir, batch_id, "json")
+        batch.unpersist()
+    return _start(masked.writeStream.foreachBatch(write), checkpoint, available_now)
+
+
+def continue_balances(batch: DataFrame, table: str, batch_id: int, compact_every: int | None = 100,
+                      **options) -> DataFrame:
+    """The running rewards of a micro-batch, after adding its points to the balances in ``table``."""
+    before = sinks.keyed_before(batch.sparkSession, table, reward_ops.fold_balances, batch_id)
+    _merge_and_compact(table, reward_ops.reward_balances(batch), batch_id, reward_ops.fold_balances, compact_every)
+    return reward_ops.continue_rewards(batch, before, **options)
 
 
 def _masked_stream(envelopes: DataFrame) -> DataFrame:
@@ -145,21 +149,26 @@ def _masked_stream(envelopes: DataFrame) -> DataFrame:
     return good.withColumn("creditCardNumber", mask_card(F.col("creditCardNumber")))
 
 
+def purchase_pairs(envelopes: DataFrame, lateness: str = "1 day",
+                   window_seconds: int = correlation.WINDOW_SECONDS) -> DataFrame:
+    """Coffee and electronics purchases joined as two event-time streams.
+
+    Both sides carry a watermark on purchaseDate with the lateness allowance, so
+    join state is dropped once no partner can arrive.
+    """
+    timed = _masked_stream(envelopes) \
+        .where(F.col("purchaseDate").isNotNull() & retail.route_column().isNotNull()) \
+        .withWatermark("purchaseDate", lateness)
+    return correlation.correlated_purchases(timed, window_seconds)
+
+
 def purchase_correlation(envelopes: DataFrame, pairs_dir: str, branches_dir: str,
                          checkpoint: str, lateness: str = "1 day",
                          window_seconds: int = correlation.WINDOW_SECONDS,
                          available_now: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
-    """Correlate coffee and electronics purchases as two event-time streams.
-
-    Both sides carry a watermark on purchaseDate with the lateness
-    allowance, so join state is dropped once no partner can arrive.  A second
-    query writes the two branches keyed by customer id to their own folders.
-    """
-    parsed = codec.parse_purchases(envelopes).where(F.col("status").isNull())
-    timed = parsed.where(F.col("purchaseDate").isNotNull() & retail.route_column().isNotNull()) \
-        .withWatermark("purchaseDate", lateness)
-    masked = timed.withColumn("creditCardNumber", mask_card(F.col("creditCardNumber")))
-    pairs = correlation.correlated_purchases(masked, window_seconds)
+    """Write correlated purchases (see :func:`purchase_pairs`) to ``pairs_dir``; a
+    second query writes the two branches keyed by customer id to their own folders."""
+    pairs = purchase_pairs(envelopes, lateness, window_seconds)
     pair_query = _start(pairs.writeStream.format("parquet").option("path", pairs_dir),
                         f"{checkpoint}/pairs", available_now)
 
@@ -254,20 +263,24 @@ def latest_quotes(quotes: DataFrame, table: str, checkpoint: str,
 
 
 def rolling_performance(trades: DataFrame, out_dir: str, checkpoint: str,
+                        compact_every: int | None = 100, hot_rows: int = HOT_ROWS,
                         available_now: bool = False) -> StreamingQuery:
-    """Rolling 20-trade statistics per trade; two 20-value buffers per symbol
-    in checkpointed state."""
-    values = trades.select("seq", "symbol", F.col("sharePrice").cast("string").alias("sharePrice"),
-                           "shares")
-    stats = values.groupBy("symbol").applyInPandasWithState(
-        sf.track_performance, sf.PERFORMANCE_OUTPUT_SCHEMA, sf.PERFORMANCE_STATE_SCHEMA,
-        "append", GroupStateTimeout.NoTimeout)
-    doubles = ["currentPrice", "currentAveragePrice", "currentAverageVolume",
-               "priceDifferential", "shareDifferential"]
-    typed = stats.select(*[F.col(c).cast("double").alias(c) if c in doubles else F.col(c)
-                           for c in stats.columns])
-    return _start(typed.writeStream.format("parquet").option("path", out_dir), checkpoint,
-                  available_now)
+    """Rolling 20-trade statistics per trade, written to ``<out_dir>/batch=<id>``.
+
+    Each micro-batch is scanned like a table; the last 20 trades of each symbol
+    before it come from a keyed table in the checkpoint folder.
+    """
+    table, newest = f"{checkpoint}/recent", sinks.latest_by_batch(["symbol"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if _skip(batch):
+            return
+        recent = sinks.keyed_before(batch.sparkSession, table, newest, batch_id)
+        placed = rolling.place_trades(batch, recent, hot_rows=hot_rows).persist()
+        _merge_and_compact(table, rolling.last_trades(placed), batch_id, newest, compact_every)
+        sinks.write_batch_output(rolling.placed_performance(placed), out_dir, batch_id)
+        placed.unpersist()
+    return _start(trades.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def session_trade_totals(trades: DataFrame, out_dir: str, checkpoint: str, gap_seconds: int,

@@ -33,6 +33,21 @@ def test_reasons_in_order(spark):
         "bad_field", "bad_field", "bad_field", "bad_field", "no_card", None, None]
 
 
+def test_only_one_whole_object_is_a_purchase(spark):
+    good = b'{"creditCardNumber": "1"}'
+    bad = [good + good, good + b" x }", good + b"," + good, good + b"],[" + good, good + b",{}],[" + good, b"{} {}", b"", b"  ", b"null", b"3", b'"{}"',
+           b"{", b"}", good + b",", b"," + good, b"[]", b"{},"]
+    fine = [b" \t\r\n" + good + b"\n ", b'{"creditCardNumber": "1", "x": [1, {"y": "}{"}]}']
+    assert statuses(spark, bad + fine) == ["not_json"] * len(bad) + [None] * len(fine)
+
+
+def test_objects_and_arrays_in_text_fields_are_bad(spark):
+    values = [b'{"creditCardNumber": {"n": "1"}}', b'{"creditCardNumber": "1", "storeId" : [1]}', b'{"creditCardNumber": "1", "lastName":[]}',
+              b'{"creditCardNumber": "1", "firstName": "{not an object}", "zipCode": 7}',
+              b'{"creditCardNumber": "1", "itemPurchased": "[a \\"storeId\\": {b"}']
+    assert statuses(spark, values) == ["bad_field"] * 3 + [None] * 2
+
+
 def test_lenient_numbers(spark):
     values = [b'{"creditCardNumber": "1", "quantity": "3", "price": "4.5"}',
               b'{"creditCardNumber": "1", "quantity": 2.0, "price": 7}',

@@ -107,10 +107,10 @@ def test_loyalty_stream_survives_restart(spark, base, scratch):
     for i in (1, 2):
         stage(scratch, live, i)
     source = spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(live)
-    run(jobs.loyalty_rewards(landed(spark, source, scratch), out, ck, available_now=True))
+    run(jobs.loyalty_rewards(landed(spark, source, scratch), out, ck, hot_rows=30, available_now=True))
     stage(scratch, live, 3)
     source = spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(live)
-    run(jobs.loyalty_rewards(landed(spark, source, scratch), out, ck, available_now=True))
+    run(jobs.loyalty_rewards(landed(spark, source, scratch), out, ck, compact_every=1, available_now=True))
     schema = ("partition INT, offset BIGINT, customerId STRING, purchaseTotal DOUBLE, "
               "totalRewardPoints BIGINT, currentRewardPoints INT, daysFromLastPurchase INT")
     streamed = spark.read.schema(schema).json(out)
@@ -131,7 +131,7 @@ def test_rolling_and_rankings_streams_survive_restart(spark, base, scratch):
     for i in (1, 2, 3):
         stage(scratch, live, i)
         if i >= 2:
-            run(jobs.rolling_performance(source(), stats, ck, available_now=True))
+            run(jobs.rolling_performance(source(), stats, ck, compact_every=i - 1, hot_rows=20, available_now=True))
             run(jobs.share_volume_rankings(source(), totals, ranks, ck2, available_now=True))
     batch = rolling.rolling_performance(trades)
     assert spark_rows(spark.read.parquet(stats), batch.columns) == spark_rows(batch, batch.columns)
