@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import datetime as dt
 
-from marketstream.operators import correlation, retail, rewards
+from pyspark.sql import DataFrame, SparkSession
+
+from marketstream.operators import also_bought as basket_ops, card_audit, correlation, forecast, retail, rewards, store_hops
 from marketstream.sources import codec
 from marketstream.session import reliable_checkpoint
 from marketstream.sources.tables import read_table, spread_if_narrow
 
+# The day that the sales forecast is made for unless another is given.
+FORECAST_DAY = dt.date(2026, 3, 8)
+
 
 def _feed(spark: SparkSession, base: str) -> DataFrame:
     return spread_if_narrow(read_table(spark, base, "purchase_feed"))
@@ -140,6 +145,27 @@ def customer_lateness_profile(spark: SparkSession, base: str) -> DataFrame:
     return retail.customer_lateness_profile(codec.decode_purchases(_feed(spark, base)))
 
 
+def card_on_file_check(spark: SparkSession, base: str) -> DataFrame:
+    """Purchases paid with a card that the customer hadn't registered at that time."""
+    return card_audit.card_on_file_check(codec.decode_purchases(_feed(spark, base)), read_table(spark, base, "members"))
+
+
+def multi_store_alerts(spark: SparkSession, base: str, span_seconds: int = 10 * 60) -> DataFrame:
+    """Purchases by customers who were at another store shortly before."""
+    return store_hops.multi_store_alerts(reliable_checkpoint(_masked(spark, base).select(
+        "partition", "offset", "customerId", "storeId", "purchaseDate")), span_seconds)
+
+
+def also_bought(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """For every item, the ``n`` items whose buyers overlap most with its own."""
+    return basket_ops.also_bought(codec.masked_purchases(_feed(spark, base), dedup=None), n)
+
+
+def sales_forecast(spark: SparkSession, base: str, day: dt.date = FORECAST_DAY) -> DataFrame:
+    """Purchases to expect per store and hour of ``day``, beside the actual ones."""
+    return forecast.sales_forecast(reliable_checkpoint(_masked(spark, base).select("storeId", "purchaseDate")), day)
+
+
 def audit_daily_counts(spark: SparkSession, base: str) -> DataFrame:
     return retail.audit_daily_counts(_masked(spark, base))
 

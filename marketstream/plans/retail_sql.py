@@ -232,7 +232,56 @@ SELECT customerId, count(*) AS purchases,
 FROM decoded GROUP BY customerId
 """)
 
+PURCHASE_HISTORY_SQL = _with("""
+SELECT CAST(purchaseDate AS DATE) AS day, first['p'] AS "partition", first['o'] AS "offset", * EXCLUDE (first)
+FROM (SELECT * EXCLUDE ("partition", "offset", "timestamp"), min({'t': "timestamp", 'p': "partition", 'o': "offset"}) AS first,
+             count(*) AS copies
+      FROM masked GROUP BY ALL)
+""")
+
+CARD_ON_FILE_SQL = _with(r"""
+, paid AS (
+  SELECT *, nullif(regexp_replace(creditCardNumber, '[^0-9]', '', 'g'), '') AS card FROM decoded WHERE creditCardNumber IS NOT NULL
+),
+versions AS (
+  SELECT customerId, updatedAt, nullif(regexp_replace(creditCardNumber, '[^0-9]', '', 'g'), '') AS card FROM members
+),
+dated AS (
+  SELECT p.*, (SELECT max(updatedAt) FROM versions v WHERE v.customerId = p.customerId AND v.updatedAt <= p.purchaseDate) AS since
+  FROM paid p
+)
+SELECT "partition", "offset", customerId, storeId, purchaseDate,
+  CASE WHEN NOT EXISTS (SELECT 1 FROM versions v WHERE v.customerId = d.customerId) THEN 'unknown_member'
+       WHEN EXISTS (SELECT 1 FROM versions v WHERE v.customerId = d.customerId AND v.card = d.card AND v.updatedAt < d.since) THEN 'old_card'
+       WHEN EXISTS (SELECT 1 FROM versions v WHERE v.customerId = d.customerId AND v.card = d.card AND v.updatedAt > d.purchaseDate)
+         THEN 'new_card'
+       ELSE 'other_card' END AS reason
+FROM dated d
+WHERE NOT EXISTS (SELECT 1 FROM versions v WHERE v.customerId = d.customerId AND v.card = d.card AND v.updatedAt = d.since)
+""")
+
+MULTI_STORE_ALERTS_SQL = _with("""
+SELECT a."partition", a."offset", a.customerId, a.storeId, a.purchaseDate, count(DISTINCT b.storeId) AS otherStores,
+       max({'t': b.purchaseDate, 's': b.storeId})['s'] AS lastOtherStore
+FROM masked a JOIN masked b ON a.customerId = b.customerId AND a.storeId <> b.storeId
+ AND b.purchaseDate BETWEEN a.purchaseDate - INTERVAL 10 MINUTE AND a.purchaseDate
+GROUP BY ALL
+""")
+
+ALSO_BOUGHT_SQL = _with("""
+, bought AS (SELECT DISTINCT customerId AS c, itemPurchased AS i FROM masked WHERE customerId IS NOT NULL AND itemPurchased IS NOT NULL),
+sizes AS (SELECT i, count(*) AS n FROM bought GROUP BY i),
+shared AS (SELECT a.i AS a, b.i AS b, count(*) AS n FROM bought a JOIN bought b ON a.c = b.c AND a.i <> b.i GROUP BY ALL)
+SELECT a AS item, CAST(row_number() OVER (PARTITION BY a ORDER BY s.n / (x.n + y.n - s.n) DESC, b) AS INTEGER) AS rank,
+       b AS otherItem, s.n AS customers, s.n / (x.n + y.n - s.n) AS similarity
+FROM shared s JOIN sizes x ON x.i = a JOIN sizes y ON y.i = b QUALIFY rank <= 10
+""")
+
 REFERENCE_SQL = {
+    "purchase_history_table": PURCHASE_HISTORY_SQL,
+    "card_on_file_check": CARD_ON_FILE_SQL,
+    "multi_store_alerts": MULTI_STORE_ALERTS_SQL,
+    "also_bought": ALSO_BOUGHT_SQL,
     "electronics_attach_rate": ELECTRONICS_ATTACH_RATE_SQL,
     "customer_lateness_profile": CUSTOMER_LATENESS_SQL,
     "decode_purchases": DECODE_PURCHASES_SQL,

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketstream.operators import retail, rewards as reward_ops, trades as trade_ops
+from marketstream.operators import history, price_bars, retail, rewards as reward_ops, trades as trade_ops
 from marketstream.plans import trades as trade_plans
-from marketstream.schemas import TABLE_SCHEMAS
+from marketstream.schemas import PURCHASE_COLUMNS, TABLE_SCHEMAS
 from marketstream.session import run_dir
 from marketstream.sources import codec, sinks
 from marketstream.sources.console import labelled_lines
@@ -103,6 +103,21 @@ def publish_topics(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{out}/topics").select("job", "topic", "partition", "offset", "key", "value")
 
 
+def purchase_history_table(spark: SparkSession, base: str) -> DataFrame:
+    """Every sale once, from a table kept by day."""
+    out = run_dir(spark, "purchase_history_table")
+    _finish(jobs.purchase_history(_landed_feed(spark, base, out), f"{out}/history", f"{out}/checkpoint", available_now=True))
+    schema = history.sale_rows(codec.masked_purchases(read_table(spark, base, "purchase_feed"))).schema
+    return sinks.read_days(spark, f"{out}/history", schema).select("day", "first.partition", "first.offset", *PURCHASE_COLUMNS, "copies")
+
+
+def price_bars_stream(spark: SparkSession, base: str, width_seconds: int = trade_plans.BAR_SECONDS) -> DataFrame:
+    """Price bars kept current from the trade stream."""
+    out = run_dir(spark, "price_bars_stream")
+    _finish(jobs.bars(stream_table(spark, base, "stock_trades"), f"{out}/bars", f"{out}/checkpoint", width_seconds, available_now=True))
+    return price_bars.finished_bars(sinks.read_keyed(spark, f"{out}/bars", price_bars.merge_bars))
+
+
 def rewards_balance_table(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "rewards_balance_table")
     _finish(jobs.rewards_balance_table(_landed_feed(spark, base, out),

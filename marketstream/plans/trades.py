@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketstream.operators import (activity, beer, enrichment, ranking, rolling, sessions,
+from marketstream.operators import (activity, beer, enrichment, price_bars as bars, ranking, rolling, sessions,
                                     slippage, trades as ops)
 from marketstream.sources.tables import read_table
 
@@ -14,6 +14,9 @@ from marketstream.sources.tables import read_table
 DEFAULT_BUY_SECTOR = "Energy"
 # Look-back of the recent-summaries report: ten minutes.
 RECENT_LIMIT_MS = 10 * 60 * 1000
+# End of the reported trading week, 2026-03-09 00:00 UTC.
+REPORT_END_MS = 1_773_014_400_000
+BAR_SECONDS = 3600
 
 
 def _t(spark: SparkSession, base: str, name: str = "stock_trades") -> DataFrame:
@@ -36,21 +39,15 @@ def symbol_trade_summary(spark, base, buy_sector: str = DEFAULT_BUY_SECTOR):
     return ops.symbol_trade_summary(_t(spark, base), buy_sector)
 
 
-def week_end_ms(trades: DataFrame) -> int:
-    """End (next Monday 00:00 UTC) of the week holding the latest trade, in ms."""
-    day = F.floor(F.unix_seconds(F.max("transactionTimestamp")) / F.lit(86400))
-    monday = day - F.pmod(day + F.lit(3), F.lit(7))
-    return trades.agg(((monday + F.lit(7)) * F.lit(86_400_000)).alias("end")).first()["end"]
+def recent_summaries(spark, base, as_of_ms: int = REPORT_END_MS,
+                     limit_ms: int = RECENT_LIMIT_MS, buy_sector: str = DEFAULT_BUY_SECTOR):
+    """Summaries updated within ``limit_ms`` before ``as_of_ms``."""
+    return ops.recent_summaries(ops.symbol_trade_summary(_t(spark, base), buy_sector), as_of_ms, limit_ms)
 
 
-def recent_summaries(spark, base, as_of_ms: int | None = None,
-                     limit_ms: int = RECENT_LIMIT_MS, buy_sector: str = DEFAULT_BUY_SECTOR):
-    """Summaries updated within ``limit_ms`` before ``as_of_ms`` (default: the
-    end of the trading week)."""
-    trades = _t(spark, base)
-    if as_of_ms is None:
-        as_of_ms = week_end_ms(trades)
-    return ops.recent_summaries(ops.symbol_trade_summary(trades, buy_sector), as_of_ms, limit_ms)
+def price_bars(spark, base, width_seconds: int = BAR_SECONDS):
+    """Open, high, low and close price, volume and average price per symbol and interval."""
+    return bars.finished_bars(bars.partial_bars(_t(spark, base), width_seconds))
 
 
 def customer_trade_totals(spark, base):

@@ -243,7 +243,18 @@ FROM stock_trades t
 ASOF LEFT JOIN quotes q ON t.symbol = q.symbol AND t.transactionTimestamp >= q.quoteTime
 """
 
+PRICE_BARS_SQL = """
+SELECT symbol, time_bucket(INTERVAL 1 HOUR, transactionTimestamp, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS barStart,
+       min({'t': transactionTimestamp, 's': seq, 'p': sharePrice})['p'] AS open, max(sharePrice) AS high, min(sharePrice) AS low,
+       max({'t': transactionTimestamp, 's': seq, 'p': sharePrice})['p'] AS close, count(*) AS trades,
+       CAST(sum(coalesce(shares, 0)) AS BIGINT) AS volume,
+       sum(sharePrice * coalesce(shares, 0)) / nullif(sum(coalesce(shares, 0)), 0) AS averagePrice
+FROM stock_trades WHERE isfinite(sharePrice) GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
+    "price_bars": PRICE_BARS_SQL,
+    "price_bars_stream": PRICE_BARS_SQL,
     "share_volumes": SHARE_VOLUMES_SQL,
     "share_volume_totals": SHARE_VOLUME_TOTALS_SQL,
     "share_volume_totals_stream": SHARE_VOLUME_TOTALS_SQL,

@@ -17,6 +17,7 @@ number reads as 0, and an integral double such as ``1.0`` is a valid int.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
@@ -42,15 +43,27 @@ def _int_value(text: Column, as_double: Column) -> tuple[Column, Column]:
     return value, bad
 
 
-def _parse(text: Column, mark: Column) -> Column:
-    """The wire fields of a text, followed by an item with ``mark`` if the text is one object.
+def _parse(value: Column) -> Column:
+    """Wire fields of a payload (``wire``), whether it is one JSON object, and
+    whether a text field holds an object or array.
 
-    The parser stops after the first value and ignores the rest.  The text is
-    therefore read as the first item of an array; the second one is only found
-    where the first one ends the text.
+    The parser stops after the first value and ignores the rest.  The payload is
+    therefore read as the first item of an array; a second one, made of its
+    checksum, is only found where the first one ends the text.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"storeId":"'), mark, F.lit('"}]')),
-                       T.ArrayType(PURCHASE_WIRE_SCHEMA), {"allowSingleQuotes": "false"})
+    text, mark = value.cast("string"), F.crc32(value).cast("string")
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',{"storeId":"'), mark, F.lit('"}]')),
+                        T.ArrayType(PURCHASE_WIRE_SCHEMA), {"allowSingleQuotes": "false"})
+
+    def checked(items: Column) -> Column:
+        wire = items[0]
+        # A nested field is read as its JSON text; only payloads with such a text are searched.
+        looks_nested = reduce(Column.__or__, [F.coalesce(F.substring(wire[name], 1, 1).isin("{", "["), F.lit(False))
+                                              for name in STRING_FIELDS])
+        return F.struct(wire.alias("wire"),
+                        F.coalesce((F.size(items) == 2) & wire.isNotNull() & (items[1]["storeId"] == mark), F.lit(False)).alias("object"),
+                        (looks_nested & text.rlike(_NESTED_FIELD)).alias("nested"))
+    return F.transform(F.array(items), checked)[0]
 
 
 def parse_purchases(envelopes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -64,25 +77,15 @@ def parse_purchases(envelopes: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     one-element ``explode``, which the optimizer does not inline into each
     field reference (inlining would re-parse the JSON for every field).
     """
-    text = F.col("value").cast("string")
-    mark = F.crc32("value").cast("string")
     keep = [*ENVELOPE_KEEP, *keep]
     parsed = envelopes.select(
         *keep,
         F.col("value").isNull().alias("_null"),
         F.coalesce(F.is_valid_utf8("value"), F.lit(False)).alias("_utf8"),
-        text.alias("_text"),
-        mark.alias("_mark"),
-        F.explode(F.array(_parse(text, mark))).alias("_items"),
-    ).withColumn("_w", F.col("_items")[0])
-    # Such a field is read as its JSON text; only texts that look like one are searched.
-    looks_nested = F.lit(False)
-    for name in STRING_FIELDS:
-        looks_nested = looks_nested | F.coalesce(F.substring(f"_w.{name}", 1, 1).isin("{", "["), F.lit(False))
-    fields = parsed.select(
-        *keep, "_null", "_utf8",
-        ((F.size("_items") == 2) & F.col("_w").isNotNull() & (F.col("_items")[1]["storeId"] == F.col("_mark"))).alias("_object"),
-        (looks_nested & F.col("_text").rlike(_NESTED_FIELD)).alias("_nested"),
+        F.explode(F.array(_parse(F.col("value")))).alias("_p"),
+    )
+    fields = parsed.withColumn("_w", F.col("_p.wire")).select(
+        *keep, "_null", "_utf8", F.col("_p.object").alias("_object"), F.col("_p.nested").alias("_nested"),
         *[F.col(f"_w.{name}").alias(name) for name in STRING_FIELDS],
         F.col("_w.quantity").alias("_q"), F.col("_w.quantity").try_cast("double").alias("_qd"),
         F.col("_w.price").alias("_p"), F.col("_w.price").try_cast("double").alias("_pd"),
@@ -94,7 +97,7 @@ def parse_purchases(envelopes: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     date_bad = F.col("_d").isNotNull() & F.col("purchaseDate").isNull()
     status = (F.when(F.col("_null"), F.lit("null_value"))
               .when(~F.col("_utf8"), F.lit("not_utf8"))
-              .when(~F.coalesce("_object", F.lit(False)), F.lit("not_json"))
+              .when(~F.col("_object"), F.lit("not_json"))
               .when(quantity_bad | price_bad | date_bad | F.col("_nested"), F.lit("bad_field"))
               .when(F.col("creditCardNumber").isNull(), F.lit("no_card")))
     typed = {name: F.col(name) for name in STRING_FIELDS}

@@ -12,9 +12,11 @@ maxima); :func:`compact` folds the log into a new snapshot.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import StructType
 
 from marketstream.functions.time import utc_day
 from marketstream.sources.topics import ENVELOPE_COLUMNS, RECORD_ID
@@ -133,6 +135,50 @@ def replace_batch_partitions(df: DataFrame, path: str, batch_id: int,
      .partitionBy(*partition_by, BATCH).parquet(path))
 
 
+def _day_versions(spark: SparkSession, table: str, upto: int | None = None) -> dict[str, str]:
+    """Folder of the newest complete version of each day, by the day's folder name."""
+    fs, commits = _fs(spark, f"{table}/_commits")
+    if not fs.exists(commits):
+        return {}
+    done = {int(s.getPath().getName()) for s in fs.listStatus(commits)}
+    newest: dict[str, int] = {}
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/day=*/{BATCH}=*")
+    for status in fs.globStatus(pattern):
+        day, version = status.getPath().getParent().getName(), int(status.getPath().getName().split("=")[1])
+        if version in done and (upto is None or version <= upto):
+            newest[day] = max(version, newest.get(day, version))
+    return {day: f"{table}/{day}/{BATCH}={version}" for day, version in newest.items()}
+
+
+def read_days(spark: SparkSession, table: str, schema: StructType, upto: int | None = None,
+              days: Sequence[dt.date | None] | None = None) -> DataFrame:
+    """Rows of a table kept by :func:`merge_days`, after batch ``upto`` or the latest one, of some ``days`` or all."""
+    folders = _day_versions(spark, table, upto)
+    if days is not None:
+        wanted = {f"day={'__HIVE_DEFAULT_PARTITION__' if day is None else day}" for day in days}
+        folders = {day: path for day, path in folders.items() if day in wanted}
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", table).parquet(*folders.values()).select(*schema.names)
+
+
+def merge_days(spark: SparkSession, table: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+    """Merge a batch into the stored days that it touches, as ``<table>/day=<date>/batch=<id>``.
+
+    ``merge`` gets the stored and the new rows of these days and returns what is
+    to be stored.  A day's newest complete version counts; readers see a batch
+    once all of its days are written.  A batch that runs again starts from the
+    same versions and replaces its own.  Older versions may be deleted when no
+    reader needs them.
+    """
+    days = [row[0] for row in rows.select("day").distinct().collect()]
+    stored = read_days(spark, table, rows.schema, batch_id - 1, days)
+    # Days differ in size: large ones are spread over several files.
+    replace_batch_partitions(merge(stored.unionByName(rows)).hint("rebalance", "day"), table, batch_id, ["day"])
+    fs, mark = _fs(spark, f"{table}/_commits/{batch_id}")
+    fs.create(mark, True).close()
+
+
 def write_messages(messages: DataFrame, batch_id: int, *, fmt: str = "parquet", path: str | None = None,
                    options: dict[str, str] | None = None) -> None:
     """Send a batch of keyed messages, each to the topic that it names.

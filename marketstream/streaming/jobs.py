@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketstream.operators import correlation, ranking, retail, rewards as reward_ops, rolling
+from marketstream.operators import correlation, history, price_bars, ranking, retail, rewards as reward_ops, rolling
 from marketstream.operators import trades as trade_ops
 from marketstream.operators.ordered import HOT_ROWS
 from marketstream.operators.sessions import session_label
@@ -145,8 +145,7 @@ def continue_balances(batch: DataFrame, table: str, batch_id: int, compact_every
 
 
 def _masked_stream(envelopes: DataFrame) -> DataFrame:
-    good = codec.parse_purchases(envelopes).where(F.col("status").isNull())
-    return good.withColumn("creditCardNumber", mask_card(F.col("creditCardNumber")))
+    return codec.masked_purchases(envelopes, dedup=None)
 
 
 def purchase_pairs(envelopes: DataFrame, lateness: str = "1 day",
@@ -205,8 +204,29 @@ def rewards_balance_table(envelopes: DataFrame, table: str, checkpoint: str,
     return _start(masked.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
+def purchase_history(envelopes: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Merge each micro-batch's masked purchases into the history, kept by day (see :mod:`marketstream.operators.history`)."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if _skip(batch):
+            return
+        batch = batch.persist()
+        sinks.merge_days(batch.sparkSession, table, history.sale_rows(batch), history.merge_sales, batch_id)
+        batch.unpersist()
+    return _start(_masked_stream(envelopes).writeStream.foreachBatch(merge), checkpoint, available_now)
+
+
 # ------------------------------------------------------------------ trades
 
+def bars(trades: DataFrame, table: str, checkpoint: str, width_seconds: int, compact_every: int | None = 100,
+         available_now: bool = False) -> StreamingQuery:
+    """Keep partial price bars in a keyed table; a late trade still changes its own bar."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if _skip(batch):
+            return
+        _merge_and_compact(table, price_bars.partial_bars(batch, width_seconds), batch_id, price_bars.merge_bars, compact_every)
+    return _start(trades.writeStream.foreachBatch(merge), checkpoint, available_now)
+
+
 def share_volume_rankings(trades: DataFrame, totals_table: str, ranking_table: str,
                           checkpoint: str, n: int = 5,
                           compact_every: int | None = 100,

@@ -35,6 +35,12 @@ JOBS = {
     "audit_daily_counts": retail.audit_daily_counts,
     "electronics_attach_rate": retail.electronics_attach_rate,
     "customer_lateness_profile": retail.customer_lateness_profile,
+    "purchase_history_table": streams.purchase_history_table,
+    "card_on_file_check": retail.card_on_file_check,
+    "multi_store_alerts": retail.multi_store_alerts,
+    "also_bought": retail.also_bought,
+    "price_bars": trades.price_bars,
+    "price_bars_stream": streams.price_bars_stream,
     "share_volumes": trades.share_volumes,
     "share_volume_totals": trades.share_volume_totals,
     "share_volume_totals_stream": streams.share_volume_totals_stream,
