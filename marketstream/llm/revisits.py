@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from marketstream.llm.texts import written
+
 #: Header fields that a not-modified answer may renew in the stored response.
 RENEWED = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary", "warning")
 
@@ -43,21 +45,21 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = 86_400) -> DataFr
     is no earlier response, no URL or no time.  A resolved revisit gets the
     response's body and headers, with the fields in ``RENEWED`` that it names
     itself in place of the old ones.  Captures without an id are left out; rows
-    that repeat an id count once.
+    that repeat an id are copies and count once.
 
     The as-of join scans each URL in slices of time and hands on the last
     response of earlier slices, so a URL with a third of all captures isn't one
     task.  Bodies are fetched at the end, by id.
     """
     rows = captures.select("capture_id", "url", "captured_at", "kind", "headers", "body") \
-        .where("capture_id is not null").dropDuplicates(["capture_id"]).withColumn("headers", _lower_names(F.col("headers")))
+        .where("capture_id is not null").withColumn("headers", _lower_names(F.col("headers")))
     # Addresses and validators are only compared, so short digests stand for them in the join by time.
     tag, modified = F.regexp_replace(F.col("headers")["etag"], "^W/", ""), F.col("headers")["last-modified"]
     validators = F.struct(F.when(tag.isNotNull(), F.xxhash64(tag)).alias("etag"), F.when(modified.isNotNull(), F.xxhash64(modified)).alias("modified"))
-    events = rows.select("capture_id", F.unhex(F.md5(canonical_url(F.col("url")))).alias("page"), "captured_at",
-                         (F.col("kind") == "revisit").alias("revisit"), validators.alias("validators")) \
-        .where("page is not null and captured_at is not null and revisit is not null") \
-        .withColumn("slice", F.floor(F.unix_micros("captured_at") / (slice_seconds * 1_000_000)))
+    events = written(rows.select("capture_id", F.unhex(F.md5(canonical_url(F.col("url")))).alias("page"), "captured_at",
+                                 (F.col("kind") == "revisit").alias("revisit"), validators.alias("validators"))
+                     .dropDuplicates(["capture_id"]).where("page is not null and captured_at is not null and revisit is not null")
+                     .withColumn("slice", F.floor(F.unix_micros("captured_at") / (slice_seconds * 1_000_000))))
     response = F.when(~F.col("revisit"), F.struct("captured_at", "capture_id", "validators"))
 
     ends = events.groupBy("page", "slice").agg(F.max(response).alias("end"))
@@ -74,13 +76,13 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = 86_400) -> DataFr
     outcome = F.when(F.col("source").isNull(), "orphan").when(same, "resolved").otherwise("changed")
     found = found.select("capture_id", outcome.alias("outcome"), F.col("source.capture_id").alias("response_id"))
 
-    full = rows.where("kind = 'response'").select(
+    full = rows.where("kind = 'response'").dropDuplicates(["capture_id"]).select(
         F.col("capture_id").alias("source"), F.col("headers").alias("stored"), "body")
     renewed = F.map_filter("headers", lambda k, _: k.isin(*RENEWED))
     kept = F.map_filter("stored", lambda k, _: ~F.map_contains_key(renewed, k))
     done = F.col("outcome") == "resolved"
     # A revisit that gets no body looks for its own id among the responses, so these revisits don't share a key.
-    return rows.where("kind = 'revisit'").select("capture_id", "headers").join(found, "capture_id", "left") \
+    return rows.where("kind = 'revisit'").select("capture_id", "headers").dropDuplicates(["capture_id"]).join(found, "capture_id", "left") \
         .withColumn("source", F.when(done, F.col("response_id")).otherwise(F.col("capture_id"))).join(full, "source", "left").select(
             "capture_id", F.coalesce("outcome", F.lit("orphan")).alias("outcome"), "response_id",
             F.when(done, F.map_concat(kept, renewed)).alias("headers"), F.when(done, F.col("body")).alias("body"))
