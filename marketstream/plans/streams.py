@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketstream.operators import history, price_bars, retail, rewards as reward_ops, trades as trade_ops
+from marketstream.operators import history, member_history, price_bars, retail, rewards as reward_ops, trades as trade_ops
 from marketstream.plans import trades as trade_plans
 from marketstream.schemas import PURCHASE_COLUMNS, TABLE_SCHEMAS
 from marketstream.session import run_dir
@@ -174,6 +174,13 @@ def member_names_table(spark: SparkSession, base: str) -> DataFrame:
     return sinks.read_keyed(spark, table, trade_ops.fold_member_names).drop("updatedAt")
 
 
+def member_history_table(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the member versions into the stored ones and read each with its period."""
+    table = f"{run_dir(spark, 'member_history_table')}/versions"
+    sinks.merge_batch(table, member_history.masked_versions(read_table(spark, base, "members")), 0)
+    return member_history.with_periods(sinks.read_keyed(spark, table, member_history.merge_versions))
+
+
 def company_names_table(spark: SparkSession, base: str) -> DataFrame:
     """Write the symbol-to-company lookup, clustered and sorted by symbol."""
     table = f"{run_dir(spark, 'company_names_table')}/companies"

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketstream.operators import (activity, beer, enrichment, price_bars as bars, ranking, rolling, sessions,
-                                    slippage, trades as ops)
+from marketstream.operators import (activity, beer, enrichment, portfolio, price_bars as bars, ranking, rolling,
+                                    sessions, slippage, trades as ops)
 from marketstream.sources.tables import read_table
 
 # Sector whose trades the standard ticker summary counts as bought.  The
@@ -45,6 +45,11 @@ def recent_summaries(spark, base, as_of_ms: int = REPORT_END_MS,
     return ops.recent_summaries(ops.symbol_trade_summary(_t(spark, base), buy_sector), as_of_ms, limit_ms)
 
 
+def portfolio_profit(spark, base):
+    """Profit or loss of every customer's positions at the latest quotes."""
+    return portfolio.portfolio_profit(_t(spark, base), ops.latest_quotes(_t(spark, base, "quote_feed")))
+
+
 def price_bars(spark, base, width_seconds: int = BAR_SECONDS):
     """Open, high, low and close price, volume and average price per symbol and interval."""
     return bars.finished_bars(bars.partial_bars(_t(spark, base), width_seconds))

@@ -252,7 +252,30 @@ SELECT symbol, time_bucket(INTERVAL 1 HOUR, transactionTimestamp, TIMESTAMPTZ '1
 FROM stock_trades WHERE isfinite(sharePrice) GROUP BY ALL
 """
 
+PORTFOLIO_PROFIT_SQL = """
+WITH quotes AS (
+  SELECT symbol, arg_max(price, seq) AS price FROM quote_feed WHERE topic = 'stock-ticker-table' AND price IS NOT NULL GROUP BY symbol
+)
+SELECT customerId, t.symbol, CAST(sum(CASE WHEN purchase THEN 1 ELSE -1 END * coalesce(shares, 0)) AS BIGINT) AS position,
+       sum(CASE WHEN purchase THEN 1 ELSE -1 END * coalesce(sharePrice * shares, 0)) AS netCost, any_value(q.price) AS quotePrice,
+       position * quotePrice AS marketValue, marketValue - netCost AS profit
+FROM stock_trades t LEFT JOIN quotes q ON q.symbol = t.symbol GROUP BY customerId, t.symbol
+"""
+
+MEMBER_HISTORY_SQL = """
+WITH versions AS (
+  SELECT DISTINCT customerId, firstName, lastName, updatedAt AS validFrom,
+    CASE WHEN len(string_split(regexp_replace(creditCardNumber, '-+$', ''), '-')) < 4 THEN 'xxxx'
+         ELSE 'xxxx-xxxx-xxxx-' || string_split(regexp_replace(creditCardNumber, '-+$', ''), '-')[4] END AS creditCardNumber
+  FROM members
+)
+SELECT v.*, (SELECT min(validFrom) FROM versions n WHERE n.customerId = v.customerId AND n.validFrom > v.validFrom) AS validTo
+FROM versions v
+"""
+
 REFERENCE_SQL = {
+    "portfolio_profit": PORTFOLIO_PROFIT_SQL,
+    "member_history_table": MEMBER_HISTORY_SQL,
     "price_bars": PRICE_BARS_SQL,
     "price_bars_stream": PRICE_BARS_SQL,
     "share_volumes": SHARE_VOLUMES_SQL,

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from marketstream.operators import history, price_bars
+from marketstream.operators import history, member_history, price_bars
 from marketstream.sources import codec, sinks
 from marketstream.sources.tables import read_table
 from tests.compare import spark_rows
@@ -59,3 +59,16 @@ def test_bar_of_hand_made_trades(spark):
     bars = price_bars.finished_bars(price_bars.partial_bars(trades, 3600)).withColumn("barStart", F.unix_seconds("barStart"))
     assert sorted(map(tuple, bars.collect())) == [
         ("A", 3600, 7.0, 7.0, 5.0, 6.0, 3, 20, 5.5), ("A", 7200, 2.0, 2.0, 2.0, 2.0, 1, 0, None), ("B", -3600, -1.0, -1.0, -1.0, -1.0, 1, 4, -1.0)]
+
+
+def test_a_late_member_version_splits_a_period(spark, scratch):
+    # Made-up members and card numbers.
+    rows = [("1", "Ann", "Lee", "1111-2222-3333-4444", 10), ("1", "Ann", "Roy", None, 30), ("1", "Ann", "Poe", "1111-2222-3333-4444", 20), ("2", None, None, "5", 5)]
+    members = spark.createDataFrame(rows, "customerId string, firstName string, lastName string, creditCardNumber string, t long") \
+        .withColumn("updatedAt", F.timestamp_seconds("t"))
+    for batch_id, part in enumerate(["t in (10, 30)", "t in (5, 20)", "t in (5, 10)"]):
+        sinks.merge_batch(scratch + "/m", member_history.masked_versions(members.where(part)), batch_id)
+    found = member_history.with_periods(sinks.read_keyed(spark, scratch + "/m", member_history.merge_versions))
+    assert sorted((r[0], r[1], r[2], r[3]) for r in found.select(
+        F.unix_seconds("validFrom"), F.unix_seconds("validTo"), "lastName", "creditCardNumber").collect()) == [
+        (5, None, None, "xxxx"), (10, 20, "Lee", "xxxx-xxxx-xxxx-4444"), (20, 30, "Poe", "xxxx-xxxx-xxxx-4444"), (30, None, "Roy", None)]

@@ -39,6 +39,8 @@ JOBS = {
     "card_on_file_check": retail.card_on_file_check,
     "multi_store_alerts": retail.multi_store_alerts,
     "also_bought": retail.also_bought,
+    "member_history_table": streams.member_history_table,
+    "portfolio_profit": trades.portfolio_profit,
     "price_bars": trades.price_bars,
     "price_bars_stream": streams.price_bars_stream,
     "share_volumes": trades.share_volumes,
