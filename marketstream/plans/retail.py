@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketstream.operators import also_bought as basket_ops, card_audit, correlation, forecast, retail, rewards, store_hops
+from marketstream.operators import also_bought as basket_ops, card_audit, correlation, forecast, retail, rewards, segments, store_hops
 from marketstream.sources import codec
 from marketstream.session import reliable_checkpoint
 from marketstream.sources.tables import read_table, spread_if_narrow
@@ -166,6 +166,11 @@ def sales_forecast(spark: SparkSession, base: str, day: dt.date = FORECAST_DAY)
     return forecast.sales_forecast(reliable_checkpoint(_masked(spark, base).select("storeId", "purchaseDate")), day)
 
 
+def customer_segments(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """Customers in ``k`` groups by how recently, how often and for how much they buy."""
+    return segments.customer_segments(_masked(spark, base), k)
+
+
 def audit_daily_counts(spark: SparkSession, base: str) -> DataFrame:
     return retail.audit_daily_counts(_masked(spark, base))
 

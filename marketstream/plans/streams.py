@@ -10,14 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketstream.operators import history, member_history, price_bars, retail, rewards as reward_ops, trades as trade_ops
+from marketstream.operators.price_alerts import ALERT_SCHEMA
 from marketstream.plans import trades as trade_plans
 from marketstream.schemas import PURCHASE_COLUMNS, TABLE_SCHEMAS
 from marketstream.session import run_dir
-from marketstream.sources import codec, sinks
+from marketstream.sources import codec, erasure, sinks
 from marketstream.sources.console import labelled_lines
 from marketstream.sources.tables import read_table, spread_if_narrow, table_path
 from marketstream.streaming import jobs, publishing
 
+# Alerts: percent off the rolling average in price or volume, and the time without another alert.
+PRICE_GAP, SHARE_GAP, QUIET_SECONDS = 5.01, 90.01, 3600
+
 
 def stream_table(spark: SparkSession, base: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -55,6 +59,20 @@ def land_purchase_feed(spark: SparkSession, base: str) -> DataFrame:
         "topic", "partition", "offset", "key", "value", "timestamp", "timestampType", "day")
 
 
+def erase_customers(spark: SparkSession, base: str, customers: DataFrame | None = None) -> DataFrame:
+    """The landed feed without the records of ``customers`` (default: members whose id ends in 7).
+
+    The table with these records, which this run made, is deleted.
+    """
+    out = run_dir(spark, "erase_customers")
+    _landed_feed(spark, base, out)
+    if customers is None:
+        customers = read_table(spark, base, "members").where("customerId like '%7'").select("customerId")
+    erasure.erase_customers(spark, f"{out}/landed", f"{out}/kept", customers)
+    sinks.delete_folder(spark, f"{out}/landed")
+    return erasure.read_landed(spark, f"{out}/kept")
+
+
 def _landed_feed(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Land the purchase feed, each record once, and stream the landed table."""
     _finish(jobs.land_purchase_feed(stream_table(spark, base, "purchase_feed"),
@@ -159,6 +177,15 @@ def rolling_performance_stream(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{out}/stats").drop("batch")
 
 
+def performance_alerts(spark: SparkSession, base: str, price_gap: float = PRICE_GAP, share_gap: float = SHARE_GAP,
+                       quiet_seconds: int = QUIET_SECONDS) -> DataFrame:
+    """Alerts on trades far from their symbol's rolling average, sent while trades stream in."""
+    out = run_dir(spark, "performance_alerts")
+    _finish(jobs.performance_alerts(stream_table(spark, base, "stock_trades"), f"{out}/alerts", f"{out}/checkpoint",
+                                    price_gap, share_gap, quiet_seconds, available_now=True))
+    return spark.read.schema(ALERT_SCHEMA).parquet(f"{out}/alerts").drop("batch")
+
+
 def latest_quotes_table(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "latest_quotes")
     _finish(jobs.latest_quotes(stream_table(spark, base, "quote_feed"), f"{out}/quotes",

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import SparkSession
 
-from marketstream.operators import (activity, beer, enrichment, portfolio, price_bars as bars, ranking, rolling,
+from marketstream.operators import (activity, beer, enrichment, gains, portfolio, price_bars as bars, ranking, risk, rolling,
                                     sessions, slippage, trades as ops)
 from marketstream.sources.tables import read_table
 
@@ -15,6 +17,7 @@ DEFAULT_BUY_SECTOR = "Energy"
 # Look-back of the recent-summaries report: ten minutes.
 RECENT_LIMIT_MS = 10 * 60 * 1000
 # End of the reported trading week, 2026-03-09 00:00 UTC.
+REPORT_END = dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)
 REPORT_END_MS = 1_773_014_400_000
 BAR_SECONDS = 3600
 
@@ -50,6 +53,16 @@ def portfolio_profit(spark, base):
     return portfolio.portfolio_profit(_t(spark, base), ops.latest_quotes(_t(spark, base, "quote_feed")))
 
 
+def realized_gains(spark, base):
+    """Profit of every sale by the purchases that it came from, first in, first out."""
+    return gains.realized_gains(_t(spark, base))
+
+
+def portfolio_risk(spark, base, as_of: dt.datetime = REPORT_END):
+    """Market value of every customer's positions and what they could lose within an hour."""
+    return risk.portfolio_risk(_t(spark, base), as_of)
+
+
 def price_bars(spark, base, width_seconds: int = BAR_SECONDS):
     """Open, high, low and close price, volume and average price per symbol and interval."""
     return bars.finished_bars(bars.partial_bars(_t(spark, base), width_seconds))

@@ -273,7 +273,31 @@ SELECT v.*, (SELECT min(validFrom) FROM versions n WHERE n.customerId = v.custom
 FROM versions v
 """
 
+PORTFOLIO_RISK_SQL = """
+WITH trades AS (
+  SELECT *, (1773014400000000 - epoch_us(transactionTimestamp)) / 3600000000.0 AS age FROM stock_trades
+  WHERE epoch_us(transactionTimestamp) <= 1773014400000000
+), prices AS (
+  SELECT symbol, m AS moment, arg_max(sharePrice, (transactionTimestamp, seq)) AS price
+  FROM trades, range(169) moments(m) WHERE age >= 168 - m AND isfinite(sharePrice) AND sharePrice > 0 GROUP BY symbol, m
+), changes AS (
+  SELECT now.symbol, now.moment, coalesce(now.price / before.price - 1, 0) AS change
+  FROM prices now LEFT JOIN prices before ON before.symbol = now.symbol AND before.moment = now.moment - 1
+), positions AS (
+  SELECT customerId, t.symbol, sum(CASE WHEN purchase THEN 1 ELSE -1 END * coalesce(shares, 0)) * any_value(p.price) AS value
+  FROM trades t JOIN prices p ON p.symbol = t.symbol AND p.moment = 168 GROUP BY customerId, t.symbol
+), losses AS (
+  SELECT customerId, hour, -sum(value * coalesce(change, 0)) AS loss
+  FROM (SELECT * FROM positions, range(1, 169) hours(hour)) p LEFT JOIN changes c ON c.symbol = p.symbol AND c.moment = p.hour
+  GROUP BY customerId, hour
+), risks AS (SELECT customerId, list_sort(list(loss))[160] AS valueAtRisk FROM losses GROUP BY customerId)
+SELECT v.customerId, v.marketValue, valueAtRisk
+FROM (SELECT customerId, sum(value) AS marketValue FROM positions GROUP BY customerId) v
+JOIN risks r ON r.customerId IS NOT DISTINCT FROM v.customerId
+"""
+
 REFERENCE_SQL = {
+    "portfolio_risk": PORTFOLIO_RISK_SQL,
     "portfolio_profit": PORTFOLIO_PROFIT_SQL,
     "member_history_table": MEMBER_HISTORY_SQL,
     "price_bars": PRICE_BARS_SQL,

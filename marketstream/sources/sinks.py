@@ -22,6 +22,8 @@ from marketstream.functions.time import utc_day
 from marketstream.sources.topics import ENVELOPE_COLUMNS, RECORD_ID
 
 BATCH = "batch"
+#: Folder inside a landed table that lists the ids of its erased records.
+ERASED = "_erased"
 Fold = Callable[[DataFrame], DataFrame]
 
 
@@ -36,6 +38,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run has made itself."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """Ids of complete ``<prefix><id>`` sub-folders (with a _SUCCESS marker)."""
     fs, hpath = _fs(spark, folder)
@@ -199,7 +207,8 @@ def land_records(spark: SparkSession, envelopes: DataFrame, table: str) -> None:
 
     Copies inside the batch collapse to one; records already landed (same
     topic, partition, offset) are skipped, looking only at the days this
-    batch touches, so reruns and restarts add nothing twice.
+    batch touches, so reruns and restarts add nothing twice.  Records that were
+    erased (see :mod:`marketstream.sources.erasure`) stay away.
     """
     rows = envelopes.select(*ENVELOPE_COLUMNS).dropDuplicates(RECORD_ID) \
         .withColumn("day", utc_day(F.col("timestamp")))
@@ -213,6 +222,8 @@ def land_records(spark: SparkSession, envelopes: DataFrame, table: str) -> None:
                                              max((r["high"] for r in days), default=0))) \
             .select(*RECORD_ID)
         rows = rows.join(landed, RECORD_ID, "left_anti")
+        if exists(spark, f"{table}/{ERASED}"):
+            rows = rows.join(spark.read.parquet(f"{table}/{ERASED}"), RECORD_ID, "left_anti").select(*rows.columns)
     rows.write.mode("append").partitionBy("day").parquet(table)
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketstream.operators import correlation, history, price_bars, ranking, retail, rewards as reward_ops, rolling
+from marketstream.operators import correlation, history, price_alerts, price_bars, ranking, retail, rewards as reward_ops, rolling
 from marketstream.operators import trades as trade_ops
 from marketstream.operators.ordered import HOT_ROWS
 from marketstream.operators.sessions import session_label
@@ -303,6 +303,32 @@ def rolling_performance(trades: DataFrame, out_dir: str, checkpoint: str,
     return _start(trades.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
+def performance_alerts(trades: DataFrame, out_dir: str, checkpoint: str, price_gap: float, share_gap: float, quiet_seconds: int,
+                       compact_every: int | None = 100, hot_rows: int = HOT_ROWS, available_now: bool = False) -> StreamingQuery:
+    """Alerts on striking trades (see :mod:`marketstream.operators.price_alerts`), written to ``<out_dir>/batch=<id>``.
+
+    The last 20 trades and the last alert of each symbol are keyed tables in the
+    checkpoint folder, so a batch that runs again gives the same alerts.
+    """
+    recent_table, sent_table, newest = f"{checkpoint}/recent", f"{checkpoint}/sent", sinks.latest_by_batch(["symbol"])
+    time = ["transactionTimestamp"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if _skip(batch):
+            return
+        spark = batch.sparkSession
+        recent = sinks.keyed_before(spark, recent_table, newest, batch_id)
+        placed = rolling.place_trades(batch, recent, hot_rows=hot_rows, keep=time).persist()
+        _merge_and_compact(recent_table, rolling.last_trades(placed), batch_id, newest, compact_every)
+        striking = price_alerts.striking_trades(rolling.placed_performance(placed, keep=time), price_gap, share_gap)
+        sent = sinks.keyed_before(spark, sent_table, newest, batch_id)
+        sinks.write_batch_output(price_alerts.alerts_after_quiet(striking, sent, quiet_seconds), out_dir, batch_id)
+        alerts = spark.read.parquet(f"{out_dir}/batch={batch_id}")
+        _merge_and_compact(sent_table, price_alerts.last_alerts(alerts), batch_id, newest, compact_every)
+        placed.unpersist()
+    return _start(trades.writeStream.foreachBatch(write), checkpoint, available_now)
+
+
 def session_trade_totals(trades: DataFrame, out_dir: str, checkpoint: str, gap_seconds: int,
                          lateness: str = "2 hours", available_now: bool = False) -> StreamingQuery:
     """Session totals per customer, each emitted once the watermark passes its end.

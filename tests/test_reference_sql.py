@@ -41,6 +41,7 @@ JOBS = {
     "also_bought": retail.also_bought,
     "member_history_table": streams.member_history_table,
     "portfolio_profit": trades.portfolio_profit,
+    "portfolio_risk": trades.portfolio_risk,
     "price_bars": trades.price_bars,
     "price_bars_stream": streams.price_bars_stream,
     "share_volumes": trades.share_volumes,
