@@ -5,17 +5,21 @@ from __future__ import annotations
 import os
 import unicodedata
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import LongType, StructField
 
 from marketstream.llm.splits import splitter
-from marketstream.llm.texts import annotate
+from marketstream.llm.texts import annotate, short_batches
 
 #: The split of the word-end vocabulary: contractions, letters, single digits, other signs.
 SPLIT = splitter(r"'s|'t|'re|'ve|'m|'ll|'d|<L>+|<N>|<O>+")
 
+#: Longer words are hardly ever frequent and stay out of the broadcast table, which bounds its size.
+LONGEST_SHARED = 64
+
 
 def pieces(text: str) -> list[str]:
     """The words that the tokenizer looks up, after its own normalisation."""
@@ -30,17 +34,30 @@ def load_tokenizer(data: bytes):
     return Tokenizer.from_buffer(data)
 
 
-def frequent_lengths(docs: DataFrame, text_col: str, tokenizer, sample_rows: int, size: int) -> dict[str, int]:
-    """Token counts of the ``size`` commonest words among the first ``sample_rows`` texts.
+def frequent_words(docs: DataFrame, text_col: str, size: int) -> list[str]:
+    """The ``size`` commonest words of all texts, up to LONGEST_SHARED characters each.
 
-    A cache to start from: it saves time and changes no count, so a bounded
-    look at the data is enough.
+    Tasks count what stands between white space, as that is quick, and split it into
+    the tokenizer's words once at the end.  A task that has met very many different
+    ones forgets the rarest, so rare words may be missing; each task sends ``size`` words at most.
     """
-    counts: Counter = Counter()
-    for (text,) in docs.select(docs[text_col].substr(1, 20_000)).limit(sample_rows).collect():
-        counts.update(pieces(text or ""))
-    words = [word for word, _ in counts.most_common(size)]
-    return {w: len(e.ids) for w, e in zip(words, tokenizer.encode_batch(words, add_special_tokens=False))}
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: Counter = Counter()
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                met.update(w for w in (text or "").lower().split() if len(w) <= LONGEST_SHARED)
+                if len(met) > 20 * size:
+                    met = Counter(dict(met.most_common(10 * size)))
+        counts: Counter = Counter()
+        for chunk, n in met.items():
+            for word in pieces(chunk):
+                counts[word] += n
+        words, numbers = zip(*counts.most_common(size)) if counts else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(numbers, pa.int64())], ["word", "n"])
+
+    short_batches(docs)
+    found = docs.select(docs[text_col].alias("text")).mapInArrow(run, "word string, n long")
+    return [row.word for row in found.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size).collect()]
 
 
 def counter(data: bytes, frequent: dict[str, int], cache_words: int) -> Callable[[str], int]:
@@ -73,19 +90,20 @@ def counter(data: bytes, frequent: dict[str, int], cache_words: int) -> Callable
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
-                 frequent_words: int = 20_000, sample_rows: int = 500, cache_words: int = 400_000) -> DataFrame:
+                 shared_words: int = 20_000, cache_words: int = 400_000) -> DataFrame:
     """(id, n_bytes, n_tokens) of every row of ``docs`` under a word-end vocabulary file.
 
     Counts equal those of the tokenizers library without begin and end tokens;
     special strings inside a text count as their one token.  A null text is
-    empty and has none.  Each task looks words up in a broadcast table of
-    frequent ones (at most ``frequent_words``), then in its worker's own cache,
-    and encodes only what both lack; no word is ever shuffled.
+    empty and has none.  Each task looks words up in a broadcast table of the
+    corpus's most frequent ones (at most ``shared_words``), then in its worker's own
+    cache, and encodes only what both lack; the words of texts are never shuffled.
     """
     with open(vocabulary, "rb") as file:
         data = file.read()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (data, frequent_lengths(docs, text_col, load_tokenizer(data), sample_rows, frequent_words)))
+    words = frequent_words(docs, text_col, shared_words)
+    encoded = load_tokenizer(data).encode_batch(words, add_special_tokens=False)
+    shared = docs.sparkSession.sparkContext.broadcast((data, {w: len(e.ids) for w, e in zip(words, encoded)}))
 
     def start():
         count = _worker_counter(shared, cache_words)
