@@ -4,66 +4,53 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from marketstream.operators.enrichment import broadcast_if_small
 from marketstream.session import reliable_checkpoint
 
+#: Item ids with their counts of buyers are sent to every task if there are at most so many.
+FEW_ITEMS = 1_000_000
 
-def also_bought(masked: DataFrame, n: int = 10, busy_items: int = 1000) -> DataFrame:
+
+def also_bought(masked: DataFrame, n: int = 10, task_pairs: int = 100_000_000) -> DataFrame:
     """(item, rank, otherItem, customers, similarity) of the ``n`` items most similar to each.
 
     similarity is the number of customers who bought both, divided by those who
     bought either; ties go to otherItem in code point order.  Items without a
     shared buyer give no row.
 
-    Two items are compared if an ordinary customer bought both, so work follows
-    the baskets.  A customer with more than ``busy_items`` items would pair most
-    of the catalogue.  Such customers are few, and items bought by the same ones
-    of them form a group.  Of a group, only the ``n`` items with the fewest buyers
-    can be among the best for an item that no ordinary customer links to them:
-    they share the same customers with it, and fewer others.
+    Items are dealt out in blocks.  A block gets the whole basket of everyone who
+    bought one of its items, and counts and ranks there whatever was bought with
+    these.  So baskets are shuffled, not the far more numerous pairs of items, and
+    a customer who buys most of the catalogue is work for many tasks.  There are
+    enough blocks for each to count about ``task_pairs`` pairs.
     """
     bought = masked.where("customerId is not null and itemPurchased is not null") \
         .select("customerId", F.col("itemPurchased").alias("item")).distinct()
+    bought = reliable_checkpoint(bought)
     # Names may be long.  Ids that follow their order stand for them until the end.
-    items = bought.groupBy("item").agg(F.count("*").alias("size")).sort("item") \
-        .withColumn("id", F.monotonically_increasing_id())
-    items = reliable_checkpoint(items)
-    baskets = reliable_checkpoint(bought.join(items, "item").select("customerId", "id"))
-    busy = baskets.groupBy("customerId").count().where(F.col("count") > busy_items).select("customerId")
-
-    basket = baskets.join(busy, "customerId", "left_anti").groupBy("customerId") \
-        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    pairs = basket.select("ids", F.posexplode("ids").alias("place", "a")) \
-        .select("a", F.explode(F.slice("ids", F.col("place") + 2, F.size("ids"))).alias("b")) \
-        .groupBy("a", "b").agg(F.count("*").alias("shared"))
-    pairs = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "shared"))
-
-    # Groups of items by the busy customers who bought them, and how many of these two groups share.
-    grouped = reliable_checkpoint(baskets.join(busy, "customerId").groupBy("id")
-                                  .agg(F.sort_array(F.collect_list("customerId")).alias("buyers"))
-                                  .withColumn("group", F.md5(F.to_json("buyers"))))
-    members = grouped.select("group", "id")
-    buyers = grouped.select("group", F.explode("buyers").alias("buyer")).distinct()
-    common = buyers.join(buyers.withColumnRenamed("group", "other"), "buyer").groupBy("group", "other") \
-        .agg(F.count("*").alias("busy"))
-    fewest = Window.partitionBy("group").orderBy("size", "id")
-    # One more than n, as an item may be in the group itself.
-    best = members.join(items.select("id", "size"), "id").withColumn("r", F.row_number().over(fewest)).where(F.col("r") <= n + 1)
-    linked = members.select(F.col("id").alias("a"), "group").join(common, "group") \
-        .join(best.select(F.col("group").alias("other"), F.col("id").alias("b")), "other").where("a != b") \
-        .select("a", "b", F.lit(0).cast("long").alias("shared"))
-
-    def side(name: str) -> DataFrame:
-        return items.select(F.col("id").alias(name), F.col("size").alias(f"size_{name}")) \
-            .join(members.select(F.col("id").alias(name), "group"), name, "left") \
-            .withColumn(f"group_{name}", F.coalesce("group", F.col(name).cast("string"))).drop("group")
-
-    customers = F.col("shared") + F.coalesce("busy", F.lit(0))
-    ranking = Window.partitionBy("a").orderBy(F.col("similarity").desc(), "b")
-    found = pairs.unionByName(linked).groupBy("a", "b").agg(F.sum("shared").alias("shared")) \
-        .join(side("a"), "a").join(side("b"), "b") \
-        .join(common.withColumnsRenamed({"group": "group_a", "other": "group_b"}), ["group_a", "group_b"], "left") \
-        .select("a", "b", customers.alias("customers"),
-                (customers / (F.col("size_a") + F.col("size_b") - customers)).alias("similarity")) \
+    items = reliable_checkpoint(bought.groupBy("item").agg(F.count("*").alias("size")).sort("item")
+                                .withColumn("id", F.monotonically_increasing_id()))
+    baskets = reliable_checkpoint(bought.join(items, "item").groupBy("customerId")
+                                  .agg(F.collect_list("id").alias("ids")).where(F.size("ids") > 1).select("ids"))
+    count = items.count()
+    pairs = baskets.agg(F.sum(F.size("ids").cast("double") * F.size("ids"))).first()[0] or 0
+    tasks = int(masked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(1, min(count, max(tasks, int(pairs // task_pairs))))
+
+    def block(item):
+        return F.pmod(F.hash(item), F.lit(blocks))
+
+    sizes = broadcast_if_small(items.select("id", "size"), FEW_ITEMS)
+    customers = F.col("customers")
+    ranking = Window.partitionBy("block", "a").orderBy(F.col("similarity").desc(), "b")
+    found = baskets.select("ids", F.explode(F.array_distinct(F.transform("ids", block))).alias("block")) \
+        .repartitionById(blocks, F.col("block")) \
+        .select("block", "ids", F.explode(F.filter("ids", lambda item: block(item) == F.col("block"))).alias("a")) \
+        .select("block", "a", F.explode("ids").alias("b")).where("a != b") \
+        .groupBy("block", "a", "b").agg(F.count("*").alias("customers")) \
+        .join(sizes.withColumnsRenamed({"id": "a", "size": "size_a"}), "a") \
+        .join(sizes.withColumnsRenamed({"id": "b", "size": "size_b"}), "b") \
+        .withColumn("similarity", customers / (F.col("size_a") + F.col("size_b") - customers)) \
         .withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= n)
     return found.join(items.select(F.col("id").alias("a"), "item"), "a") \
         .join(items.select(F.col("id").alias("b"), F.col("item").alias("otherItem")), "b") \
