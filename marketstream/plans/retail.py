@@ -111,9 +111,11 @@ def correlated_purchases(spark: SparkSession, base: str) -> DataFrame:
 
 def correlated_purchases_outer(spark: SparkSession, base: str) -> DataFrame:
     """Pairs plus lone branch purchases.  Both join sides and both lone-row
-    checks read the checkpointed branch rows instead of decoding the feed
-    four times."""
-    return correlation.correlated_purchases_outer(codec.dedup_records(_branch_rows(spark, base)))
+    checks read the checkpointed branch rows, each once, instead of decoding
+    the feed several times."""
+    masked = codec.masked_purchases(_feed(spark, base), dedup=None)
+    return correlation.correlated_purchases_outer(
+        reliable_checkpoint(codec.dedup_records(correlation.branch_purchases(masked))))
 
 
 def hourly_correlated_pairs(spark: SparkSession, base: str) -> DataFrame:

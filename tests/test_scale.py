@@ -14,6 +14,27 @@ from tests.builders import at, envelopes, purchase
 from tests.test_sizing import plan
 
 
+def test_lone_purchases_are_found_without_storing_pairs(spark, scratch):
+    """Times lie on and beside the borders of the window and its buckets."""
+    rng = random.Random(3)
+    rows = [("t", 0, k, rng.choice(["a", "b", "c", None]), "item", 1.0,
+             rng.choice([None, *[at(0, 0) + dt.timedelta(seconds=10 * rng.randint(0, 3000)) for _ in range(9)]]),
+             rng.choice(["coffee", "ELECTRONICS"]), "s") for k in range(300)]
+    spark.createDataFrame(rows, "topic string, partition int, offset long, customerId string, itemPurchased string, "
+                                "price double, purchaseDate timestamp, department string, storeId string").write.parquet(f"{scratch}/sales")
+    found = correlation.correlated_purchases_outer(spark.read.parquet(f"{scratch}/sales"), 60)
+    want, paired = Counter(), set()
+    for c in rows:
+        for e in rows:
+            if c[7] == "coffee" and e[7] != "coffee" and c[3] and c[3] == e[3] and c[6] and e[6] and abs(c[6] - e[6]) <= dt.timedelta(seconds=60):
+                want[c[2], e[2]] += 1
+                paired |= {c[2], e[2]}
+    assert len(paired) > 10
+    want.update((r[2], None) if r[7] == "coffee" else (None, r[2]) for r in rows if r[2] not in paired)
+    assert Counter((r.coffee_offset, r.electronics_offset) for r in found.collect()) == want
+    assert "ExistingRDD" not in plan(found)
+
+
 def test_pairs_of_items_are_not_shuffled(spark):
     rows = spark.range(60).select((F.col("id") % 20).cast("string").alias("customerId"), (F.col("id") % 7).cast("string").alias("itemPurchased"))
     found = also_bought.also_bought(rows, 3)
