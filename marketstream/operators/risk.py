@@ -6,10 +6,14 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from marketstream.operators.enrichment import broadcast_if_small
+from marketstream.session import reliable_checkpoint
+
 HOURS = 168
 #: The loss that 95 percent of the hours don't exceed is the 160th smallest of 168.
 RANK = 160
-WHOLE = -1
+#: So many symbols, each with its changes, are sent to every task at most.
+FEW_SYMBOLS = 20_000
 
 
 def hourly_changes(trades: DataFrame, as_of: Column) -> DataFrame:
@@ -25,8 +29,10 @@ def hourly_changes(trades: DataFrame, as_of: Column) -> DataFrame:
     # At most 169 rows per symbol are left; a symbol's price holds until the moment of its next one.
     by_moment = Window.partitionBy("symbol").orderBy("moment")
     change = F.col("_price") / F.lag("_price").over(by_moment) - 1
-    return last.select("symbol", "moment", "_price", F.coalesce(change, F.lit(0.0)).alias("_change")).groupBy("symbol").agg(
-        F.max_by("_price", "moment").alias("price"), F.map_from_entries(F.collect_list(F.struct("moment", "_change"))).alias("changes"))
+    found = last.select("symbol", "moment", "_price", F.coalesce(change, F.lit(0.0)).alias("_change")).groupBy("symbol").agg(
+        F.max_by("_price", "moment").alias("price"), F.map_from_entries(F.collect_list(F.struct("moment", "_change"))).alias("_changes"))
+    every_hour = F.transform(F.sequence(F.lit(1), F.lit(HOURS)), lambda hour: F.coalesce(F.col("_changes")[hour.cast("long")], F.lit(0.0)))
+    return found.select("symbol", "price", every_hour.alias("changes"))
 
 
 def portfolio_risk(trades: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -40,14 +46,11 @@ def portfolio_risk(trades: DataFrame, as_of: dt.datetime) -> DataFrame:
     past = trades.where(F.col("transactionTimestamp") <= moment)
     shares = F.coalesce("shares", F.lit(0)).cast("long")
     positions = past.groupBy("customerId", "symbol").agg(F.sum(F.when(F.col("purchase"), shares).otherwise(-shares)).alias("position"))
-    value = F.col("position") * F.col("price")
-    # Losing all of it is the market value.  Otherwise only hours in which a price changed
-    # bring rows, at most 168 per customer after the partial sums.
-    whole = F.create_map(F.lit(WHOLE).cast("long"), F.lit(-1.0))
-    losses = positions.join(hourly_changes(past, moment), "symbol") \
-        .select("customerId", value.alias("value"), F.explode(F.map_concat(whole, "changes")).alias("hour", "change")).where("change <> 0") \
-        .groupBy("customerId", "hour").agg((-F.sum(F.col("value") * F.col("change"))).alias("loss")) \
-        .groupBy("customerId").agg(F.max(F.when(F.col("hour") == WHOLE, F.col("loss"))).alias("marketValue"),
-                                   F.collect_list(F.when(F.col("hour") != WHOLE, F.col("loss"))).alias("losses"))
-    quiet = F.array_repeat(F.lit(0.0), F.lit(HOURS) - F.size("losses"))
-    return losses.select("customerId", "marketValue", F.element_at(F.array_sort(F.concat("losses", quiet)), RANK).alias("valueAtRisk"))
+    rates = broadcast_if_small(reliable_checkpoint(hourly_changes(past, moment)), FEW_SYMBOLS)
+    # A customer's positions are few beside their changes, so they meet before the changes are joined.
+    valued = positions.repartition("customerId").join(rates, "symbol") \
+        .select("customerId", (F.col("position") * F.col("price")).alias("value"), "changes")
+    losses = [(F.lit(0.0) - F.sum(F.col("value") * F.col("changes")[hour])).alias(f"_{hour}") for hour in range(HOURS)]
+    return valued.groupBy("customerId").agg(F.sum("value").alias("marketValue"), *losses).select(
+        "customerId", "marketValue",
+        F.element_at(F.array_sort(F.array(*[F.col(f"_{hour}") for hour in range(HOURS)])), RANK).alias("valueAtRisk"))

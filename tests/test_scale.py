@@ -35,6 +35,13 @@ def test_lone_purchases_are_found_without_storing_pairs(spark, scratch):
     assert "ExistingRDD" not in plan(found)
 
 
+def test_risk_needs_no_row_per_hour(spark):
+    trades = spark.createDataFrame([(1, "AB", "s", "i", 5, 10.0, "c", at(1, 0), True), (2, "AB", "s", "i", 1, 8.0, None, at(2, 0), True)], TRADE_SCHEMA)
+    found = risk.portfolio_risk(trades, at(3, 0).replace(tzinfo=None))
+    assert {tuple(r) for r in found.collect()} == {("c", 40.0, 0.0), (None, 8.0, 0.0)}
+    assert "Generate" not in plan(found)
+
+
 def test_pairs_of_items_are_not_shuffled(spark):
     rows = spark.range(60).select((F.col("id") % 20).cast("string").alias("customerId"), (F.col("id") % 7).cast("string").alias("itemPurchased"))
     found = also_bought.also_bought(rows, 3)
