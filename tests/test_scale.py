@@ -14,6 +14,20 @@ from tests.builders import at, envelopes, purchase
 from tests.test_sizing import plan
 
 
+def test_busy_customers_partition_is_written_by_several_tasks(spark, scratch):
+    feed = [purchase("Ann", "Lee", "busy", "Toys", f"item {k}", 1, 2.0, at(10, 0)) for k in range(3000)]
+    envelopes(spark, feed).write.parquet(f"{scratch}/purchase_feed.parquet")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = streams.colocate_by_customer(spark, scratch, n=3)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert rows.count() == 3000 and rows.select("target").distinct().count() == 1
+    assert len(rows.inputFiles()) > 1
+
+
 def test_lone_purchases_are_found_without_storing_pairs(spark, scratch):
     """Times lie on and beside the borders of the window and its buckets."""
     rng = random.Random(3)
