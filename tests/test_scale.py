@@ -14,6 +14,15 @@ from tests.builders import at, envelopes, purchase
 from tests.test_sizing import plan
 
 
+def test_large_batches_are_landed_by_more_tasks(spark, scratch):
+    """The payloads are made up for the test."""
+    feed = envelopes(spark, [b"x" * 1000] * 400)
+    sinks.land_records(spark, feed.union(feed), f"{scratch}/landed", task_bytes=10_000)
+    landed = spark.read.parquet(f"{scratch}/landed")
+    assert landed.count() == 400
+    assert len(landed.inputFiles()) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_busy_customers_partition_is_written_by_several_tasks(spark, scratch):
     feed = [purchase("Ann", "Lee", "busy", "Toys", f"item {k}", 1, 2.0, at(10, 0)) for k in range(3000)]
     envelopes(spark, feed).write.parquet(f"{scratch}/purchase_feed.parquet")
