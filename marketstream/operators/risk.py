@@ -50,7 +50,8 @@ def portfolio_risk(trades: DataFrame, as_of: dt.datetime) -> DataFrame:
     # A customer's positions are few beside their changes, so they meet before the changes are joined.
     valued = positions.repartition("customerId").join(rates, "symbol") \
         .select("customerId", (F.col("position") * F.col("price")).alias("value"), "changes")
+    # The market value is what is lost with a change of -1.
     losses = [(F.lit(0.0) - F.sum(F.col("value") * F.col("changes")[hour])).alias(f"_{hour}") for hour in range(HOURS)]
-    return valued.groupBy("customerId").agg(F.sum("value").alias("marketValue"), *losses).select(
+    return valued.groupBy("customerId").agg((-F.sum(F.col("value") * F.lit(-1.0))).alias("marketValue"), *losses).select(
         "customerId", "marketValue",
         F.element_at(F.array_sort(F.array(*[F.col(f"_{hour}") for hour in range(HOURS)])), RANK).alias("valueAtRisk"))
