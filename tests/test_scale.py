@@ -10,6 +10,7 @@ from marketstream.operators import also_bought, correlation, risk
 from marketstream.plans import streams
 from marketstream.schemas import TRADE_SCHEMA
 from marketstream.sources import sinks
+from marketstream.streaming import jobs
 from tests.builders import at, envelopes, purchase
 from tests.test_sizing import plan
 
@@ -69,3 +70,13 @@ def test_pairs_of_items_are_not_shuffled(spark):
     rows = spark.range(60).select((F.col("id") % 20).cast("string").alias("customerId"), (F.col("id") % 7).cast("string").alias("itemPurchased"))
     found = also_bought.also_bought(rows, 3)
     assert found.count() == 21 and "hashpartitioning(a#" not in plan(found.select("rank"))
+
+
+def test_shuffles_of_large_batches_get_more_tasks(spark):
+    session = spark.newSession()
+    before = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    jobs._widen_shuffles(session.range(1000), task_rows=10)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "101"
+    jobs._widen_shuffles(session.range(10), task_rows=10)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "101"
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) == before
