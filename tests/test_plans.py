@@ -38,6 +38,7 @@ def test_one_json_parse_per_record(spark, base):
 
 
 def test_scan_pruning_and_pushdown(spark, base):
+    spark.catalog.clearCache()  # other tests may have cached the same table
     text = plan(trades.share_volumes(spark, base))
     assert "ReadSchema: struct<seq:bigint,symbol:string,industry:string,shares:int>" in text \
         or "ReadSchema: struct<seq:bigint,symbol:string,shares:int,industry:string>" in text
