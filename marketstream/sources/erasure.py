@@ -35,12 +35,13 @@ def records_of(landed: DataFrame, customers: DataFrame) -> DataFrame:
     return named.unionByName(decoded).join(customers.select("customerId").distinct(), "customerId", "left_semi").select(*RECORD_ID).distinct()
 
 
-def erase_customers(spark: SparkSession, table: str, target: str, customers: DataFrame) -> None:
+def erase_customers(spark: SparkSession, table: str, target: str, customers: DataFrame, task_bytes: int = sinks.TASK_BYTES) -> None:
     """Write the landed ``table`` to the new folder ``target`` without the records of ``customers``.
 
     ``target`` takes the place of ``table``, whose folder can be deleted once nobody
     reads it.  It lists the ids of all erased records, nothing else of them, so that
-    landing the same feed again doesn't bring them back.
+    landing the same feed again doesn't bring them back.  No task gets much more than
+    ``task_bytes`` of payload.
     """
     landed = read_landed(spark, table)
     erased = records_of(landed, customers)
@@ -48,5 +49,6 @@ def erase_customers(spark: SparkSession, table: str, target: str, customers: Dat
         erased = erased.unionByName(spark.read.parquet(f"{table}/{sinks.ERASED}")).distinct()
     # The list is written first, as a landing may follow as soon as the records are there.
     erased.write.parquet(f"{target}/{sinks.ERASED}")
-    kept = landed.join(spark.read.parquet(f"{target}/{sinks.ERASED}"), RECORD_ID, "left_anti").select(*landed.columns)
+    payload = landed.agg(F.sum(F.octet_length("value"))).first()[0] or 0
+    kept = sinks.deal_out(landed, payload, task_bytes).join(spark.read.parquet(f"{target}/{sinks.ERASED}"), RECORD_ID, "left_anti").select(*landed.columns)
     kept.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(target)

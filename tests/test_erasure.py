@@ -54,3 +54,12 @@ def test_erasing_from_an_empty_table(spark, scratch):
     assert offsets(spark, f"{scratch}/none") == []
     sinks.land_records(spark, envelopes(spark, [sale(IDS[0]), sale(IDS[1])]), f"{scratch}/none")
     assert offsets(spark, f"{scratch}/none") == [1]
+
+
+def test_large_tables_are_erased_by_more_tasks(spark, scratch, monkeypatch):
+    sinks.land_records(spark, envelopes(spark, [sale(IDS[k % 2]) for k in range(100)]), f"{scratch}/landed")
+    dealt, deal_out = [], sinks.deal_out
+    monkeypatch.setattr(sinks, "deal_out", lambda *given: dealt.append(deal_out(*given)) or dealt[-1])
+    erasure.erase_customers(spark, f"{scratch}/landed", f"{scratch}/kept", spark.createDataFrame([(IDS[0],)], "customerId string"), task_bytes=1000)
+    assert offsets(spark, f"{scratch}/kept") == list(range(1, 100, 2))
+    assert [d.rdd.getNumPartitions() > 2 * int(spark.conf.get("spark.sql.shuffle.partitions")) for d in dealt] == [True]
